@@ -6,7 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmetrics.operators import cleaning, quality
+from playmetrics.plans import dimensions
 from playmetrics.plans import enriched as enriched_plan
+from playmetrics.plans.facts import daily_part, hourly_part, player_count_fact_by_feed
+from playmetrics.plans.reports import checks, genres, portfolio, prices, series
 from playmetrics.plans.star import Star
 from playmetrics.sources import catalog as catalog_source
 from playmetrics.sources.raw import load_raw
@@ -100,3 +104,335 @@ def release_date_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 def profile_catalog_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per catalogue file: lines, blanks, over-long lines, kept lines, apps and widths."""
     return catalog_source.catalog_profile(load_raw(spark, raw_dir).catalog_lines)
+
+
+def duplicate_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw catalogue lines whose exact name is shared with another line, sorted by name."""
+    return checks.duplicate_names(load_raw(spark, raw_dir).app_info)
+
+
+def name_collisions_normalised(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalogue lines whose names collide after Unicode, case and space normalisation."""
+    return checks.name_collisions_normalised(load_raw(spark, raw_dir).app_info)
+
+
+def tag_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct app and tag pairs."""
+    return dimensions.tag_bridge(load_raw(spark, raw_dir).catalog_lines)
+
+
+def tag_popularity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apps per tag."""
+    return dimensions.tag_popularity(dimensions.tag_bridge(load_raw(spark, raw_dir).catalog_lines))
+
+
+def package_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct app, package and title rows."""
+    return dimensions.package_bridge(_star(spark, raw_dir).catalog)
+
+
+def dimension_key_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apps with more than one row in a dimension."""
+    st = _star(spark, raw_dir)
+    return checks.dimension_key_duplicates(st.apps, st.developers, st.publishers, st.languages)
+
+
+# ---------------------------------------------------------------------------------------------
+# Data-quality checks
+# ---------------------------------------------------------------------------------------------
+def profile_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, nulls and exact distinct values of every raw column."""
+    raw = load_raw(spark, raw_dir)
+    return checks.profile_tables({
+        name: raw.table(name)
+        for name in ("app_info", "catalog_lines", "player_hourly", "player_daily", "price_history")
+    })
+
+
+def approx_distinct_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate distinct counts of every column of the hourly feed."""
+    return quality.approx_distinct_profile(load_raw(spark, raw_dir).player_hourly)
+
+
+def incomplete_series_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw daily rows of apps without a complete series."""
+    return checks.incomplete_series_daily(load_raw(spark, raw_dir).player_daily)
+
+
+def incomplete_series_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rolled-up hourly days of apps without a complete series."""
+    return checks.incomplete_series_hourly(load_raw(spark, raw_dir).player_hourly)
+
+
+def rows_with_nulls_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw daily rows with a missing value."""
+    return cleaning.rows_with_nulls(load_raw(spark, raw_dir).player_daily)
+
+
+def rows_with_nulls_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw price rows with a missing value."""
+    return cleaning.rows_with_nulls(load_raw(spark, raw_dir).price_history)
+
+
+def duplicate_readings_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily-feed rows whose app and day repeat."""
+    return checks.duplicate_readings(load_raw(spark, raw_dir).player_daily)
+
+
+def duplicate_readings_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hourly-feed readings whose app and time stamp repeat."""
+    return checks.duplicate_readings(load_raw(spark, raw_dir).player_hourly)
+
+
+def duplicate_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows whose app and date repeat."""
+    return quality.non_unique_rows(_star(spark, raw_dir).facts, ["appid", "date"])
+
+
+def duplicate_fact_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The number of fact rows whose app and date repeat."""
+    return quality.duplicate_row_count(_star(spark, raw_dir).facts, ["appid", "date"])
+
+
+def price_days_per_app(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Price rows, distinct days and the price period per app."""
+    return checks.price_days_per_app(load_raw(spark, raw_dir).price_history)
+
+
+def all_null_days_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hourly app-days without any count, which the roll-up drops."""
+    return checks.all_null_days_hourly(load_raw(spark, raw_dir).player_hourly)
+
+
+def null_only_series(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily-feed apps whose every count is null."""
+    return checks.null_only_series(load_raw(spark, raw_dir).player_daily)
+
+
+def orphan_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Feed and price rows whose app is missing from the app dimension."""
+    st = _star(spark, raw_dir)
+    raw = st.raw
+    return checks.orphan_facts(st.apps, {
+        "player_hourly": raw.player_hourly,
+        "player_daily": raw.player_daily,
+        "price_history": raw.price_history,
+    })
+
+
+def feed_overlap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apps in both player-count feeds and their shared dates."""
+    raw = load_raw(spark, raw_dir)
+    return checks.feed_overlap(hourly_part(raw.player_hourly), daily_part(raw.player_daily))
+
+
+def enriched_fanout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Enriched-view keys carrying more than one row."""
+    return checks.enriched_fanout(_star(spark, raw_dir).enriched)
+
+
+def dimension_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of fact apps that each dimension describes."""
+    st = _star(spark, raw_dir)
+    return checks.dimension_coverage(st.facts, st.apps, {
+        "developer": st.developers,
+        "publisher": st.publishers,
+        "language": st.languages,
+        "genre": st.genres,
+        "price": st.prices,
+    })
+
+
+def facts_before_release_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per app, how many enriched rows precede its release and by how long."""
+    enr = _star(spark, raw_dir).enriched
+    return checks.facts_before_release_summary(enr, enriched_plan.activity_before_release(enr))
+
+
+def final_price_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw final prices that do not match list price and discount."""
+    return checks.final_price_consistency(load_raw(spark, raw_dir).price_history)
+
+
+def late_readings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hourly readings received after their day's lateness bound."""
+    return checks.late_readings(load_raw(spark, raw_dir).player_hourly)
+
+
+def apps_without_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """App-dimension rows with no player counts."""
+    st = _star(spark, raw_dir)
+    return checks.apps_without_facts(st.apps, st.facts)
+
+
+# ---------------------------------------------------------------------------------------------
+# Player-activity analytics
+# ---------------------------------------------------------------------------------------------
+def app_series(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw readings of the busiest app of the hourly feed."""
+    return series.app_series(load_raw(spark, raw_dir).player_hourly)
+
+
+def weekly_player_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly player-count summary per app."""
+    return series.weekly_player_counts(_star(spark, raw_dir).facts)
+
+
+def top_apps_per_week(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten apps with the highest mean players in each ISO week."""
+    return series.top_apps_per_week(_star(spark, raw_dir).facts)
+
+
+def rolling_7day_players(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trailing seven-day mean players per app and date."""
+    return series.rolling_7day_players(_star(spark, raw_dir).facts)
+
+
+def day_over_day_change(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Change of each app's players against its previous reported day."""
+    return series.day_over_day_change(_star(spark, raw_dir).facts)
+
+
+def series_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs of missing days inside each app's series."""
+    return series.series_gaps(_star(spark, raw_dir).facts)
+
+
+def weekday_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean players by weekday relative to each app's mean."""
+    return series.weekday_profile(_star(spark, raw_dir).facts)
+
+
+def monthly_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Average month index of players across apps."""
+    return series.monthly_seasonality(_star(spark, raw_dir).facts)
+
+
+def hourly_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean raw reading by hour of day per app."""
+    return series.hourly_profile(load_raw(spark, raw_dir).player_hourly)
+
+
+def peak_players(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Peak concurrent players per app and when it first occurred."""
+    return series.peak_players(load_raw(spark, raw_dir).player_hourly)
+
+
+def approx_player_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of raw readings per app."""
+    return series.approx_player_quantiles(load_raw(spark, raw_dir).player_hourly)
+
+
+def approx_daily_player_median(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median player count across apps per date."""
+    return series.approx_daily_player_median(_star(spark, raw_dir).facts)
+
+
+def apps_reporting_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apps reported per day by each feed."""
+    raw = load_raw(spark, raw_dir)
+    return series.apps_reporting_per_day(player_count_fact_by_feed(raw.player_hourly, raw.player_daily))
+
+
+# ---------------------------------------------------------------------------------------------
+# Prices and promotions
+# ---------------------------------------------------------------------------------------------
+def price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """List-price and discount changes per app."""
+    return prices.price_changes(_star(spark, raw_dir).prices)
+
+
+def promotion_periods(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs of consecutive discounted days per app."""
+    return prices.promotion_periods(_star(spark, raw_dir).prices)
+
+
+def promotion_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean players during each promotion against the week before."""
+    st = _star(spark, raw_dir)
+    return prices.promotion_uplift(prices.promotion_periods(st.prices), st.facts)
+
+
+def discount_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per app, players on discounted against full-price days."""
+    st = _star(spark, raw_dir)
+    return prices.discount_effect(st.facts, st.prices)
+
+
+def price_asof_player_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Player counts with the last known price carried forward."""
+    st = _star(spark, raw_dir)
+    return prices.price_asof_player_counts(st.facts, st.prices)
+
+
+def price_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per fact app, the share of its dates with a same-day price."""
+    st = _star(spark, raw_dir)
+    return prices.price_coverage(st.facts, st.prices)
+
+
+# ---------------------------------------------------------------------------------------------
+# Genres, languages, portfolios
+# ---------------------------------------------------------------------------------------------
+def genre_group_daily_players(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily players per genre group."""
+    st = _star(spark, raw_dir)
+    return genres.genre_group_daily_players(st.genre_indicators, st.facts)
+
+
+def weekly_genre_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each ISO week's players per genre group."""
+    st = _star(spark, raw_dir)
+    return genres.weekly_genre_share(st.genre_indicators, st.facts)
+
+
+def players_by_genre_label(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Player activity per original genre label."""
+    st = _star(spark, raw_dir)
+    return genres.players_by_genre_label(st.genres, st.facts)
+
+
+def genre_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apps carrying each pair of genre groups."""
+    return genres.genre_cooccurrence(_star(spark, raw_dir).genre_indicators)
+
+
+def genre_pca(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Principal components of the per-app genre-group flags."""
+    return genres.genre_pca(spark, _star(spark, raw_dir).genre_indicators)
+
+
+def language_count_vs_players(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean players of apps grouped by their number of languages."""
+    st = _star(spark, raw_dir)
+    return portfolio.language_count_vs_players(st.facts, st.languages)
+
+
+def free_to_play_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Players of free-to-play against paid apps per ISO year."""
+    st = _star(spark, raw_dir)
+    return portfolio.free_to_play_comparison(st.facts, st.apps)
+
+
+def developer_portfolio(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apps and player activity per developer firm."""
+    st = _star(spark, raw_dir)
+    return portfolio.developer_portfolio(st.developers, st.facts)
+
+
+def publisher_portfolio(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apps and player activity per publisher."""
+    st = _star(spark, raw_dir)
+    return portfolio.publisher_portfolio(st.publishers, st.facts)
+
+
+def release_year_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Player activity by release-year cohort."""
+    st = _star(spark, raw_dir)
+    return portfolio.release_year_cohorts(st.apps, st.facts)
+
+
+def app_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One feature row per app for reporting and modelling."""
+    st = _star(spark, raw_dir)
+    return portfolio.app_feature_table(st.apps, st.languages, st.genre_indicators, st.facts, st.prices)
