@@ -7,13 +7,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators import cleaning, quality
-from playmetrics.plans import dimensions
+from playmetrics.plans import build, dimensions
 from playmetrics.plans import enriched as enriched_plan
 from playmetrics.plans.facts import daily_part, hourly_part, player_count_fact_by_feed
 from playmetrics.plans.reports import checks, genres, portfolio, prices, series
 from playmetrics.plans.star import Star
 from playmetrics.sources import catalog as catalog_source
+from playmetrics.settings import job_dir
+from playmetrics.schemas import PLAYER_DAILY, PLAYER_HOURLY
+from playmetrics.settings import new_run_id
 from playmetrics.sources.raw import load_raw
+from playmetrics.streaming.enriched_stream import EnrichedStream
+from playmetrics.streaming.hourly_rollup import HourlyRollup, stream_table
+from playmetrics.streaming.upsert import KeyedReadings
 
 
 def _star(spark: SparkSession, raw_dir: str) -> Star:
@@ -78,6 +84,12 @@ def activity_before_release(spark: SparkSession, raw_dir: str) -> DataFrame:
     return enriched_plan.activity_before_release(_star(spark, raw_dir).enriched)
 
 
+def build_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The whole batch build into the shared folder; returns each relation's row count."""
+    name = raw_dir.rstrip("/").rsplit("/", 1)[-1]
+    return build.build_star_schema(spark, load_raw(spark, raw_dir), job_dir(spark, "star_schema", name))
+
+
 # ---------------------------------------------------------------------------------------------
 # Catalogue reading and validation
 # ---------------------------------------------------------------------------------------------
@@ -436,3 +448,50 @@ def app_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One feature row per app for reporting and modelling."""
     st = _star(spark, raw_dir)
     return portfolio.app_feature_table(st.apps, st.languages, st.genre_indicators, st.facts, st.prices)
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------------------------
+def _stream_state(spark: SparkSession, job: str) -> str:
+    return job_dir(spark, job, new_run_id())
+
+
+def stream_hourly_to_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream the hourly feed through the roll-up to the end of the input and return the
+    final daily means (late readings go to the side table ``<state>/late``)."""
+    rollup = HourlyRollup(spark, stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY),
+                          _stream_state(spark, "stream_hourly_to_daily"))
+    rollup.run_to_end()
+    return rollup.days()
+
+
+def stream_player_counts_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream both feeds through the enriched view to the end of the input and return the
+    appended table. The dimension and price tables are written once and joined statically."""
+    state = _stream_state(spark, "stream_player_counts_enriched")
+    st = _star(spark, raw_dir)
+    dims = {}
+    for name, df in (("apps", st.apps), ("developers", st.developers), ("languages", st.languages),
+                     ("publishers", st.publishers), ("prices", st.prices)):
+        df.write.mode("errorifexists").parquet(f"{state}/dims/{name}")
+        dims[name] = spark.read.parquet(f"{state}/dims/{name}")
+    stream = EnrichedStream(
+        spark,
+        stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY),
+        stream_table(spark, raw_dir, "player_daily", PLAYER_DAILY),
+        dims, state,
+    )
+    stream.run_to_end()
+    return stream.result()
+
+
+def hourly_reading_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the hourly feed, as a stream, into a keyed table where the latest received
+    reading per app and time wins; returns the table's final state."""
+    state = _stream_state(spark, "hourly_reading_upsert")
+    table = KeyedReadings(spark, f"{state}/table")
+    query = table.merge_stream(stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY),
+                               f"{state}/checkpoints/merge")
+    query.awaitTermination()
+    return table.read()
