@@ -93,8 +93,7 @@ SELECT TRY_CAST(fields[1] AS BIGINT) AS appid, coalesce(fields[2], 'unknown') AS
 FROM cat_parsed WHERE file = 'publishers'
 """
 
-GENRE_BRIDGE_CTE = f"""
-{CATALOG_CTES},
+GENRE_LONG_CTE = """
 genre_long AS (
   SELECT appid, genre FROM (
     SELECT TRY_CAST(fields[1] AS BIGINT) AS appid, unnest([fields[2], fields[3], fields[4]]) AS genre
@@ -102,6 +101,10 @@ genre_long AS (
   WHERE appid IS NOT NULL AND genre IS NOT NULL AND genre <> '60'
 )"""
 
+GENRE_BRIDGE_CTE = f"""
+{CATALOG_CTES},
+{GENRE_LONG_CTE}"""
+
 GENRE_BRIDGE_SQL = f"""
 WITH {GENRE_BRIDGE_CTE}
 SELECT appid, genre FROM genre_long
@@ -112,14 +115,17 @@ _GROUP_CASE = "CASE " + " ".join(
     for grp, labels in GENRE_GROUPS.items()
 ) + " ELSE genre END"
 
-GENRE_INDICATOR_CTE = f"""
-{GENRE_BRIDGE_CTE},
+GENRE_ONEHOT_CTE = f"""
 genre_pairs AS (SELECT DISTINCT appid, {_GROUP_CASE} AS grp FROM genre_long),
 genre_onehot AS (
   SELECT appid, {", ".join(f"CAST(grp = '{g}' AS BIGINT) AS genre_{g}" for g in GENRE_INDICATORS)}
   FROM genre_pairs
 )"""
 
+GENRE_INDICATOR_CTE = f"""
+{GENRE_BRIDGE_CTE},
+{GENRE_ONEHOT_CTE}"""
+
 GENRE_INDICATORS_SQL = f"""
 WITH {GENRE_INDICATOR_CTE}
 SELECT * FROM genre_onehot
@@ -148,11 +154,13 @@ WITH {LANGUAGE_BRIDGE_CTE}
 SELECT language, count(*) AS lang_occurrence_count FROM lang_bridge GROUP BY language
 """
 
-FACT_CTES = """
+def fact_ctes(hourly: str = "player_hourly") -> str:
+    """CTEs hourly_part, daily_part and facts, the hourly part read from table ``hourly``."""
+    return f"""
 hourly_part AS (
   SELECT app_id AS appid, CAST(TRY_CAST(Time AS TIMESTAMP) AS DATE) AS date,
          round_even(avg(Playercount), 0) AS Playercount
-  FROM player_hourly
+  FROM {hourly}
   WHERE app_id IS NOT NULL AND TRY_CAST(Time AS TIMESTAMP) IS NOT NULL
   GROUP BY 1, 2
   HAVING avg(Playercount) IS NOT NULL
@@ -169,6 +177,9 @@ facts AS (
   FROM (SELECT * FROM hourly_part UNION ALL SELECT * FROM daily_part)
 )"""
 
+
+FACT_CTES = fact_ctes()
+
 PLAYER_COUNT_FACT_SQL = f"""
 WITH {FACT_CTES}
 SELECT * FROM facts
@@ -184,8 +195,10 @@ WITH {PRICE_FACT_CTE}
 SELECT * FROM prices
 """
 
-# Every relation the enriched view needs: apps, devs, pubs, lang_bridge, facts, prices, enriched.
-ENRICHED_CTES = f"""
+def enriched_ctes(hourly: str = "player_hourly") -> str:
+    """Every relation the enriched view needs: apps, lang_bridge, devs, pubs, facts, prices
+    and enriched, the hourly facts read from table ``hourly``."""
+    return f"""
 {APP_CANDIDATES_CTES},
 apps AS (
   SELECT appid, type, name, parsed AS releasedate, CAST(trunc(freetoplay) AS BIGINT) AS freetoplay
@@ -200,7 +213,7 @@ pubs AS (
   SELECT TRY_CAST(fields[1] AS BIGINT) AS appid, coalesce(fields[2], 'unknown') AS publisher
   FROM cat_parsed WHERE file = 'publishers'
 ),
-{FACT_CTES},
+{fact_ctes(hourly)},
 {PRICE_FACT_CTE},
 enriched AS (
   SELECT f.appid, f.date, f.Playercount, f.year, f.week, f.week_start_date,
@@ -216,6 +229,9 @@ enriched AS (
   LEFT JOIN prices pr ON f.appid = pr.appid AND f.date = pr.date
 )"""
 
+
+ENRICHED_CTES = enriched_ctes()
+
 PLAYER_COUNTS_ENRICHED_SQL = f"""
 WITH {ENRICHED_CTES}
 SELECT * FROM enriched
@@ -244,3 +260,19 @@ SELECT line_id, file, line, {decode_sql('line')} AS decoded
 FROM catalog_lines
 WHERE regexp_matches(line, '\\\\(x[0-9a-fA-F]{{2}}|u[0-9a-fA-F]{{4}}|\\\\)')
 """
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH {ENRICHED_CTES},
+{GENRE_LONG_CTE},
+{GENRE_ONEHOT_CTE}
+SELECT 't_app_info' AS relation, count(*) AS row_count FROM apps
+UNION ALL SELECT 't_dev_info', count(*) FROM devs
+UNION ALL SELECT 't_genre_info_long_format_summary', count(*) FROM genre_long
+UNION ALL SELECT 't_genre_info_onehot_enc', count(*) FROM genre_onehot
+UNION ALL SELECT 't_publisher_info', count(*) FROM pubs
+UNION ALL SELECT 't_app_languages_info', count(*) FROM lang_bridge
+UNION ALL SELECT 't_lang_occurence_count', count(DISTINCT language) FROM lang_bridge
+UNION ALL SELECT 't_player_counts', count(*) FROM facts
+UNION ALL SELECT 't_price_info', count(*) FROM prices
+UNION ALL SELECT 't_player_counts_enriched', count(*) FROM enriched
+"""

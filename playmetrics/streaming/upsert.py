@@ -35,7 +35,12 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per (app_id, reading_time): the latest ``received_at``; ties go to the larger
     count, a null count losing to any number. A partial aggregate, so repeated keys combine
     before the shuffle."""
-    winner = F.max_by(F.struct("Playercount", "received_at"), F.struct("received_at", "Playercount"))
+    rank = F.struct(
+        F.col("received_at"),
+        F.col("Playercount").isNotNull(),
+        F.coalesce(F.col("Playercount"), F.lit(0.0)),
+    )
+    winner = F.max_by(F.struct("Playercount", "received_at"), rank)
     return rows.groupBy("app_id", "reading_time").agg(winner.alias("_w")).select(
         "app_id", "reading_time", "_w.Playercount", "_w.received_at")
 
