@@ -30,10 +30,11 @@ SELECT * FROM enriched
 """
 
 HOURLY_READING_UPSERT_SQL = """
-SELECT app_id, TRY_CAST(Time AS TIMESTAMP) AS reading_time,
-       arg_max(Playercount, (received_at, coalesce(Playercount, -1e308))) AS Playercount,
-       max(received_at) AS received_at
-FROM player_hourly
-WHERE app_id IS NOT NULL AND TRY_CAST(Time AS TIMESTAMP) IS NOT NULL
-GROUP BY 1, 2
+SELECT app_id, reading_time, Playercount, received_at FROM (
+  SELECT app_id, TRY_CAST(Time AS TIMESTAMP) AS reading_time, Playercount, received_at,
+         row_number() OVER (PARTITION BY app_id, TRY_CAST(Time AS TIMESTAMP)
+                            ORDER BY received_at DESC, Playercount DESC NULLS LAST) AS rn
+  FROM player_hourly
+  WHERE app_id IS NOT NULL AND TRY_CAST(Time AS TIMESTAMP) IS NOT NULL)
+WHERE rn = 1
 """
