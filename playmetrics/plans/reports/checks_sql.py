@@ -9,6 +9,7 @@ from playmetrics.plans.star_sql import (
     ENRICHED_CTES,
     FACT_CTES,
     clean_field_sql,
+    split_sql,
 )
 from playmetrics.schemas import EXPECTED_SERIES_DAYS
 
@@ -208,8 +209,8 @@ PROFILE_CATALOG_FILES_SQL = f"""
 WITH {CATALOG_CTES},
 counted AS (
   SELECT c.file, c.line,
-         CASE WHEN c.line <> '' THEN len(regexp_extract_all(c.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) END AS n,
-         TRY_CAST({clean_field_sql("regexp_extract_all(c.line, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)[1]")} AS BIGINT) AS app,
+         CASE WHEN c.line <> '' THEN len({split_sql("c.line")}) END AS n,
+         TRY_CAST({clean_field_sql(split_sql("c.line") + "[1]")} AS BIGINT) AS app,
          w.width
   FROM catalog_lines c LEFT JOIN cat_widths w USING (file)
 )
@@ -223,7 +224,7 @@ FROM counted GROUP BY file, width
 
 TAG_BRIDGE_CTE = f"""
 tag_lines AS (
-  SELECT regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  SELECT {split_sql("line")} AS raw
   FROM catalog_lines WHERE file = 'tags' AND line <> ''
 ),
 tag_pairs AS (

@@ -34,7 +34,12 @@ def clean_field_sql(f: str) -> str:
     return decode_sql(f"({nulled})")
 
 
-_SPLIT = """regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)"""
+def split_sql(x: str) -> str:
+    """SQL splitting CSV text ``x`` into raw fields (quotes kept), matched after a leading comma."""
+    return f"""regexp_extract_all(',' || {x}, ',("(?:[^"]|"")*"|[^,]*)', 1)"""
+
+
+_SPLIT = split_sql("line")
 
 # CTEs: cat_lines (non-blank lines with raw fields), cat_widths, cat_parsed (kept lines with
 # exactly width cleaned fields).

@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from playmetrics.functions.text import decode_escapes, has_escape, null_if_token
 from playmetrics.schemas import FIXED_WIDTHS, NULL_TOKENS
 
-# One CSV field: either a double-quoted field (a doubled quote inside stands for one quote)
-# that ends at a comma or the end of the line, or any run of non-comma characters.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field after its separating comma: either a double-quoted field (a doubled quote
+# inside stands for one quote) that ends at a comma or the end of the line, or any run of
+# non-comma characters. The line is matched with a comma in front, so every match consumes
+# its separator and an empty first field cannot shift the others.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def split_fields(line: Column | str) -> Column:
-    """The raw field texts of a CSV line, quotes still in place (empty array for '')."""
+    """The raw field texts of a CSV line, quotes still in place (one empty field for '')."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def field_count(line: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,15 @@ def read_catalog_files(spark: SparkSession, files: Mapping[str, str]) -> DataFra
     return out
 
 
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    """Text as the declared type; integers also accept an integral decimal such as '7370.0'."""
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        dec = text.try_cast("decimal(38,9)")
+        whole = F.when(dec == F.floor(dec), dec.try_cast(data_type))
+        return F.coalesce(text.try_cast(data_type), whole)
+    return text.try_cast(data_type)
+
+
 def _header(lines: DataFrame, null_tokens: Sequence[str]) -> list[str]:
     # The header is the first line of the file; only this one line reaches the driver.
     row = lines.where(F.col("line_id") == 0).select(
@@ -86,5 +95,5 @@ def read_csv_headered(
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = clean_field(F.get(F.col("_raw"), F.lit(header.index(field.name))), null_tokens)
-        cols.append(text.try_cast(field.dataType).alias(field.name))
+        cols.append(_typed(text, field.dataType).alias(field.name))
     return body.select(*cols)

@@ -88,11 +88,12 @@ def test_reader_pads_short_lines_and_skips_long_ones(spark):
     # Lines made up for the test, read with a declared width of 3.
     lines = spark.createDataFrame(
         [(1, "x", "1,a,b"), (2, "x", "2,a"), (3, "x", "3,a,b,c"), (4, "x", "4,a,b,"), (5, "x", ""),
-         (6, "x", '5,"x, ""y""",NA'), (7, "x", r"6,Café,Caf\xe9")],
+         (6, "x", '5,"x, ""y""",NA'), (7, "x", r"6,Café,Caf\xe9"), (8, "x", ",,z"), (9, "x", '7,"",""""')],
         "line_id long, file string, line string")
     widths = spark.createDataFrame([("x", 3)], "file string, width long")
     got = [tuple(r["fields"]) for r in parse_catalog(lines, widths).orderBy("line_id").collect()]
-    assert got == [("1", "a", "b"), ("2", "a", None), ("5", 'x, "y"', None), ("6", "Café", "Café")]
+    assert got == [("1", "a", "b"), ("2", "a", None), ("5", 'x, "y"', None), ("6", "Café", "Café"),
+                   (None, None, "z"), ("7", None, '"')]
 
 
 def test_strict_reader_stops_on_a_long_line(spark):
