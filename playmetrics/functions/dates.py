@@ -52,6 +52,23 @@ def reading_date(c: Column | str) -> Column:
     return F.to_date(reading_time(c))
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def reading_epoch_micros(t: Column) -> Column:
+    """Microseconds since the epoch of a zone-free reading time read as UTC (pure arithmetic,
+    no time-zone rules)."""
+    day = F.to_date(t)
+    return F.unix_date(day).cast("long") * _MICROS_PER_DAY + F.timestamp_diff(
+        "MICROSECOND", day.cast("timestamp_ntz"), t)
+
+
+def day_deadline_micros(t: Column, hours_after_day_end: int) -> Column:
+    """Epoch microseconds of the end of the reading's UTC day plus ``hours_after_day_end``."""
+    return (F.unix_date(F.to_date(t)).cast("long") + 1) * _MICROS_PER_DAY + F.lit(
+        hours_after_day_end * 3_600_000_000)
+
+
 def utc_wall_clock(instant: Column | str) -> Column:
     """UTC wall-clock time (``TIMESTAMP_NTZ``) of an instant, whatever the session zone."""
     return F.convert_timezone(None, F.lit("UTC"), _col(instant))

@@ -10,6 +10,7 @@ table is computed once and lineage stays short.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,19 @@ class RejectedLinesError(RuntimeError):
     """A strict build found catalogue lines the app dimension cannot take."""
 
 
+def _write_all(run, tables: dict[str, DataFrame], parallelism: int) -> dict[str, DataFrame]:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(run.write_table, name, df, STAR_TABLES[name]) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict: bool = False,
-                      export_csv: bool = True) -> DataFrame:
+                      export_csv: bool = True, parallelism: int = 4) -> DataFrame:
     """Run the build into ``out_dir`` and return ``relation, row_count`` per stored relation.
 
     With ``strict`` the build stops before committing when any app line is rejected, so the
-    previously committed tables stay current.
+    previously committed tables stay current. ``parallelism`` bounds how many independent
+    table writes run at once.
     """
     store = TableStore(spark, out_dir)
     run = store.begin()
@@ -44,39 +52,31 @@ def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict:
     if strict and rejected.limit(1).count() > 0:
         raise RejectedLinesError(f"app lines rejected; see {run.path}/quarantine/app_info")
 
-    stored: dict[str, DataFrame] = {}
-    stored["t_app_info"] = run.write_table(
-        "t_app_info", dimensions.app_dimension(raw.app_info), STAR_TABLES["t_app_info"])
-    stored["t_dev_info"] = run.write_table(
-        "t_dev_info", dimensions.developer_dimension(catalog), STAR_TABLES["t_dev_info"])
-    genres = run.write_table(
-        "t_genre_info_long_format_summary", dimensions.genre_bridge(catalog),
-        STAR_TABLES["t_genre_info_long_format_summary"])
-    stored["t_genre_info_long_format_summary"] = genres
-    stored["t_genre_info_onehot_enc"] = run.write_table(
-        "t_genre_info_onehot_enc", dimensions.genre_indicators(genres),
-        STAR_TABLES["t_genre_info_onehot_enc"])
-    stored["t_publisher_info"] = run.write_table(
-        "t_publisher_info", dimensions.publisher_dimension(catalog), STAR_TABLES["t_publisher_info"])
-    languages = run.write_table(
-        "t_app_languages_info", dimensions.language_bridge(catalog), STAR_TABLES["t_app_languages_info"])
-    stored["t_app_languages_info"] = languages
-    stored["t_lang_occurence_count"] = run.write_table(
-        "t_lang_occurence_count", dimensions.language_popularity(languages),
-        STAR_TABLES["t_lang_occurence_count"])
-    stored["t_player_counts"] = run.write_table(
-        "t_player_counts", facts.player_count_fact(raw.player_hourly, raw.player_daily),
-        STAR_TABLES["t_player_counts"])
-    stored["t_price_info"] = run.write_table(
-        "t_price_info", facts.price_fact(raw.price_history), STAR_TABLES["t_price_info"])
+    # Independent tables are written concurrently: each is its own Spark job, and small
+    # dimension writes would otherwise leave most of the cluster idle.
+    first_wave = {
+        "t_app_info": dimensions.app_dimension(raw.app_info),
+        "t_dev_info": dimensions.developer_dimension(catalog),
+        "t_genre_info_long_format_summary": dimensions.genre_bridge(catalog),
+        "t_publisher_info": dimensions.publisher_dimension(catalog),
+        "t_app_languages_info": dimensions.language_bridge(catalog),
+        "t_player_counts": facts.player_count_fact(raw.player_hourly, raw.player_daily),
+        "t_price_info": facts.price_fact(raw.price_history),
+    }
+    stored = _write_all(run, first_wave, parallelism)
+    second_wave = {
+        "t_genre_info_onehot_enc": dimensions.genre_indicators(stored["t_genre_info_long_format_summary"]),
+        "t_lang_occurence_count": dimensions.language_popularity(stored["t_app_languages_info"]),
+    }
+    stored.update(_write_all(run, second_wave, parallelism))
 
     report = run.write_side(
         "reports", "duplicate_fact_rows", duplicate_row_count(stored["t_player_counts"], ["appid", "date"]))
     log.info("fact rows whose (appid, date) repeats: %s", report.first()["duplicate_rows"])
 
     if export_csv:
-        for name in STAR_TABLES:
-            run.export_csv(name)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(run.export_csv, STAR_TABLES))
     run.commit()
 
     return publish_views(spark, store)

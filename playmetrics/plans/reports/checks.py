@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmetrics.functions.dates import reading_date, reading_time, utc_wall_clock
+from playmetrics.functions.dates import day_deadline_micros, reading_date, reading_epoch_micros, reading_time
 from playmetrics.operators import quality
 from playmetrics.plans.facts import hourly_part
 from playmetrics.schemas import EXPECTED_SERIES_DAYS, LATENESS_HOURS
@@ -61,11 +61,10 @@ def late_readings(hourly: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Da
     """Readings received more than ``lateness_hours`` after the end of their day (Time read as
     UTC), with ``delay_hours`` between the reading and its receipt."""
     t = reading_time("Time")
-    received = utc_wall_clock("received_at")
-    day_end = F.date_add(F.to_date(t), 1).cast("timestamp_ntz")
-    deadline = F.timestamp_add("HOUR", F.lit(lateness_hours), day_end)
-    delay = F.timestamp_diff("MICROSECOND", t, received) / F.lit(3_600_000_000.0)
-    return hourly.where(received > deadline).select(
+    received = F.unix_micros("received_at")
+    late = received > day_deadline_micros(t, lateness_hours)
+    delay = (received - reading_epoch_micros(t)) / F.lit(3_600_000_000.0)
+    return hourly.where(late).select(
         "app_id", "Time", "Playercount", "received_at", delay.alias("delay_hours")
     )
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmetrics.functions.dates import reading_time, utc_wall_clock
+from playmetrics.functions.dates import day_deadline_micros, reading_epoch_micros, reading_time
 from playmetrics.functions.numeric import round_half_even
 from playmetrics.schemas import LATENESS_HOURS, PLAYER_HOURLY
 
@@ -36,15 +36,14 @@ MARKER_TIME = "9999-12-30 00:00:00"
 def _with_timing(readings: DataFrame, lateness_hours: int) -> DataFrame:
     t = reading_time("Time")
     day = F.to_date(t)
-    deadline = F.timestamp_add("HOUR", F.lit(lateness_hours), F.date_add(day, 1).cast("timestamp_ntz"))
-    received = utc_wall_clock("received_at")
+    received = F.unix_micros("received_at")
     return readings.select(
         "app_id", "Time", "Playercount", "received_at",
         day.alias("date"),
         # UTC midnight of the reading's day as an instant, whatever the session time zone.
         F.timestamp_seconds(F.unix_date(day).cast("long") * 86400).alias("day_ts"),
-        (received <= deadline).alias("on_time"),
-        F.timestamp_diff("MICROSECOND", t, received).alias("_delay_us"),
+        (received <= day_deadline_micros(t, lateness_hours)).alias("on_time"),
+        (received - reading_epoch_micros(t)).alias("_delay_us"),
     )
 
 

@@ -93,7 +93,10 @@ class KeyedReadings:
         current = self.read(touched)
         merged = latest_per_key(current.unionByName(incoming))
         out = f"{self.root}/versions/{version}"
+        # Rebalance by date so each date folder gets few files; adaptive execution splits a
+        # date that is too large for one task and merges small ones.
         (merged.withColumn("reading_date", F.to_date("reading_time"))
+         .hint("rebalance", "reading_date")
          .write.mode("errorifexists").partitionBy("reading_date").parquet(out))
         records = [(d, version, f"{out}/reading_date={d.isoformat()}") for d in touched]
         self.spark.createDataFrame(records, _MANIFEST).coalesce(1).write.mode("append").parquet(
