@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import parse_short_date
 from playmetrics.functions.text import strip_leading_whitespace
+from playmetrics.operators.aggregates import value_counts, with_group_count
 from playmetrics.operators.cleaning import drop_all_null, filter_by_char_count, keep_first
 from playmetrics.operators.reshape import group_categories, melt_slots, one_hot
 from playmetrics.schemas import GENRE_GROUPS, GENRE_INDICATORS, JUNK_GENRES, LANGUAGE_SLOTS
@@ -124,13 +125,12 @@ def language_bridge(parsed: DataFrame, slots: int = LANGUAGE_SLOTS) -> DataFrame
     long = langs.select("appid", F.explode("_langs").alias("language")).filter(
         F.col("appid").isNotNull() & F.col("language").isNotNull()
     ).select("appid", strip_leading_whitespace("language").alias("language"))
-    counts = long.groupBy(F.col("appid").alias("_app")).agg(F.count(F.lit(1)).alias("language_count"))
-    return long.join(counts, F.col("appid") == F.col("_app"), "inner").drop("_app")
+    return with_group_count(long, ["appid"], name="language_count", how="inner")
 
 
 def language_popularity(bridge: DataFrame) -> DataFrame:
     """Rows per distinct language value over all apps: ``language, lang_occurrence_count``."""
-    return bridge.groupBy("language").agg(F.count(F.lit(1)).alias("lang_occurrence_count"))
+    return value_counts(bridge, "language", "lang_occurrence_count")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -7,25 +7,19 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import iso_week, iso_year, reading_date, reading_time, week_start
 from playmetrics.functions.numeric import round_half_even
+from playmetrics.operators.aggregates import daily_mean, rename_columns, union_by_name
 
 
 def hourly_daily_means(hourly: DataFrame) -> DataFrame:
     """Raw readings rolled up to one unrounded mean per (appid, calendar date):
-    ``appid, date, mean, readings``. Null counts are ignored; days or apps without a key, and
-    days with no count at all, are dropped.
+    ``appid, date, mean, readings``. Null counts are ignored; readings without an app or a
+    parseable time, and days with no count at all, are dropped.
 
     The roll-up is a partial aggregate: each task pre-sums its readings per app and day before
     the shuffle, so a heavily sampled app costs no more shuffle than any other.
     """
-    keyed = hourly.select(
-        F.col("app_id").alias("appid"),
-        reading_date("Time").alias("date"),
-        F.col("Playercount"),
-    ).where(F.col("appid").isNotNull() & F.col("date").isNotNull())
-    daily = keyed.groupBy("appid", "date").agg(
-        F.avg("Playercount").alias("mean"),
-        F.count("Playercount").alias("readings"),
-    )
+    keyed = rename_columns(hourly, {"app_id": "appid"})
+    daily = daily_mean(keyed, ["appid"], reading_date("Time"), "Playercount")
     return daily.where(F.col("mean").isNotNull())
 
 
@@ -57,8 +51,7 @@ def with_iso_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
 def player_count_fact(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Both feeds stacked, duplicates kept, with ISO calendar fields:
     ``appid, date, Playercount, year, week, week_start_date``."""
-    stacked = hourly_part(hourly).unionByName(daily_part(daily))
-    return with_iso_calendar(stacked)
+    return with_iso_calendar(union_by_name(hourly_part(hourly), daily_part(daily)))
 
 
 def player_count_fact_by_feed(hourly: DataFrame, daily: DataFrame) -> DataFrame:

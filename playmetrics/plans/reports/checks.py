@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from playmetrics.functions.dates import day_deadline_micros, reading_date, reading_epoch_micros, reading_time
 from playmetrics.operators import quality
+from playmetrics.operators.aggregates import sort_rows
 from playmetrics.plans.facts import hourly_part
 from playmetrics.schemas import EXPECTED_SERIES_DAYS, LATENESS_HOURS
 
@@ -97,7 +98,7 @@ def duplicate_names(app_info: DataFrame) -> DataFrame:
     """Raw catalogue lines sharing their exact name with another line (null names are one
     name), sorted by name with nulls last."""
     rows = quality.non_unique_rows(app_info, ["name"], "_copies").drop("_copies")
-    return rows.orderBy(F.asc_nulls_last("name"), F.asc("line_no"))
+    return sort_rows(rows, ["name", "line_no"])
 
 
 @F.pandas_udf(T.StringType())
