@@ -285,6 +285,11 @@ def app_series(spark: SparkSession, raw_dir: str) -> DataFrame:
     return series.app_series(load_raw(spark, raw_dir).player_hourly)
 
 
+def app_lifetime_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per app: first and last date, active days, coverage, peak and mean players."""
+    return series.app_lifetime_summary(_star(spark, raw_dir).facts)
+
+
 def weekly_player_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly player-count summary per app."""
     return series.weekly_player_counts(_star(spark, raw_dir).facts)
@@ -377,6 +382,12 @@ def price_asof_player_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return prices.price_asof_player_counts(st.facts, st.prices)
 
 
+def price_tier_players(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean players per list-price band and ISO year."""
+    st = _star(spark, raw_dir)
+    return prices.price_tier_players(st.facts, st.prices)
+
+
 def price_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per fact app, the share of its dates with a same-day price."""
     st = _star(spark, raw_dir)

@@ -311,3 +311,27 @@ SELECT b.appid, b.release_year, b.is_free_to_play,
 FROM base b LEFT JOIN lc USING (appid) LEFT JOIN g USING (appid) LEFT JOIN app_stats s USING (appid)
 LEFT JOIN pr USING (appid)
 """
+
+APP_LIFETIME_SUMMARY_SQL = f"""
+WITH {FACT_CTES},
+a AS (SELECT appid, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS active_days,
+             count(*) AS fact_rows, max(Playercount) AS peak_players, avg(Playercount) AS mean_players
+      FROM facts GROUP BY appid)
+SELECT appid, first_date, last_date, active_days,
+       CAST(date_diff('day', first_date, last_date) + 1 AS BIGINT) AS span_days,
+       active_days / (date_diff('day', first_date, last_date) + 1) AS coverage,
+       fact_rows, peak_players, mean_players
+FROM a
+"""
+
+PRICE_TIER_PLAYERS_SQL = f"""
+WITH {FACT_CTES},
+{PRICE_FACT_CTE},
+j AS (SELECT f.appid, f.year, f.Playercount, p.Initialprice FROM facts f JOIN prices p USING (appid, date)
+      WHERE p.Initialprice IS NOT NULL)
+SELECT CASE WHEN Initialprice >= 40 THEN '40 and over' WHEN Initialprice >= 20 THEN '20 to 40'
+            WHEN Initialprice >= 10 THEN '10 to 20' WHEN Initialprice >= 5 THEN '5 to 10'
+            WHEN Initialprice >= 0.01 THEN 'under 5' WHEN Initialprice >= 0 THEN 'free' END AS price_band,
+       year, count(DISTINCT appid) AS apps, count(*) AS fact_rows, avg(Playercount) AS mean_players
+FROM j GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ holds at most one row per day of the fixed price period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.operators.joins import as_of_join
@@ -122,3 +122,32 @@ def price_coverage(facts: DataFrame, prices: DataFrame) -> DataFrame:
         "appid", "fact_dates", "priced_dates", "first_price_date", "last_price_date",
         (F.col("priced_dates").cast("double") / F.col("fact_dates")).alias("coverage"),
     )
+
+
+# List-price bands (currency units): lower bounds, each band up to the next bound.
+PRICE_BANDS = ((0.0, "free"), (0.01, "under 5"), (5.0, "5 to 10"), (10.0, "10 to 20"),
+               (20.0, "20 to 40"), (40.0, "40 and over"))
+
+
+def price_band(price: str) -> Column:
+    """The band of a list price (null for a null price)."""
+    p = F.col(price)
+    out = None
+    for lower, label in reversed(PRICE_BANDS):
+        cond = p >= lower
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out
+
+
+def price_tier_players(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per list-price band and ISO year: apps, fact rows joined to a same-day price (each
+    matching pair one row) and their mean players."""
+    joined = facts.select("appid", "date", "year", "Playercount").join(
+        prices.select("appid", "date", "Initialprice").where(F.col("Initialprice").isNotNull()),
+        ["appid", "date"],
+    )
+    return joined.groupBy(price_band("Initialprice").alias("price_band"), "year").agg(
+        F.count_distinct("appid").alias("apps"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.avg("Playercount").alias("mean_players"),
+    )

@@ -164,3 +164,21 @@ def app_series(hourly: DataFrame, app_id: int | None = None) -> DataFrame:
         return hourly.filter(F.col("app_id") == app_id)
     # A single-row selection, broadcast by construction.
     return hourly.join(F.broadcast(busiest_app(hourly)), "app_id", "left_semi")
+
+
+def app_lifetime_summary(facts: DataFrame) -> DataFrame:
+    """Per fact app: first and last date, distinct active days, the span they cover and its
+    coverage, fact rows, peak and mean daily players (an app page of the dashboard)."""
+    per_app = facts.groupBy("appid").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("date").alias("active_days"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.max("Playercount").alias("peak_players"),
+        F.avg("Playercount").alias("mean_players"),
+    )
+    span = (F.datediff("last_date", "first_date") + 1).cast("long")
+    return per_app.select(
+        "appid", "first_date", "last_date", "active_days", span.alias("span_days"),
+        (F.col("active_days") / span).alias("coverage"), "fact_rows", "peak_players", "mean_players",
+    )

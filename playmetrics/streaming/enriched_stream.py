@@ -38,16 +38,14 @@ class EnrichedStream:
                  dims: dict[str, DataFrame], state_dir: str, lateness_hours: int = LATENESS_HOURS):
         self.spark = spark
         self.state = state_dir.rstrip("/")
-        self._control = HourlyRollup(spark, hourly, self.state, lateness_hours)
+        self._rollup = HourlyRollup(spark, hourly, self.state, lateness_hours)
         self.hourly = hourly
         self.daily = daily
         self.dims = dims
         self.lateness_hours = lateness_hours
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        self._control.spark.createDataFrame([], self.hourly.schema).write.mode("append").parquet(
-            f"{self.state}/control")
-        hourly = self.hourly.unionByName(self._control._control())
+        hourly = self.hourly.unionByName(self._rollup.control_stream())
         out = enriched_facts_stream(hourly, self.daily, self.dims["apps"], self.dims["developers"],
                                     self.dims["languages"], self.dims["publishers"], self.dims["prices"],
                                     self.lateness_hours)
@@ -61,7 +59,7 @@ class EnrichedStream:
     def run_to_end(self) -> None:
         """Process everything available, close the input and flush the remaining days."""
         self.start().awaitTermination()
-        self._control.close_input()
+        self._rollup.close_input()
         self.start().awaitTermination()
 
     def result(self) -> DataFrame:

@@ -88,7 +88,9 @@ class HourlyRollup:
         self.state = state_dir.rstrip("/")
         self.lateness_hours = lateness_hours
 
-    def _control(self) -> DataFrame:
+    def control_stream(self) -> DataFrame:
+        """End-of-input markers as a stream (the folder is created empty when missing)."""
+        self.spark.createDataFrame([], PLAYER_HOURLY).write.mode("append").parquet(f"{self.state}/control")
         return self.spark.readStream.schema(PLAYER_HOURLY).parquet(f"{self.state}/control")
 
     def close_input(self) -> None:
@@ -100,8 +102,7 @@ class HourlyRollup:
 
     def start(self, available_now: bool = True) -> list[StreamingQuery]:
         """Start the roll-up and the late-reading side output."""
-        self.spark.createDataFrame([], PLAYER_HOURLY).write.mode("append").parquet(f"{self.state}/control")
-        readings = self.source.unionByName(self._control())
+        readings = self.source.unionByName(self.control_stream())
         days = daily_means_stream(readings, self.lateness_hours)
         late = late_readings_stream(self.source, self.lateness_hours)
 
