@@ -3,12 +3,13 @@
 from playmetrics.functions.dates import (
     iso_week,
     iso_weekday,
+    day_deadline_micros,
     iso_year,
     is_valid_short_date,
     parse_short_date,
     reading_date,
+    reading_epoch_micros,
     reading_time,
-    utc_wall_clock,
     week_start,
 )
 from playmetrics.functions.numeric import percent_to_fraction, round_half_even, to_integer
@@ -19,6 +20,7 @@ from playmetrics.functions.text import (
 )
 
 __all__ = [
+    "day_deadline_micros",
     "decode_escapes",
     "is_valid_short_date",
     "iso_week",
@@ -28,10 +30,10 @@ __all__ = [
     "parse_short_date",
     "percent_to_fraction",
     "reading_date",
+    "reading_epoch_micros",
     "reading_time",
     "round_half_even",
     "strip_leading_whitespace",
     "to_integer",
-    "utc_wall_clock",
     "week_start",
 ]

@@ -69,11 +69,6 @@ def day_deadline_micros(t: Column, hours_after_day_end: int) -> Column:
         hours_after_day_end * 3_600_000_000)
 
 
-def utc_wall_clock(instant: Column | str) -> Column:
-    """UTC wall-clock time (``TIMESTAMP_NTZ``) of an instant, whatever the session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(instant))
-
-
 def iso_year(d: Column | str) -> Column:
     """ISO 8601 week-numbering year as a long (2018-12-31 is in 2019)."""
     return F.extract(F.lit("YEAROFWEEK"), _col(d)).cast("long")

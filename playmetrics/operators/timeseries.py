@@ -8,20 +8,22 @@ Raw high-frequency feeds are reduced with aggregates before they reach these ope
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def consecutive_runs(df: DataFrame, key: str, date_col: str) -> DataFrame:
+def consecutive_runs(df: DataFrame, key: str, date_col: str, *extra: Column) -> DataFrame:
     """Maximal runs of consecutive calendar dates per key:
-    ``key, start_date, end_date, days`` (distinct dates; repeats do not lengthen a run)."""
-    dates = df.select(key, date_col).where(F.col(key).isNotNull() & F.col(date_col).isNotNull()).distinct()
+    ``key, start_date, end_date, days`` plus any ``extra`` aggregates over the run's rows.
+    Expects at most one row per key and date (reduce repeats first)."""
+    rows = df.where(F.col(key).isNotNull() & F.col(date_col).isNotNull())
     w = Window.partitionBy(key).orderBy(date_col)
-    islands = dates.withColumn("_grp", F.date_sub(F.col(date_col), F.row_number().over(w).cast("int")))
+    islands = rows.withColumn("_grp", F.date_sub(F.col(date_col), F.row_number().over(w).cast("int")))
     return islands.groupBy(key, "_grp").agg(
         F.min(date_col).alias("start_date"),
         F.max(date_col).alias("end_date"),
         F.count(F.lit(1)).alias("days"),
+        *extra,
     ).drop("_grp")
 
 
@@ -56,12 +58,12 @@ def trailing_window_mean(df: DataFrame, key: str, date_col: str, value: str, day
     return per_day.select(key, date_col, n.alias("rows_in_window"), (s / n).alias("rolling_mean"))
 
 
-def previous_value(df: DataFrame, key: str, date_col: str, value: str) -> DataFrame:
-    """Per (key, date) with ``value``: the key's previous date and value (null on its first
-    date)."""
+def previous_values(df: DataFrame, key: str, date_col: str, values: list[str]) -> DataFrame:
+    """Per (key, date) row: the key's previous date and the values there (``prev_<value>``),
+    null on the key's first date. Expects one row per key and date."""
     w = Window.partitionBy(key).orderBy(date_col)
     return df.select(
-        key, date_col, value,
+        key, date_col, *values,
         F.lag(date_col).over(w).alias("prev_date"),
-        F.lag(value).over(w).alias(f"prev_{value}"),
+        *[F.lag(v).over(w).alias(f"prev_{v}") for v in values],
     )

@@ -28,9 +28,17 @@ class RejectedLinesError(RuntimeError):
     """A strict build found catalogue lines the app dimension cannot take."""
 
 
+# The fact table is stored in one folder per ISO year, so queries on a period read only the
+# years they need.
+PARTITIONING = {"t_player_counts": ("year",)}
+
+
 def _write_all(run, tables: dict[str, DataFrame], parallelism: int) -> dict[str, DataFrame]:
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = {name: pool.submit(run.write_table, name, df, STAR_TABLES[name]) for name, df in tables.items()}
+        futures = {
+            name: pool.submit(run.write_table, name, df, STAR_TABLES[name], PARTITIONING.get(name, ()))
+            for name, df in tables.items()
+        }
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -76,7 +84,7 @@ def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict:
 
     if export_csv:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(run.export_csv, STAR_TABLES))
+            list(pool.map(lambda n: run.export_csv(n, [f.name for f in STAR_TABLES[n].fields]), STAR_TABLES))
     run.commit()
 
     return publish_views(spark, store)
@@ -85,7 +93,7 @@ def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict:
 def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
     """Register the latest committed tables and the enriched view as temporary views and
     return ``relation, row_count`` for the ten relations."""
-    tables = {name: store.read(name) for name in STAR_TABLES}
+    tables = {name: store.read(name, schema) for name, schema in STAR_TABLES.items()}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     view = enriched.player_counts_enriched(

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from playmetrics.functions.dates import parse_short_date
 from playmetrics.functions.text import strip_leading_whitespace
 from playmetrics.operators.aggregates import value_counts, with_group_count
-from playmetrics.operators.cleaning import drop_all_null, filter_by_char_count, keep_first
+from playmetrics.operators.cleaning import (
+    drop_all_null,
+    drop_any_null,
+    exclude_values,
+    fill_nulls,
+    filter_by_char_count,
+    keep_first,
+)
 from playmetrics.operators.reshape import group_categories, melt_slots, one_hot
 from playmetrics.schemas import GENRE_GROUPS, GENRE_INDICATORS, JUNK_GENRES, LANGUAGE_SLOTS
 from playmetrics.sources.catalog import (
@@ -83,8 +90,7 @@ def developer_dimension(parsed: DataFrame) -> DataFrame:
 
 def publisher_dimension(parsed: DataFrame) -> DataFrame:
     """One row per parsed publishers line; a missing publisher becomes 'unknown'."""
-    pubs = catalog_file(parsed, "publishers", ["appid", "publisher"])
-    return pubs.select("appid", F.coalesce(F.col("publisher"), F.lit("unknown")).alias("publisher"))
+    return fill_nulls(catalog_file(parsed, "publishers", ["appid", "publisher"]), {"publisher": "unknown"})
 
 
 # ---------------------------------------------------------------------------------------------
@@ -95,9 +101,7 @@ def genre_bridge(parsed: DataFrame) -> DataFrame:
     Labels are kept as written and repeats stay."""
     genres = catalog_file(parsed, "genres", ["appid", "genre1", "genre2", "genre3"])
     long = melt_slots(genres, ["appid"], ["genre1", "genre2", "genre3"], "genre")
-    return long.filter(
-        F.col("appid").isNotNull() & F.col("genre").isNotNull() & ~F.col("genre").isin(list(JUNK_GENRES))
-    )
+    return exclude_values(drop_any_null(long, ["appid", "genre"]), "genre", JUNK_GENRES)
 
 
 def genre_group_pairs(bridge: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.functions.dates import iso_week, iso_year, reading_date, reading_time, week_start
+from playmetrics.functions.dates import iso_week, iso_year, reading_date, week_start
 from playmetrics.functions.numeric import round_half_even
 from playmetrics.operators.aggregates import daily_mean, rename_columns, union_by_name
+from playmetrics.operators.cleaning import drop_any_null
 
 
 def hourly_daily_means(hourly: DataFrame) -> DataFrame:
@@ -32,11 +33,8 @@ def hourly_part(hourly: DataFrame) -> DataFrame:
 
 def daily_part(daily: DataFrame) -> DataFrame:
     """The daily feed's contribution: rows with an app, a day and a count; repeats stay."""
-    return daily.select(
-        F.col("app_id").alias("appid"),
-        reading_date("Time").alias("date"),
-        F.col("Playercount"),
-    ).where(F.col("appid").isNotNull() & F.col("date").isNotNull() & F.col("Playercount").isNotNull())
+    rows = daily.select(F.col("app_id").alias("appid"), reading_date("Time").alias("date"), "Playercount")
+    return drop_any_null(rows)
 
 
 def with_iso_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
@@ -70,10 +68,3 @@ def price_fact(prices: DataFrame) -> DataFrame:
         reading_date("Date").alias("date"),
         F.col("Discount"),
     )
-
-
-def hourly_reading_times(hourly: DataFrame) -> DataFrame:
-    """Raw readings with the parsed zone-free reading time and date added."""
-    return hourly.withColumn("reading_time", reading_time("Time")).withColumn(
-        "date", F.to_date("reading_time")
-    )

@@ -6,10 +6,11 @@ holds at most one row per day of the fixed price period.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.operators.joins import as_of_join
+from playmetrics.operators.timeseries import consecutive_runs, previous_values
 
 
 def _price_days(prices: DataFrame) -> DataFrame:
@@ -21,14 +22,7 @@ def _price_days(prices: DataFrame) -> DataFrame:
 
 def price_changes(prices: DataFrame) -> DataFrame:
     """Dates whose (list price, discount) differs from the app's previous price date."""
-    days = _price_days(prices)
-    w = Window.partitionBy("appid").orderBy("date")
-    prev = days.select(
-        "appid", "date", "initialprice", "discount",
-        F.lag("date").over(w).alias("prev_date"),
-        F.lag("initialprice").over(w).alias("prev_initialprice"),
-        F.lag("discount").over(w).alias("prev_discount"),
-    )
+    prev = previous_values(_price_days(prices), "appid", "date", ["initialprice", "discount"])
     same = F.col("initialprice").eqNullSafe(F.col("prev_initialprice")) & F.col("discount").eqNullSafe(
         F.col("prev_discount")
     )
@@ -42,14 +36,7 @@ def promotion_periods(prices: DataFrame) -> DataFrame:
     disc = prices.where(
         F.col("appid").isNotNull() & F.col("date").isNotNull() & (F.col("Discount") > 0)
     ).groupBy("appid", "date").agg(F.max("Discount").alias("_disc"))
-    w = Window.partitionBy("appid").orderBy("date")
-    islands = disc.withColumn("_grp", F.date_sub("date", F.row_number().over(w).cast("int")))
-    return islands.groupBy("appid", "_grp").agg(
-        F.min("date").alias("start_date"),
-        F.max("date").alias("end_date"),
-        F.count(F.lit(1)).alias("days"),
-        F.max("_disc").alias("max_discount"),
-    ).drop("_grp")
+    return consecutive_runs(disc, "appid", "date", F.max("_disc").alias("max_discount"))
 
 
 def promotion_uplift(promotions: DataFrame, facts: DataFrame, before_days: int = 7) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import iso_weekday, reading_time
-from playmetrics.operators.timeseries import date_gaps, trailing_window_mean
+from playmetrics.operators.timeseries import date_gaps, previous_values, trailing_window_mean
 
 
 def weekly_player_counts(facts: DataFrame) -> DataFrame:
@@ -45,12 +45,7 @@ def rolling_7day_players(facts: DataFrame, days: int = 7) -> DataFrame:
 def day_over_day_change(facts: DataFrame) -> DataFrame:
     """Each app-day's mean against the app's previous reported day."""
     per_day = facts.groupBy("appid", "date").agg(F.avg("Playercount").alias("value"))
-    w = Window.partitionBy("appid").orderBy("date")
-    prev = per_day.select(
-        "appid", "date", "value",
-        F.lag("date").over(w).alias("prev_date"),
-        F.lag("value").over(w).alias("prev_value"),
-    )
+    prev = previous_values(per_day, "appid", "date", ["value"])
     change = F.col("value") - F.col("prev_value")
     pct = F.when(F.col("prev_value") != 0, change / F.col("prev_value"))
     return prev.select("appid", "date", "value", "prev_date", "prev_value",

@@ -77,12 +77,13 @@ class TableStore:
             raise
         return None if row is None else json.loads(row["tables"])
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed version of a table."""
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The latest committed version of a table (in ``schema``'s column order if given)."""
         tables = self.latest() or {}
         if name not in tables:
             raise KeyError(f"no committed table {name!r} under {self.root}")
-        return self.spark.read.parquet(tables[name])
+        df = self.spark.read.parquet(tables[name])
+        return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
 
 class Run:
@@ -94,14 +95,20 @@ class Run:
         self.path = f"{store.root}/runs/{run_id}"
         self.tables: dict[str, str] = {}
 
-    def write_table(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-        """Write a table (conformed to ``schema`` when given) and return it read back, which
-        also cuts the lineage for everything built on it."""
+    def write_table(self, name: str, df: DataFrame, schema: T.StructType | None = None,
+                    partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write a table (conformed to ``schema`` when given, optionally partitioned into
+        folders by ``partition_by`` for pruning) and return it read back in its declared
+        column order, which also cuts the lineage for everything built on it."""
         path = f"{self.path}/tables/{name}"
         out = conform(df, schema) if schema is not None else df
-        out.write.mode("errorifexists").parquet(path)
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self.tables[name] = path
-        return self.store.spark.read.parquet(path)
+        back = self.store.spark.read.parquet(path)
+        return back.select(*out.columns)
 
     def write_side(self, kind: str, name: str, df: DataFrame) -> DataFrame:
         """Write a side output (quarantine, report, stage) of this run and read it back."""
@@ -110,10 +117,12 @@ class Run:
         self.tables[f"{kind}/{name}"] = path
         return self.store.spark.read.parquet(path)
 
-    def export_csv(self, name: str) -> str:
-        """Export a written table as headered CSV under this run."""
+    def export_csv(self, name: str, columns: list[str] | None = None) -> str:
+        """Export a written table as headered CSV under this run (columns in the given
+        order, else as stored)."""
         path = f"{self.path}/csv/{name}"
-        write_csv(self.store.spark.read.parquet(self.tables[name]), path)
+        df = self.store.spark.read.parquet(self.tables[name])
+        write_csv(df.select(*columns) if columns else df, path)
         self.tables[f"csv/{name}"] = path
         return path
 

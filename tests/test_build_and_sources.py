@@ -104,3 +104,20 @@ def test_line_order_survives_many_splits(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == list(range(50_000))
+
+
+def test_stored_facts_are_pruned_by_year(spark, sf0001, scratch_dir):
+    import io
+    from contextlib import redirect_stdout
+
+    from playmetrics.schemas import T_PLAYER_COUNTS
+
+    out = f"{scratch_dir}/star"
+    build_star_schema(spark, load_raw(spark, sf0001), out, export_csv=False)
+    facts = TableStore(spark, out).read("t_player_counts", T_PLAYER_COUNTS)
+    assert facts.columns == [f.name for f in T_PLAYER_COUNTS.fields]
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        facts.where("year = 2019").explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(year" in buf.getvalue()
+    assert facts.where("year = 2019").count() == jobs.player_count_fact(spark, sf0001).where("year = 2019").count()
