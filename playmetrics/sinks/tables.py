@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,17 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder exists at ``path`` (it may hold no rows)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select exactly the declared columns, in order, cast to their declared types."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -68,13 +80,10 @@ class TableStore:
 
     def latest(self) -> dict[str, str] | None:
         """Table name -> folder of the latest committed run, or None before the first."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
-            row = log.orderBy(F.desc("run_id")).select("tables").first()
-        except Exception as exc:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not parquet_exists(self.spark, self.commits_path):
+            return None
+        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+        row = log.orderBy(F.desc("run_id")).select("tables").first()
         return None if row is None else json.loads(row["tables"])
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ The watermark only decides when a day is final. Its event time is the reading's
 delay of the lateness bound plus two days: since readings are never received before they are
 taken, a day can no longer receive on-time readings once a reading dated four days later has
 arrived, so no on-time reading is ever dropped and each day is emitted exactly once, in
-append mode. Results therefore do not depend on how arrivals are batched.
+append mode. Results therefore do not depend on how arrivals are batched, as long as files
+arrive in the order their readings were received (the feed's delivery order).
 
 A bounded backfill ends with an end-of-input marker (``close_input``): one row dated at the
 end of the calendar that advances the watermark past every open day. It closes the stream for
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmetrics.functions.dates import day_deadline_micros, reading_epoch_micros, reading_time
 from playmetrics.functions.numeric import round_half_even
 from playmetrics.schemas import LATENESS_HOURS, PLAYER_HOURLY
+from playmetrics.sinks.tables import parquet_exists
 
 # The end-of-input marker: an app id no feed uses, a null count, the last representable day.
 MARKER_APP_ID = -1
@@ -90,7 +92,8 @@ class HourlyRollup:
 
     def control_stream(self) -> DataFrame:
         """End-of-input markers as a stream (the folder is created empty when missing)."""
-        self.spark.createDataFrame([], PLAYER_HOURLY).write.mode("append").parquet(f"{self.state}/control")
+        if not parquet_exists(self.spark, f"{self.state}/control"):
+            self.spark.createDataFrame([], PLAYER_HOURLY).write.mode("append").parquet(f"{self.state}/control")
         return self.spark.readStream.schema(PLAYER_HOURLY).parquet(f"{self.state}/control")
 
     def close_input(self) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmetrics.functions.dates import reading_time
 from playmetrics.settings import new_run_id
+from playmetrics.sinks.tables import parquet_exists
 
 KEYED_SCHEMA = T.StructType([
     T.StructField("app_id", T.LongType()),
@@ -54,14 +55,10 @@ class KeyedReadings:
         self.root = root.rstrip("/")
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            m = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_manifest")
-            m.limit(1).count()
-            return m
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        path = f"{self.root}/_manifest"
+        if not parquet_exists(self.spark, path):
+            return None
+        return self.spark.read.schema(_MANIFEST).parquet(path)
 
     def current_paths(self, dates: list | None = None) -> list[str]:
         """The folder holding each date's current rows (one small record per date), for all
