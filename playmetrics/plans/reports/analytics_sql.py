@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) stating what the series, price, genre and portfolio reports
-return; see ``playmetrics.plans.star_sql`` for how these statements are used."""
+"""Independent SQL statements (DuckDB dialect) stating what the series, price, genre and
+portfolio reports return; see ``playmetrics.plans.star_sql`` for how they are used."""
 
 from __future__ import annotations
 

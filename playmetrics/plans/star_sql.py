@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the star-schema jobs return.
+"""Independent SQL statements (DuckDB dialect) stating what the star-schema jobs return.
 
 Each constant is a standalone query over the raw tables registered as views under their own
 names (app_info, catalog_lines, player_hourly, player_daily, price_history). The tests run

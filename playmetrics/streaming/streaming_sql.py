@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) stating the final results of the streaming jobs once the
-whole input has arrived; see ``playmetrics.plans.star_sql`` for how these statements are used."""
+"""Independent SQL statements (DuckDB dialect) stating the final results of the streaming
+jobs once the whole input has arrived; see ``playmetrics.plans.star_sql`` for their use."""
 
 from __future__ import annotations
 

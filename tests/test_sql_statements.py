@@ -1,5 +1,5 @@
-"""Every job that has a reference SQL statement returns exactly what DuckDB returns for that
-statement over the same raw tables: same columns, same multiset of rows."""
+"""Every job that has an independent SQL statement returns exactly what DuckDB returns for
+that statement over the same raw tables: same columns, same multiset of rows."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_most_jobs_have_reference_sql():
+def test_most_jobs_have_a_sql_statement():
     assert len(PAIRS) >= 70
 
 
@@ -46,10 +46,10 @@ def _check(spark, raw_dir, name, sql):
 
 
 @pytest.mark.parametrize("name, sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_sql_statement(spark, sf001, name, sql):
     _check(spark, sf001, name, sql)
 
 
 @pytest.mark.parametrize("name, sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name, sql):
     _check(spark, odd_dir, name, sql)
