@@ -455,6 +455,18 @@ def release_year_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return portfolio.release_year_cohorts(st.apps, st.facts)
 
 
+def launch_success(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Activity in each app's first 30 days from release against its later activity."""
+    st = _star(spark, raw_dir)
+    return portfolio.launch_success(st.apps, st.facts)
+
+
+def genre_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly player index per genre group."""
+    st = _star(spark, raw_dir)
+    return genres.genre_seasonality(st.genre_indicators, st.facts)
+
+
 def app_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One feature row per app for reporting and modelling."""
     st = _star(spark, raw_dir)

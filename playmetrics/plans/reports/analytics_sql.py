@@ -335,3 +335,32 @@ SELECT CASE WHEN Initialprice >= 40 THEN '40 and over' WHEN Initialprice >= 20 T
        year, count(DISTINCT appid) AS apps, count(*) AS fact_rows, avg(Playercount) AS mean_players
 FROM j GROUP BY 1, 2
 """
+
+LAUNCH_SUCCESS_SQL = f"""
+WITH {ENRICHED_CTES},
+rel AS (SELECT DISTINCT appid, releasedate FROM apps WHERE appid IS NOT NULL AND releasedate IS NOT NULL),
+l AS (SELECT r.appid, r.releasedate, count(*) AS launch_rows, count(DISTINCT f.date) AS launch_active_days,
+             avg(f.Playercount) AS launch_mean_players, max(f.Playercount) AS launch_peak_players
+      FROM rel r JOIN facts f ON f.appid = r.appid
+        AND f.date BETWEEN r.releasedate AND r.releasedate + INTERVAL 29 DAY
+      GROUP BY 1, 2),
+a AS (SELECT r.appid, r.releasedate, avg(f.Playercount) AS later_mean_players
+      FROM rel r JOIN facts f ON f.appid = r.appid AND f.date >= r.releasedate + INTERVAL 30 DAY
+      GROUP BY 1, 2)
+SELECT r.appid, r.releasedate AS release_date,
+       CAST(coalesce(l.launch_rows, 0) AS BIGINT) AS launch_rows,
+       CAST(coalesce(l.launch_active_days, 0) AS BIGINT) AS launch_active_days,
+       l.launch_mean_players, l.launch_peak_players, a.later_mean_players,
+       CASE WHEN l.launch_mean_players <> 0 THEN a.later_mean_players / l.launch_mean_players END AS retention
+FROM rel r LEFT JOIN l USING (appid, releasedate) LEFT JOIN a USING (appid, releasedate)
+"""
+
+GENRE_SEASONALITY_SQL = f"""
+WITH {_APP_GROUPS},
+{FACT_CTES},
+m AS (SELECT appid, CAST(month(date) AS BIGINT) AS month, avg(Playercount) AS mm FROM facts GROUP BY 1, 2),
+o AS (SELECT appid, avg(Playercount) AS am FROM facts GROUP BY appid),
+i AS (SELECT appid, month, mm / am AS idx FROM m JOIN o USING (appid) WHERE am <> 0)
+SELECT g.genre_group, i.month, count(*) AS apps, avg(i.idx) AS mean_index
+FROM app_groups g JOIN i USING (appid) GROUP BY 1, 2
+"""

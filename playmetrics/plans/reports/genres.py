@@ -128,3 +128,17 @@ def genre_pca(spark: SparkSession, indicators: DataFrame) -> DataFrame:
         ratio = float(values[c] / total) if total > 0 else None
         rows.append((c + 1, float(values[c]), ratio, *[float(x) for x in v]))
     return spark.createDataFrame(rows, schema)
+
+
+def genre_seasonality(indicators: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per genre group and calendar month: apps of the group with an index for the month and
+    their mean index, an app's index being its mean players in that month (all years) over its
+    overall mean (apps with a zero mean are left out)."""
+    per_month = facts.groupBy("appid", F.month("date").cast("long").alias("month")).agg(
+        F.avg("Playercount").alias("_month_mean"))
+    overall = facts.groupBy("appid").agg(F.avg("Playercount").alias("_app_mean"))
+    index = per_month.join(overall, "appid").where(F.col("_app_mean") != 0).select(
+        "appid", "month", (F.col("_month_mean") / F.col("_app_mean")).alias("_index"))
+    joined = app_groups(indicators).join(index, "appid")
+    return joined.groupBy("genre_group", "month").agg(
+        F.count(F.lit(1)).alias("apps"), F.avg("_index").alias("mean_index"))

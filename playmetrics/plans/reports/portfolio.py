@@ -115,3 +115,42 @@ def app_feature_table(apps: DataFrame, languages: DataFrame, indicators: DataFra
         F.coalesce(F.col("price_days"), F.lit(0)).cast("long").alias("price_days"),
         "mean_discount",
     )
+
+
+LAUNCH_DAYS = 30
+
+
+def launch_success(apps: DataFrame, facts: DataFrame, launch_days: int = LAUNCH_DAYS) -> DataFrame:
+    """Per (appid, release date) of the dimension: activity in the first ``launch_days`` days
+    from release (rows, active days, mean and peak players) against the mean after that
+    window, and their ratio (``retention``, null when either mean is missing or the launch
+    mean is 0).
+
+    The launch window is expanded into its calendar days and equi-joined to the facts on
+    (appid, date), so no range join is needed; the expansion is ``launch_days`` rows per app.
+    """
+    released = apps.select("appid", "releasedate").where(
+        F.col("appid").isNotNull() & F.col("releasedate").isNotNull()).distinct()
+    window_days = released.select(
+        "appid", "releasedate",
+        F.explode(F.sequence(F.col("releasedate"), F.date_add("releasedate", launch_days - 1))).alias("date"),
+    )
+    f = facts.select("appid", "date", "Playercount")
+    launch = window_days.join(f, ["appid", "date"]).groupBy("appid", "releasedate").agg(
+        F.count(F.lit(1)).alias("launch_rows"),
+        F.count_distinct("date").alias("launch_active_days"),
+        F.avg("Playercount").alias("launch_mean_players"),
+        F.max("Playercount").alias("launch_peak_players"),
+    )
+    after = released.join(f, "appid").where(
+        F.col("date") >= F.date_add("releasedate", launch_days)
+    ).groupBy("appid", "releasedate").agg(F.avg("Playercount").alias("later_mean_players"))
+    out = released.join(launch, ["appid", "releasedate"], "left").join(after, ["appid", "releasedate"], "left")
+    retention = F.when(F.col("launch_mean_players") != 0,
+                       F.col("later_mean_players") / F.col("launch_mean_players"))
+    return out.select(
+        "appid", F.col("releasedate").alias("release_date"),
+        F.coalesce(F.col("launch_rows"), F.lit(0)).cast("long").alias("launch_rows"),
+        F.coalesce(F.col("launch_active_days"), F.lit(0)).cast("long").alias("launch_active_days"),
+        "launch_mean_players", "launch_peak_players", "later_mean_players", retention.alias("retention"),
+    )
