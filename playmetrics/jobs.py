@@ -12,10 +12,9 @@ from playmetrics.plans import enriched as enriched_plan
 from playmetrics.plans.facts import daily_part, hourly_part, player_count_fact_by_feed
 from playmetrics.plans.reports import checks, genres, portfolio, prices, series
 from playmetrics.plans.star import Star
-from playmetrics.sources import catalog as catalog_source
-from playmetrics.settings import job_dir
 from playmetrics.schemas import PLAYER_DAILY, PLAYER_HOURLY
-from playmetrics.settings import new_run_id
+from playmetrics.settings import job_dir, new_run_id
+from playmetrics.sources import catalog as catalog_source
 from playmetrics.sources.raw import load_raw
 from playmetrics.streaming.enriched_stream import EnrichedStream
 from playmetrics.streaming.hourly_rollup import HourlyRollup, stream_table
