@@ -98,3 +98,47 @@ def test_upsert_is_idempotent_and_order_free(spark, sf0001, hourly_small, scratc
         second.merge(part)
     assert bag(second.read().collect()) == before
     assert before == bag(duck(sf0001).sql(HOURLY_READING_UPSERT_SQL).fetchall())
+
+
+def test_enriched_stream_restarts_without_loss_or_duplicates(spark, sf001, scratch_dir):
+    from playmetrics.plans.star import Star
+    from playmetrics.schemas import PLAYER_DAILY
+    from playmetrics.streaming.enriched_stream import EnrichedStream
+    from playmetrics.streaming.streaming_sql import STREAM_PLAYER_COUNTS_ENRICHED_SQL
+
+    staged_h, staged_d = f"{scratch_dir}/staged_h", f"{scratch_dir}/staged_d"
+    in_h, in_d = f"{scratch_dir}/in_h", f"{scratch_dir}/in_d"
+    for d in (staged_h, staged_d, in_h, in_d):
+        os.makedirs(d)
+    hourly_files = _arrival_files(spark, sf001, staged_h, 4)
+    daily = load_raw(spark, sf001).player_daily.toPandas()
+    import pyarrow as pa
+
+    daily_schema = spark.createDataFrame([], PLAYER_DAILY).toArrow().schema
+    daily_files = []
+    for i in range(2):
+        name = f"{staged_d}/part-{i:03d}.parquet"
+        part = daily.iloc[i * len(daily) // 2:(i + 1) * len(daily) // 2]
+        pq.write_table(pa.Table.from_pandas(part, schema=daily_schema, preserve_index=False), name)
+        daily_files.append(name)
+
+    st = Star(load_raw(spark, sf001))
+    dims = {"apps": st.apps, "developers": st.developers, "languages": st.languages,
+            "publishers": st.publishers, "prices": st.prices}
+
+    def stream():
+        h = spark.readStream.schema(PLAYER_HOURLY).option("maxFilesPerTrigger", 1).parquet(in_h)
+        d = spark.readStream.schema(PLAYER_DAILY).parquet(in_d)
+        return EnrichedStream(spark, h, d, dims, f"{scratch_dir}/state")
+
+    for f in hourly_files[:2] + daily_files[:1]:
+        shutil.copy2(f, in_h if f in hourly_files else in_d)
+    stream().start().awaitTermination()
+    for f in hourly_files[2:] + daily_files[1:]:
+        shutil.copy2(f, in_h if f in hourly_files else in_d)
+    restarted = stream()
+    restarted.run_to_end()
+
+    expected = duck(sf001).sql(STREAM_PLAYER_COUNTS_ENRICHED_SQL).fetchall()
+    got = restarted.result()
+    assert bag(got.select(*[c for c in got.columns]).collect()) == bag(expected)
