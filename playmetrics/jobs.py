@@ -139,7 +139,7 @@ def tag_popularity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def package_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct app, package and title rows."""
-    return dimensions.package_bridge(_star(spark, raw_dir).catalog)
+    return dimensions.package_bridge(_star(spark, raw_dir).catalog_file("packages"))
 
 
 def dimension_key_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:

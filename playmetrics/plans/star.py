@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from playmetrics.plans import dimensions, enriched, facts
+from playmetrics.sources.catalog import parse_file
 from playmetrics.sources.raw import RawTables
 
 
@@ -26,6 +27,10 @@ class Star:
     def catalog(self) -> DataFrame:
         return dimensions.parse_all(self.raw.catalog_lines)
 
+    def catalog_file(self, file: str) -> DataFrame:
+        """One catalogue file parsed on its own (a single pass when its width is declared)."""
+        return parse_file(self.raw.catalog_lines, file)
+
     @cached_property
     def apps(self) -> DataFrame:
         return dimensions.app_dimension(self.raw.app_info, strict=self.strict)
@@ -36,15 +41,15 @@ class Star:
 
     @cached_property
     def developers(self) -> DataFrame:
-        return dimensions.developer_dimension(self.catalog)
+        return dimensions.developer_dimension(self.catalog_file("developers"))
 
     @cached_property
     def publishers(self) -> DataFrame:
-        return dimensions.publisher_dimension(self.catalog)
+        return dimensions.publisher_dimension(self.catalog_file("publishers"))
 
     @cached_property
     def genres(self) -> DataFrame:
-        return dimensions.genre_bridge(self.catalog)
+        return dimensions.genre_bridge(self.catalog_file("genres"))
 
     @cached_property
     def genre_indicators(self) -> DataFrame:
@@ -52,7 +57,7 @@ class Star:
 
     @cached_property
     def languages(self) -> DataFrame:
-        return dimensions.language_bridge(self.catalog)
+        return dimensions.language_bridge(self.catalog_file("languages"))
 
     @cached_property
     def language_popularity(self) -> DataFrame:

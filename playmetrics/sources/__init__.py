@@ -7,6 +7,7 @@ from playmetrics.sources.catalog import (
     escaped_lines,
     field_count,
     parse_catalog,
+    parse_file,
     split_fields,
 )
 from playmetrics.sources.raw import RawTables, load_raw
@@ -20,5 +21,6 @@ __all__ = [
     "field_count",
     "load_raw",
     "parse_catalog",
+    "parse_file",
     "split_fields",
 ]

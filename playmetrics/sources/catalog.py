@@ -76,18 +76,9 @@ def _with_widths(lines: DataFrame, widths: DataFrame | None) -> DataFrame:
     return lines.join(F.broadcast(widths), "file")
 
 
-def parse_catalog(
-    lines: DataFrame,
-    widths: DataFrame | None = None,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    strict: bool = False,
-) -> DataFrame:
-    """Parse catalogue lines into ``line_id, file, fields`` with exactly ``width`` values.
-
-    Blank lines are ignored; lines with more fields than the width are skipped (or, when
-    ``strict``, the first one stops the query); shorter lines are padded with nulls.
-    """
-    raw = _with_widths(_non_blank(lines), widths).withColumn("_raw", split_fields("line"))
+def _parse_with_widths(raw: DataFrame, null_tokens: Sequence[str], strict: bool) -> DataFrame:
+    """Parse non-blank lines that carry a ``width`` column."""
+    raw = raw.withColumn("_raw", split_fields("line"))
     n = F.size("_raw")
     if strict:
         raw = raw.withColumn(
@@ -105,6 +96,39 @@ def parse_catalog(
     return kept.select("line_id", "file", fields.alias("fields"))
 
 
+def parse_catalog(
+    lines: DataFrame,
+    widths: DataFrame | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    strict: bool = False,
+) -> DataFrame:
+    """Parse catalogue lines into ``line_id, file, fields`` with exactly ``width`` values.
+
+    Blank lines are ignored; lines with more fields than the width are skipped (or, when
+    ``strict``, the first one stops the query); shorter lines are padded with nulls.
+    """
+    return _parse_with_widths(_with_widths(_non_blank(lines), widths), null_tokens, strict)
+
+
+def parse_file(
+    lines: DataFrame,
+    file: str,
+    width: int | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    strict: bool = False,
+) -> DataFrame:
+    """Parse the lines of one catalogue file, as ``parse_catalog`` does.
+
+    A declared width (the argument, else the file's fixed width) is used as a constant, so
+    the file is parsed in a single pass; otherwise the width of its first line is found first.
+    """
+    own = _non_blank(lines.filter(F.col("file") == file))
+    declared = width if width is not None else FIXED_WIDTHS.get(file)
+    if declared is not None:
+        return _parse_with_widths(own.withColumn("width", F.lit(declared).cast("long")), null_tokens, strict)
+    return _parse_with_widths(_with_widths(own, catalog_widths(own, fixed={})), null_tokens, strict)
+
+
 def catalog_fields_unbounded(
     lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+
 from playmetrics import jobs
 from playmetrics.plans.dimensions import app_dimension
 from playmetrics.sources.catalog import parse_catalog
@@ -186,3 +188,15 @@ def test_duplicate_names_sorted_with_nulls_last(spark, raw_dir):
     got = [(r["name"], r["line_no"]) for r in jobs.duplicate_names(spark, raw_dir).collect()]
     assert got[:2] == [("Alpha", 1), ("Alpha", 2)]
     assert [g[0] for g in got] == ["Alpha", "Alpha", "Delta", "Delta", "Gamma", "Gamma", None, None]
+
+
+def test_parsing_one_file_equals_parsing_the_whole_catalogue(spark, sf001):
+    from playmetrics.schemas import CATALOG_FILES
+    from playmetrics.sources.catalog import catalog_widths, parse_file
+    from playmetrics.sources.raw import load_raw
+
+    lines = load_raw(spark, sf001).catalog_lines
+    whole = parse_catalog(lines, catalog_widths(lines))
+    for file in CATALOG_FILES:
+        one = parse_file(lines, file)
+        assert _rows(one) == _rows(whole.where(F.col("file") == file)), file
