@@ -71,7 +71,7 @@ def _header(lines: DataFrame, null_tokens: Sequence[str]) -> list[str]:
 def read_csv_headered(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     order_column: str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
@@ -79,10 +79,16 @@ def read_csv_headered(
 
     Values are unquoted, null words become null, backslash escapes are expanded and each
     column is cast to its declared type (null when the text is not a value of that type).
+    Without a schema every header column is read as text, for inspecting unknown files.
     With ``order_column`` the line's position in the file is kept under that name.
     """
     lines = read_lines(spark, path)
     header = _header(lines, null_tokens)
+    if schema is None:
+        fields = [T.StructField(name, T.StringType()) for name in header if name is not None]
+        if order_column is not None:
+            fields.insert(0, T.StructField(order_column, T.LongType()))
+        schema = T.StructType(fields)
     width = len(header)
     body = lines.where((F.col("line_id") > 0) & (F.col("line") != "")).withColumn("_raw", split_fields("line"))
     body = body.where(F.size("_raw") <= width)
