@@ -121,3 +121,23 @@ def test_stored_facts_are_pruned_by_year(spark, sf0001, scratch_dir):
         facts.where("year = 2019").explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(year" in buf.getvalue()
     assert facts.where("year = 2019").count() == jobs.player_count_fact(spark, sf0001).where("year = 2019").count()
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, scratch_dir):
+    from playmetrics.__main__ import main
+
+    out = f"{scratch_dir}/out"
+    assert main(["null_only_series", sf0001, "--out", out]) == 0
+    assert bag(spark.read.parquet(out).collect()) == bag(jobs.null_only_series(spark, sf0001).collect())
+
+
+def test_headered_csv_without_schema_reads_text_columns(spark, scratch_dir):
+    from playmetrics.sources.csv_files import read_csv_headered
+
+    path = f"{scratch_dir}/t.csv"
+    with open(path, "w") as fh:
+        # Rows made up for the test.
+        fh.write('a,b\n1,"x, y"\n2,NA\n\n3\n')
+    df = read_csv_headered(spark, path, order_column="line_no")
+    assert df.columns == ["line_no", "a", "b"]
+    assert [(r["a"], r["b"]) for r in df.orderBy("line_no").collect()] == [("1", "x, y"), ("2", None), ("3", None)]
