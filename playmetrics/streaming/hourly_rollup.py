@@ -103,11 +103,10 @@ class HourlyRollup:
             [(MARKER_APP_ID, MARKER_TIME, None, moment)], PLAYER_HOURLY)
         marker.coalesce(1).write.mode("append").parquet(f"{self.state}/control")
 
-    def start(self, available_now: bool = True) -> list[StreamingQuery]:
-        """Start the roll-up and the late-reading side output."""
+    def start(self, available_now: bool = True, side_output: bool = True) -> list[StreamingQuery]:
+        """Start the roll-up and, unless ``side_output`` is off, the late-reading side output."""
         readings = self.source.unionByName(self.control_stream())
         days = daily_means_stream(readings, self.lateness_hours)
-        late = late_readings_stream(self.source, self.lateness_hours)
 
         def sink(df: DataFrame, name: str) -> StreamingQuery:
             writer = (df.writeStream.format("parquet").outputMode("append")
@@ -116,14 +115,18 @@ class HourlyRollup:
             writer = writer.trigger(availableNow=True) if available_now else writer
             return writer.start()
 
-        return [sink(days, "days"), sink(late, "late")]
+        queries = [sink(days, "days")]
+        if side_output:
+            queries.append(sink(late_readings_stream(self.source, self.lateness_hours), "late"))
+        return queries
 
     def run_to_end(self) -> None:
-        """Process everything available, close the input and flush the remaining days."""
+        """Process everything available, close the input and flush the remaining days (the
+        marker only concerns the roll-up, so the side output is not restarted for it)."""
         for q in self.start():
             q.awaitTermination()
         self.close_input()
-        for q in self.start():
+        for q in self.start(side_output=False):
             q.awaitTermination()
 
     def days(self) -> DataFrame:
