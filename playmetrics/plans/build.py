@@ -43,7 +43,7 @@ def _write_all(run, tables: dict[str, DataFrame], parallelism: int) -> dict[str,
 
 
 def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict: bool = False,
-                      export_csv: bool = True, parallelism: int = 4) -> DataFrame:
+                      export_csv: bool = True, parallelism: int = 8) -> DataFrame:
     """Run the build into ``out_dir`` and return ``relation, row_count`` per stored relation.
 
     With ``strict`` the build stops before committing when any app line is rejected, so the
