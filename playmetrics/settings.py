@@ -1,12 +1,14 @@
 """Where jobs keep their durable working state.
 
 Jobs that persist tables, stream checkpoints or cut lineage write under the shared folder the
-cluster names in ``spark.checkpoint.dir``. It is read from the session and never invented here:
-a machine-local temporary folder would not survive the loss of an executor.
+cluster names in ``spark.checkpoint.dir``. It is read from the session; on a cluster it is
+never invented, because a machine-local temporary folder would not survive the loss of an
+executor.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -14,10 +16,18 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A session in local mode without one (a notebook or a test on one machine) gets a fresh
+    temporary folder as its checkpoint dir, since there every task runs on this machine. On a
+    cluster the setting is required.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="playmetrics-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
