@@ -25,9 +25,6 @@ from playmetrics.sources.catalog import (
     parse_catalog,
 )
 
-APP_COLUMNS = ("appid", "type", "name", "releasedate", "freetoplay")
-
-
 # ---------------------------------------------------------------------------------------------
 # App dimension
 # ---------------------------------------------------------------------------------------------

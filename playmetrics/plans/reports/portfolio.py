@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.operators.aggregates import count_non_null
 from playmetrics.plans.reports.genres import app_group_flags
 from playmetrics.schemas import GENRE_INDICATORS
 
@@ -26,8 +27,8 @@ def app_fact_stats(facts: DataFrame) -> DataFrame:
 
 
 def language_counts(languages: DataFrame) -> DataFrame:
-    """Per app: its number of language-bridge rows."""
-    return languages.groupBy("appid").agg(F.count(F.lit(1)).alias("language_count"))
+    """Per app: its number of language-bridge rows (languages are never null there)."""
+    return count_non_null(languages, ["appid"], "language", "language_count")
 
 
 def language_count_vs_players(facts: DataFrame, languages: DataFrame) -> DataFrame:

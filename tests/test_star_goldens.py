@@ -200,3 +200,20 @@ def test_parsing_one_file_equals_parsing_the_whole_catalogue(spark, sf001):
     for file in CATALOG_FILES:
         one = parse_file(lines, file)
         assert _rows(one) == _rows(whole.where(F.col("file") == file)), file
+
+
+def test_star_jobs_match_their_declared_schemas(spark, sf0001):
+    from playmetrics.schemas import STAR_TABLES, T_PLAYER_COUNTS_ENRICHED
+
+    jobs_by_table = {
+        "t_app_info": jobs.app_dimension, "t_dev_info": jobs.developer_dimension,
+        "t_genre_info_long_format_summary": jobs.genre_bridge, "t_genre_info_onehot_enc": jobs.genre_indicators,
+        "t_publisher_info": jobs.publisher_dimension, "t_app_languages_info": jobs.language_bridge,
+        "t_lang_occurence_count": jobs.language_popularity, "t_player_counts": jobs.player_count_fact,
+        "t_price_info": jobs.price_fact,
+    }
+    declared = {**STAR_TABLES, "t_player_counts_enriched": T_PLAYER_COUNTS_ENRICHED}
+    jobs_by_table["t_player_counts_enriched"] = jobs.player_counts_enriched
+    for table, job in jobs_by_table.items():
+        got = [(f.name, f.dataType) for f in job(spark, sf0001).schema.fields]
+        assert got == [(f.name, f.dataType) for f in declared[table].fields], table
