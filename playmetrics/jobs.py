@@ -89,6 +89,11 @@ def build_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build.build_star_schema(spark, load_raw(spark, raw_dir), job_dir(spark, "star_schema", name))
 
 
+def weekly_enriched_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The enriched view per app and ISO week with its attributes, for dashboards."""
+    return enriched_plan.weekly_enriched_dashboard(_star(spark, raw_dir).enriched)
+
+
 # ---------------------------------------------------------------------------------------------
 # Catalogue reading and validation
 # ---------------------------------------------------------------------------------------------

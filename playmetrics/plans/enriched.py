@@ -57,3 +57,22 @@ def player_counts_enriched(
 def activity_before_release(enriched: DataFrame) -> DataFrame:
     """Enriched rows dated strictly before the app's release date."""
     return enriched.filter(F.col("release_date") > F.col("date"))
+
+
+WEEKLY_DASHBOARD_KEYS = (
+    "appid", "year", "week", "week_start_date", "app_type", "app_name", "release_date",
+    "is_free_to_play", "developer_firm", "publisher", "count_of_language_available",
+)
+
+
+def weekly_enriched_dashboard(enriched: DataFrame) -> DataFrame:
+    """The enriched view rolled up to app and ISO week with its attributes: view rows, mean
+    and peak players, rows with a same-day price and their mean discount. Repeated dimension
+    rows of an app stay visible as separate attribute combinations."""
+    return enriched.groupBy(*WEEKLY_DASHBOARD_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("Playercount").alias("mean_players"),
+        F.max("Playercount").alias("max_players"),
+        F.count("discount_percentage").alias("priced_rows"),
+        F.avg("discount_percentage").alias("mean_discount"),
+    )

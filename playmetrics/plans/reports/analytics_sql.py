@@ -364,3 +364,14 @@ i AS (SELECT appid, month, mm / am AS idx FROM m JOIN o USING (appid) WHERE am <
 SELECT g.genre_group, i.month, count(*) AS apps, avg(i.idx) AS mean_index
 FROM app_groups g JOIN i USING (appid) GROUP BY 1, 2
 """
+
+WEEKLY_ENRICHED_DASHBOARD_SQL = f"""
+WITH {ENRICHED_CTES}
+SELECT appid, year, week, week_start_date, app_type, app_name, release_date, is_free_to_play,
+       developer_firm, publisher, count_of_language_available,
+       count(*) AS rows, avg(Playercount) AS mean_players, max(Playercount) AS max_players,
+       count(discount_percentage) AS priced_rows, avg(discount_percentage) AS mean_discount
+FROM enriched
+GROUP BY appid, year, week, week_start_date, app_type, app_name, release_date, is_free_to_play,
+         developer_firm, publisher, count_of_language_available
+"""
