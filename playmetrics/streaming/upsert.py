@@ -48,7 +48,8 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 class KeyedReadings:
     """The keyed table under ``root``: ``versions/<version>/reading_date=<d>/`` folders and a
-    ``_manifest`` of (reading_date, version, path) records."""
+    ``_manifest`` of (reading_date, version, path) records. One writer merges at a time (a
+    streaming query is one writer); readers may read at any time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -102,7 +103,12 @@ class KeyedReadings:
     def merge_stream(self, readings: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Merge a stream of readings, one merge per micro-batch."""
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            self.merge(batch, f"{new_run_id()}-b{batch_id}")
+            # The batch is read twice (its dates, then its rows); keep it for the merge.
+            batch.persist()
+            try:
+                self.merge(batch, f"{new_run_id()}-b{batch_id}")
+            finally:
+                batch.unpersist()
 
         writer = readings.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
         if available_now:
