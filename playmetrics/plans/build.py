@@ -10,7 +10,7 @@ table is computed once and lineage stays short.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +33,6 @@ class RejectedLinesError(RuntimeError):
 PARTITIONING = {"t_player_counts": ("year",)}
 
 
-def _write_all(run, tables: dict[str, DataFrame], parallelism: int) -> dict[str, DataFrame]:
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = {
-            name: pool.submit(run.write_table, name, df, STAR_TABLES[name], PARTITIONING.get(name, ()))
-            for name, df in tables.items()
-        }
-        return {name: f.result() for name, f in futures.items()}
-
-
 def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict: bool = False,
                       export_csv: bool = True, parallelism: int = 8) -> DataFrame:
     """Run the build into ``out_dir`` and return ``relation, row_count`` per stored relation.
@@ -53,38 +44,49 @@ def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict:
     store = TableStore(spark, out_dir)
     run = store.begin()
 
-    # Parse the catalogue once per run; every catalogue table reads this stage.
-    catalog = run.write_side("stage", "catalog", dimensions.parse_all(raw.catalog_lines))
-
-    rejected = run.write_side("quarantine", "app_info", dimensions.rejected_app_lines(raw.app_info))
-    if strict and rejected.limit(1).count() > 0:
-        raise RejectedLinesError(f"app lines rejected; see {run.path}/quarantine/app_info")
-
-    # Independent tables are written concurrently: each is its own Spark job, and small
-    # dimension writes would otherwise leave most of the cluster idle.
-    first_wave = {
-        "t_app_info": dimensions.app_dimension(raw.app_info),
-        "t_dev_info": dimensions.developer_dimension(catalog),
-        "t_genre_info_long_format_summary": dimensions.genre_bridge(catalog),
-        "t_publisher_info": dimensions.publisher_dimension(catalog),
-        "t_app_languages_info": dimensions.language_bridge(catalog),
-        "t_player_counts": facts.player_count_fact(raw.player_hourly, raw.player_daily),
-        "t_price_info": facts.price_fact(raw.price_history),
-    }
-    stored = _write_all(run, first_wave, parallelism)
-    second_wave = {
-        "t_genre_info_onehot_enc": dimensions.genre_indicators(stored["t_genre_info_long_format_summary"]),
-        "t_lang_occurence_count": dimensions.language_popularity(stored["t_app_languages_info"]),
-    }
-    stored.update(_write_all(run, second_wave, parallelism))
-
-    report = run.write_side(
-        "reports", "duplicate_fact_rows", duplicate_row_count(stored["t_player_counts"], ["appid", "date"]))
-    log.info("fact rows whose (appid, date) repeats: %s", report.first()["duplicate_rows"])
+    def table(pool: ThreadPoolExecutor, name: str, df: DataFrame) -> Future:
+        return pool.submit(run.write_table, name, df, STAR_TABLES[name], PARTITIONING.get(name, ()))
 
-    if export_csv:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(lambda n: run.export_csv(n, [f.name for f in STAR_TABLES[n].fields]), STAR_TABLES))
+    # Each write is its own Spark job; independent ones run at once so that small dimension
+    # writes do not leave the cluster idle. Only this thread waits on results, in dependency
+    # order: the parsed catalogue stage, then the tables built on stored tables.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rejected_f = pool.submit(run.write_side, "quarantine", "app_info",
+                                 dimensions.rejected_app_lines(raw.app_info))
+        if strict and rejected_f.result().limit(1).count() > 0:
+            raise RejectedLinesError(f"app lines rejected; see {run.path}/quarantine/app_info")
+        stage_f = pool.submit(run.write_side, "stage", "catalog", dimensions.parse_all(raw.catalog_lines))
+        futures = {
+            "t_player_counts": table(pool, "t_player_counts",
+                                     facts.player_count_fact(raw.player_hourly, raw.player_daily)),
+            "t_price_info": table(pool, "t_price_info", facts.price_fact(raw.price_history)),
+            "t_app_info": table(pool, "t_app_info", dimensions.app_dimension(raw.app_info)),
+        }
+        catalog = stage_f.result()
+        futures["t_dev_info"] = table(pool, "t_dev_info", dimensions.developer_dimension(catalog))
+        futures["t_publisher_info"] = table(pool, "t_publisher_info", dimensions.publisher_dimension(catalog))
+        futures["t_genre_info_long_format_summary"] = table(
+            pool, "t_genre_info_long_format_summary", dimensions.genre_bridge(catalog))
+        futures["t_app_languages_info"] = table(pool, "t_app_languages_info", dimensions.language_bridge(catalog))
+        futures["t_genre_info_onehot_enc"] = table(
+            pool, "t_genre_info_onehot_enc",
+            dimensions.genre_indicators(futures["t_genre_info_long_format_summary"].result()))
+        futures["t_lang_occurence_count"] = table(
+            pool, "t_lang_occurence_count",
+            dimensions.language_popularity(futures["t_app_languages_info"].result()))
+        report_f = pool.submit(
+            run.write_side, "reports", "duplicate_fact_rows",
+            duplicate_row_count(futures["t_player_counts"].result(), ["appid", "date"]))
+        for f in futures.values():
+            f.result()
+        rejected_f.result()
+        if export_csv:
+            exports = [pool.submit(run.export_csv, n, [f.name for f in STAR_TABLES[n].fields])
+                       for n in STAR_TABLES]
+            for f in exports:
+                f.result()
+        report = report_f.result()
+    log.info("fact rows whose (appid, date) repeats: %s", report.first()["duplicate_rows"])
     run.commit()
 
     return publish_views(spark, store)
