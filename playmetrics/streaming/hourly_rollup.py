@@ -137,8 +137,17 @@ class HourlyRollup:
 
 
 def stream_table(spark: SparkSession, raw_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A raw table file ``<raw_dir>/<name>.parquet`` read as a stream of arriving files."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The raw table ``<raw_dir>/<name>.parquet`` read as a stream of arriving files.
+
+    The table may be a single Parquet file (streamed from its folder with a file-name
+    filter) or a folder of part files (streamed as that folder).
+    """
+    path = f"{raw_dir.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(raw_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(raw_dir)
+    return reader.parquet(path)

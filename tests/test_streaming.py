@@ -142,3 +142,16 @@ def test_enriched_stream_restarts_without_loss_or_duplicates(spark, sf001, scrat
     expected = duck(sf001).sql(STREAM_PLAYER_COUNTS_ENRICHED_SQL).fetchall()
     got = restarted.result()
     assert bag(got.select(*[c for c in got.columns]).collect()) == bag(expected)
+
+
+def test_streams_read_single_file_and_folder_tables_alike(spark, sf0001, scratch_dir):
+    from playmetrics import jobs
+    from playmetrics.schemas import RAW_TABLES
+
+    folder = f"{scratch_dir}/raw"
+    for name, schema in RAW_TABLES.items():
+        spark.read.schema(schema).parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(
+            f"{folder}/{name}.parquet")
+    as_files = bag(jobs.stream_hourly_to_daily(spark, sf0001).collect())
+    as_folders = bag(jobs.stream_hourly_to_daily(spark, folder).collect())
+    assert as_folders == as_files and len(as_files) > 0
