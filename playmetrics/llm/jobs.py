@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmetrics.llm import near_duplicates as near_duplicate_sets
 from playmetrics.llm import bpe, decontamination, language_id, licence_scan, quality_model, quality_rules, token_codes, toxicity
 from playmetrics.settings import job_dir, new_run_id
 
@@ -89,7 +90,9 @@ def quality_verdicts(spark: SparkSession, folder: str, sample: int = 20_000) ->
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """The group of near duplicates of every document; the smallest id of each is kept."""
+    groups = near_duplicate_sets.similar_groups(table(spark, folder, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
