@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.llm import near_duplicates as near_duplicate_sets
 from playmetrics.llm import bpe, decontamination, language_id, licence_scan, quality_model, quality_rules, token_codes, toxicity
+from playmetrics.llm import near_duplicates as near_duplicate_sets
+from playmetrics.llm import repeated_passages as passages
 from playmetrics.settings import job_dir, new_run_id
 
 
@@ -96,4 +97,5 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without the passages that stand elsewhere too."""
+    return passages.digests(passages.find(table(spark, folder, "documents")))

@@ -11,17 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from playmetrics.llm.batches import utf8_bytes
+from playmetrics.llm.rolling import STEP, Stretches, mix
 
 SIZE = 5
-STEP = np.uint64(0x9E3779B97F4A7C15)
-BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
-BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
-
-
-def mix(h: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly."""
-    h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,10 +26,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after = np.append(inside[1:], False)[:len(inside)]
     after[ends[1:][ends[1:] > 0] - 1] = False
     stops = np.flatnonzero(inside & ~after) + 1
-    powers = np.multiply.accumulate(np.full(len(data) + 1, STEP))
-    sums = np.append(np.uint64(0), np.cumsum(BYTES[data] * powers[:-1]))
-    undo = np.multiply.accumulate(np.full(len(data) + 1, BACK))
-    return mix((sums[stops] - sums[starts]) * undo[starts]), np.searchsorted(starts, ends)
+    return Stretches(data).hashes(starts, stops), np.searchsorted(starts, ends)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
