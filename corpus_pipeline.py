@@ -1,7 +1,7 @@
 """Prepare a corpus for training: five stages, each over all that the one before has kept.
 
 Each stage takes (spark, docs, folder of tables) and returns the documents that go on, with the
-columns they came with; the last one returns token ids. ``run`` writes the result of each stage
+columns they came with; the last one returns token ids. A null text may become an empty one. ``run`` writes the result of each stage
 under the checkpoint folder and reads it again, so a lost executor costs one stage at most.
 """
 
@@ -17,13 +17,12 @@ from playmetrics.settings import job_dir, new_run_id
 TOXIC = 0.7
 
 
-def with_text(found: DataFrame) -> DataFrame:
-    """The columns of ``row`` with the new text and its length; a null text stays null."""
-    text = F.when(F.col("row.text").isNotNull(), F.col("text"))
-    row = F.col("row").withField("text", text)
-    if "n_chars" in found.schema["row"].dataType.fieldNames():
-        row = row.withField("n_chars", F.coalesce(F.length(text), F.lit(0)).cast(found.schema["row"].dataType["n_chars"].dataType))
-    return found.select(row.alias("row")).select("row.*")
+def with_text(found: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``row`` with the new text and its length, in the order of ``like``."""
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in like.columns:
+        row = row.withField("n_chars", F.length("text").cast(like.schema["n_chars"].dataType))
+    return found.select(row.alias("row")).select([F.col("row")[c].alias(c) for c in like.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,12 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take long passages that occur more than once out of the texts."""
-    return with_text(repeated_passages.remove(repeated_passages.find(docs)))
+    return with_text(repeated_passages.remove(repeated_passages.find(docs)), docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take benchmark items out of the texts, and drop texts that are mostly such items."""
-    return with_text(decontamination.remove(decontamination.find(docs, table(spark, folder, "benchmark"))))
+    return with_text(decontamination.remove(decontamination.find(docs, table(spark, folder, "benchmark"))), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

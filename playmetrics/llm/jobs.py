@@ -98,4 +98,4 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that stand elsewhere too."""
-    return passages.digests(passages.find(table(spark, folder, "documents")))
+    return passages.digests(passages.find(table(spark, folder, "documents"), keep=["doc_id"]))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from playmetrics.llm.batches import blocks, utf8_bytes
 from playmetrics.llm.components import saved
@@ -30,8 +31,8 @@ LENGTH = 400
 SYMBOL = 100
 ANCHOR = 100
 #: Pieces are searched together until they hold this many bytes.
-SEARCH_BYTES = 4 << 20
-PIECES = "array<struct<anchor: long, piece: long, start: long, n_starts: long>>"
+SEARCH_BYTES = 2 << 20
+PIECES = "array<struct<anchor: long, piece: long, start: int, n_starts: int>>"
 PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -47,7 +48,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 def pieces_of(texts: pa.Array) -> pa.Array:
     """For each text its runs of starts of strings that have their anchor in common."""
     data, ends = utf8_bytes(texts)
-    kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("anchor", "piece", "start", "n_starts")]))
+    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("piece", pa.int64()), ("start", pa.int32()), ("n_starts", pa.int32())]))
     if len(data) < LENGTH:
         return pa.array([[]] * len(texts), kind)
     found = Stretches(data)
@@ -68,7 +69,7 @@ def pieces_of(texts: pa.Array) -> pa.Array:
     starts, nexts, owner = starts[inside], nexts[inside], np.flatnonzero(long)[owner[inside]]
     columns = [grams[(least[starts] & PLACE).astype(np.int64)].view(np.int64), found.hashes(starts, nexts + LENGTH - 1).view(np.int64),
                starts - ends[owner], nexts - starts]
-    rows = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], fields=list(kind.value_type))
+    rows = pa.StructArray.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, kind.value_type)], fields=list(kind.value_type))
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)), rows)
 
 
@@ -126,44 +127,59 @@ def search(batches):
 
 
 def cut_pieces(batches):
-    for block in blocks(batches):
-        lists = block["pieces"]
-        texts = utf8_bytes(block["text"])
-        rows, owner = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        start = texts[1][owner] + rows.field("start").to_numpy()
-        stop = start + rows.field("n_starts").to_numpy() + LENGTH - 1
-        data = memoryview(np.ascontiguousarray(texts[0]))
-        yield pa.RecordBatch.from_arrays([rows.field("anchor"), rows.field("piece"), rows.field("times"),
-                                          pa.array([data[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
-                                         names=["anchor", "piece", "times", "data"])
-
-
-def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row`` (a struct of the input's columns), ``text`` and ``spans``: the repeated bytes of each
-    text as ascending, separate [start, end) pairs, or null if there are none."""
-    rows = df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    """Rows of (row, least, pieces) to (anchor, piece, times, data). A text that stands in several
+    rows is cut in that with the least id."""
+    for batch in batches:
+        batch = batch.filter(pa.array([i == least for i, least in zip(batch["row"].field("id").to_pylist(), batch["least"].to_pylist())], pa.bool_()))
+        for block in with_texts(batch):
+            lists = block["pieces"]
+            texts = utf8_bytes(block["text"])
+            rows, owner = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            start = texts[1][owner] + rows.field("start").to_numpy()
+            stop = start + rows.field("n_starts").to_numpy() + LENGTH - 1
+            data = memoryview(np.ascontiguousarray(texts[0]))
+            yield pa.RecordBatch.from_arrays([rows.field("anchor"), rows.field("piece"), rows.field("times"),
+                                              pa.array([data[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
+                                             names=["anchor", "piece", "times", "data"])
+
+
+def with_texts(batch: pa.RecordBatch):
+    """Bounded blocks of a batch, with the text of ``row`` as a column."""
+    return blocks([batch.append_column("text", batch["row"].field("text"))])
+
+
+def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``row`` and ``spans``. ``row`` is a struct of ``id``, ``text`` (null: empty) and ``columns``, a
+    struct of the input's other columns or of those in ``keep``. ``spans`` has the repeated bytes of
+    the text as ascending [start, end) pairs that may overlap, or is null if there are none.
+    """
+    kept = [c for c in (df.columns if keep is None else keep) if c != text_col]
+    rows = df.select(F.struct(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"),
+                              F.struct(*[df[c] for c in kept]).alias("columns")).alias("row"))
+    rows = rows.withColumn("text_key", F.xxhash64("row.text"))
 
     def describe(batches):
         for block in blocks(batches):
             yield pa.RecordBatch.from_arrays([block["id"], block["text_key"], pieces_of(block["text"])], names=["id", "text_key", "pieces"])
 
-    described = rows.select("id", "text_key", "text").mapInArrow(describe, f"id long, text_key long, pieces {PIECES}")
+    described = rows.select("row.id", "text_key", "row.text").mapInArrow(describe, f"id long, text_key long, pieces {PIECES}")
     texts = saved(described.filter(F.size("pieces") > 0).groupBy("text_key").agg(
         F.count("*").alias("times"), F.min("id").alias("least"), F.first("pieces").alias("pieces")))
 
     every = texts.select("text_key", "times", "least", F.inline("pieces"))
+    shared = every.groupBy("anchor").agg(F.sum("times").alias("met")).filter("met > 1").select("anchor")
+    every = every.join(shared, "anchor")
     distinct = every.groupBy("anchor", "piece").agg(F.sum("times").alias("times"), F.min(F.struct("text_key", "least", "start", "n_starts")).alias("at"))
-    shared = distinct.groupBy("anchor").agg(F.sum("times").alias("met")).filter("met > 1").select("anchor")
-    wanted = distinct.join(shared, "anchor").groupBy(F.col("at.text_key").alias("wanted_key"), F.col("at.least").alias("least")).agg(
+    wanted = distinct.groupBy(F.col("at.text_key").alias("wanted_key"), F.col("at.least").alias("least")).agg(
         F.collect_list(F.struct("anchor", "piece", "times", F.col("at.start").alias("start"), F.col("at.n_starts").alias("n_starts"))).alias("pieces"))
-    held = rows.join(wanted, (F.col("text_key") == F.col("wanted_key")) & F.col("id").eqNullSafe(F.col("least")))
-    cut = held.select("text", "pieces").mapInArrow(cut_pieces, "anchor long, piece long, times long, data binary")
+    # Both joins with the texts take whole rows by the same key, so that Spark shuffles the texts once.
+    held = rows.join(wanted, F.col("text_key") == F.col("wanted_key"))
+    cut = held.select("row", "least", "pieces").mapInArrow(cut_pieces, "anchor long, piece long, times long, data binary")
     found = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "anchor long, piece long, first long, last long")
 
     spans = every.select("text_key", "anchor", "piece", "start").join(found, ["anchor", "piece"]).groupBy("text_key").agg(
         F.sort_array(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end")))).alias("spans"))
-    return rows.join(spans, "text_key", "left").select("row", "text", "spans")
+    return rows.join(spans, "text_key", "left").select("row", "spans")
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -184,28 +200,29 @@ def without(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def remove(found: DataFrame) -> DataFrame:
-    """Take the spans out of the texts that ``find`` returned: ``row`` and ``text``. Bytes of a
-    character that is cut in two are left out."""
+    """Take the spans out of the texts that ``find`` returned: ``row`` (a struct of the kept columns)
+    and ``text``. Bytes of a character that is cut in two are left out."""
     def run(batches):
-        for block in blocks(batches):
-            texts = [without(t.encode(), merged(s)).decode(errors="ignore") if s else t for t, s in zip(block["text"].to_pylist(), block["spans"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([block["row"], pa.array(texts, pa.string())], names=["row", "text"])
+        for batch in batches:
+            for block in with_texts(batch):
+                texts = [without(t.encode(), merged(s)).decode(errors="ignore") if s else t for t, s in zip(block["text"].to_pylist(), block["spans"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([block["row"].field("columns"), pa.array(texts, pa.string())], names=["row", "text"])
 
-    return found.mapInArrow(run, found.select("row", "text").schema)
+    return found.mapInArrow(run, StructType([StructField("row", found.schema["row"].dataType["columns"].dataType), StructField("text", StringType())]))
 
 
 def digests(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """For each row that ``find`` returned its id, ``n_bytes``, ``n_removed``, ``n_spans`` and
     ``kept_sha256``, the SHA-256 of the bytes that are left."""
     def run(batches):
-        for block in blocks(batches):
-            made = []
-            for text, spans in zip(block["text"].to_pylist(), block["spans"].to_pylist()):
-                raw, spans = text.encode(), merged(spans)
-                made.append((len(raw), sum(b - a for a, b in spans), len(spans), hashlib.sha256(without(raw, spans)).hexdigest()))
-            columns = zip(*made) if made else [[]] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([block["id"], *map(pa.array, columns, kinds)], names=[id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    rows = found.select(F.col(f"row.{id_col}").alias("id"), "text", "spans")
-    return rows.mapInArrow(run, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        for batch in batches:
+            for block in with_texts(batch):
+                made = []
+                for text, spans in zip(block["text"].to_pylist(), block["spans"].to_pylist()):
+                    raw, spans = text.encode(), merged(spans)
+                    made.append((len(raw), sum(b - a for a, b in spans), len(spans), hashlib.sha256(without(raw, spans)).hexdigest()))
+                columns = zip(*made) if made else [[]] * 4
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+                yield pa.RecordBatch.from_arrays([block["row"].field("id"), *map(pa.array, columns, kinds)], names=[id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    return found.mapInArrow(run, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
