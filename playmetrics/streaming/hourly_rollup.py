@@ -5,11 +5,10 @@ as UTC) plus the lateness bound. Late readings are not guessed at by the waterma
 identified row by row from ``received_at`` and written to a side table, and the on-time
 readings are aggregated per app and day.
 
-The watermark only decides when a day is final. Its event time is the reading's day, with a
-delay of the lateness bound plus two days: since readings are never received before they are
-taken, a day can no longer receive on-time readings once a reading dated four days later has
-arrived, so no on-time reading is ever dropped and each day is emitted exactly once, in
-append mode. Results therefore do not depend on how arrivals are batched, as long as files
+The watermark only decides when a day is final.It follows the time of receipt,
+not the readings' own days: a day is closed and emitted, once, within an hour after a reading
+has been received beyond the day's lateness bound. A reading that is dated ahead of its receipt
+closes nothing. Results therefore do not depend on how arrivals are batched, as long as files
 arrive in the order their readings were received (the feed's delivery order).
 
 A bounded backfill ends with an end-of-input marker (``close_input``): one row dated at the
@@ -61,9 +60,17 @@ def late_readings_stream(readings: DataFrame, lateness_hours: int = LATENESS_HOU
 def daily_means_stream(readings: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
     """Final daily means of the on-time readings: ``appid, date, Playercount, readings``, one
     row per app and day, emitted once the day is closed."""
-    timed = _with_timing(readings, lateness_hours).where(F.col("on_time"))
-    closing = f"{lateness_hours + 48} hours"
-    days = timed.withWatermark("day_ts", closing).groupBy("app_id", "day_ts", "date").agg(
+    columns = ["app_id", "day_ts", "date", "Playercount"]
+    timed = _with_timing(readings, lateness_hours).withWatermark("day_ts", "0 seconds").where(F.col("on_time"))
+    # Spark follows the slower of the two watermarks. The second is the receipt clock, set back by
+    # the day itself and the lateness bound; its rows count nothing. Their app id is computed, as
+    # Spark would drop the whole branch, and its watermark, for a constant that a filter excludes.
+    set_back = F.expr(f"INTERVAL {24 + lateness_hours} HOURS 1 SECOND")
+    clock = readings.where(F.col("received_at").isNotNull()).select(
+        (F.col("app_id") * 0 + MARKER_APP_ID).alias("app_id"), F.date_trunc("HOUR", F.col("received_at") - set_back).alias("day_ts"),
+        F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("Playercount"),
+    ).withWatermark("day_ts", "0 seconds")
+    days = timed.select(columns).union(clock).groupBy("app_id", "day_ts", "date").agg(
         F.avg("Playercount").alias("_mean"), F.count("Playercount").alias("readings")
     )
     return days.where(F.col("app_id").isNotNull() & (F.col("readings") > 0)).select(

@@ -3,12 +3,14 @@ checkpoint without loss or double counting, and idempotent keyed merges."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playmetrics.plans.reports.checks import late_readings
 from playmetrics.schemas import PLAYER_HOURLY
@@ -68,14 +70,34 @@ def test_rollup_is_independent_of_batching_and_survives_a_restart(spark, sf001,
 def test_days_are_emitted_only_after_their_lateness_bound(spark, sf001, scratch_dir):
     incoming = f"{scratch_dir}/incoming"
     os.makedirs(incoming)
-    _arrival_files(spark, sf001, incoming, 4)
+    for later in _arrival_files(spark, sf001, incoming, 4)[2:]:
+        shutil.move(later, scratch_dir)
     rollup = HourlyRollup(spark, _stream(spark, incoming), f"{scratch_dir}/state")
     for q in rollup.start():
         q.awaitTermination()
-    days = rollup.days().collect()
-    last_day = max(r[1] for r in duck(sf001).sql(STREAM_HOURLY_TO_DAILY_SQL).fetchall())
-    # Without the end-of-input marker the last days are still open.
-    assert days and max(r["date"] for r in days) < last_day
+    emitted = rollup.days().agg(F.max("date")).first()[0]
+    received = spark.read.parquet(incoming).agg(F.max(F.unix_micros("received_at"))).first()[0] / 1e6
+    closed = datetime.datetime.fromtimestamp(received, datetime.timezone.utc) - datetime.timedelta(hours=72)
+    # The last day whose bound has passed is there, or the one before it; no later day is.
+    assert closed.date() - datetime.timedelta(days=2) <= emitted <= closed.date()
+
+
+def test_a_reading_dated_ahead_closes_no_day(spark, scratch_dir):
+    """Made-up readings of one app over five days; the second one is dated years ahead."""
+    rows = [(1, f"2020-03-0{d} 10:00:00", 10.0 * d, datetime.datetime(2020, 3, d, 11)) for d in range(1, 6)]
+    rows.insert(1, (2, "2030-01-01 00:00:00", 5.0, datetime.datetime(2020, 3, 1, 12)))
+    results = []
+    for parts in (1, 6):
+        folder = f"{scratch_dir}/in{parts}"
+        os.makedirs(folder)
+        for i in range(parts):
+            chunk = rows[i * len(rows) // parts:(i + 1) * len(rows) // parts]
+            pq.write_table(spark.createDataFrame(chunk, PLAYER_HOURLY).toArrow(), f"{folder}/{i}.parquet")
+            os.utime(f"{folder}/{i}.parquet", (1_600_000_000 + i, 1_600_000_000 + i))
+        rollup = HourlyRollup(spark, _stream(spark, folder), f"{scratch_dir}/state{parts}")
+        rollup.run_to_end()
+        results.append(bag(rollup.days().collect()))
+    assert results[0] == results[1] and len(results[0]) == 6
 
 
 @pytest.fixture()
