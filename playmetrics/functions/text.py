@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from playmetrics.schemas import NULL_TOKENS
 
-# One token per escape (\xNN, \uNNNN, a doubled backslash), a lone backslash, or a run of
+# One token per escape (a pair of \uNNNN that names one character beyond U+FFFF, \xNN, \uNNNN, a
+# doubled backslash), a lone backslash, or a run of
 # plain text. Scanning left to right makes "\\x41" a backslash followed by the text "x41".
-_ESCAPE_TOKENS = r"(\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\\\|\\|[^\\]+)"
+_HIGH, _LOW = r"\\u[dD][89abAB][0-9a-fA-F]{2}", r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_ESCAPE_TOKENS = rf"({_HIGH}{_LOW}|" + r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\\\|\\|[^\\]+)"
 
 # Leading white space as Python's str.isspace sees it: Unicode White_Space plus the
 # information separators U+001C to U+001F.
@@ -25,7 +27,8 @@ def _col(c: Column | str) -> Column:
 def decode_escapes(c: Column | str) -> Column:
     """Expand ``\\xNN``, ``\\uNNNN`` and ``\\\\`` into the characters they name.
 
-    Every other character, including a lone backslash, is kept. Runs entirely in the JVM:
+    Two ``\\uNNNN`` that are the halves of a surrogate pair name one character; a half without
+    the other is kept as written, as is every other character, including a lone backslash. Runs entirely in the JVM:
     the text is split into escape and plain tokens, each escape is decoded from its hex code
     point, and the tokens are joined again.
     """
@@ -36,7 +39,9 @@ def decode_escapes(c: Column | str) -> Column:
         return (
             F.when(t.startswith("\\x"),
                    F.decode(F.unhex(F.concat(F.lit("00"), F.substring(t, 3, 2))), "UTF-16BE"))
-            .when(t.startswith("\\u"), F.decode(F.unhex(F.substring(t, 3, 4)), "UTF-16BE"))
+            .when(t.rlike(f"^{_HIGH}{_LOW}$"),
+                  F.decode(F.unhex(F.concat(F.substring(t, 3, 4), F.substring(t, 9, 4))), "UTF-16BE"))
+            .when(t.rlike(r"^\\u(?![dD][89a-fA-F])"), F.decode(F.unhex(F.substring(t, 3, 4)), "UTF-16BE"))
             .when(t == F.lit("\\\\"), F.lit("\\"))
             .otherwise(t)
         )

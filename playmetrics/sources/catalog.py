@@ -22,8 +22,9 @@ from playmetrics.schemas import FIXED_WIDTHS, NULL_TOKENS
 # One CSV field after its separating comma: either a double-quoted field (a doubled quote
 # inside stands for one quote) that ends at a comma or the end of the line, or any run of
 # non-comma characters. The line is matched with a comma in front, so every match consumes
-# its separator and an empty first field cannot shift the others.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# its separator and an empty first field cannot shift the others. The repeats are possessive: they
+# never step back, so a field may be of any length.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 
 def split_fields(line: Column | str) -> Column:

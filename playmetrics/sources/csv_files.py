@@ -23,10 +23,15 @@ from playmetrics.sources.catalog import clean_field, split_fields
 _FILE_SHIFT = 1 << 48
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def decoded(value: Column, encoding: str) -> Column:
+    """A line of Spark's text source, which keeps a file's bytes as they are, as text."""
+    return value if encoding.upper() in ("UTF-8", "UTF8") else F.decode(value.cast("binary"), encoding)
+
+
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """One row per text line of the file(s) at ``path``: ``file_path, line_id, line``."""
     raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
+        decoded(F.col("value"), encoding).alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
@@ -38,11 +43,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_catalog_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+def read_catalog_files(spark: SparkSession, files: Mapping[str, str], encoding: str = "UTF-8") -> DataFrame:
     """Headerless catalogue files (catalogue name -> path) as ``line_id, file, line``."""
     out = None
     for i, (name, path) in enumerate(sorted(files.items())):
-        lines = read_lines(spark, path).select(
+        lines = read_lines(spark, path, encoding).select(
             (F.lit(i * _FILE_SHIFT) + F.col("line_id")).alias("line_id"), F.lit(name).alias("file"), "line"
         )
         out = lines if out is None else out.unionByName(lines)
@@ -58,9 +63,9 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _header(lines: DataFrame, null_tokens: Sequence[str]) -> list[str]:
-    # The header is the first line of the file; only this one line reaches the driver.
-    row = lines.where(F.col("line_id") == 0).select(
+def _header(spark: SparkSession, path: str, encoding: str, null_tokens: Sequence[str]) -> list[str]:
+    # The header is the first line of a file's first split; reading stops there.
+    row = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(decoded(F.col("value"), encoding).alias("line")).select(
         F.transform(split_fields("line"), lambda f: clean_field(f, null_tokens)).alias("h")
     ).first()
     if row is None:
@@ -74,6 +79,7 @@ def read_csv_headered(
     schema: T.StructType | None = None,
     order_column: str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """A headered CSV file bound to ``schema`` by column name.
 
@@ -82,8 +88,8 @@ def read_csv_headered(
     Without a schema every header column is read as text, for inspecting unknown files.
     With ``order_column`` the line's position in the file is kept under that name.
     """
-    lines = read_lines(spark, path)
-    header = _header(lines, null_tokens)
+    lines = read_lines(spark, path, encoding)
+    header = _header(spark, path, encoding, null_tokens)
     if schema is None:
         fields = [T.StructField(name, T.StringType()) for name in header if name is not None]
         if order_column is not None:

@@ -47,15 +47,18 @@ def test_splitter_inverts_the_csv_writer(spark, rows):
         assert r["f"] == [expected(v) for v in fields], (fields, r["f"])
 
 
-_ESC = re.compile(r"\\x([0-9a-fA-F]{2})|\\u([0-9a-fA-F]{4})|\\\\")
+_ESC = re.compile(r"(\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})|\\x([0-9a-fA-F]{2})|\\u([0-9a-fA-F]{4})|\\\\")
 
 
 def _decode(s: str) -> str:
     def one(m):
         if m.group(1):
-            return chr(int(m.group(1), 16))
+            return (bytes.fromhex(m.group(1).replace("\\u", ""))).decode("utf-16-be")
         if m.group(2):
             return chr(int(m.group(2), 16))
+        if m.group(3):
+            half = 0xD800 <= int(m.group(3), 16) < 0xE000
+            return m.group(0) if half else chr(int(m.group(3), 16))
         return "\\"
     return _ESC.sub(one, s)
 
@@ -63,7 +66,7 @@ def _decode(s: str) -> str:
 @SETTINGS
 @given(st.lists(st.text(alphabet=st.sampled_from(list("\\xuaF09 é")), max_size=12), min_size=1, max_size=60))
 def test_escape_decoding_matches_python(spark, texts):
-    texts = [t for t in texts if not re.search(r"\\u[dD][89a-fA-F]", t)]  # lone surrogates aside
+    texts = [*texts, r"\ud83d\ude00", r"a\ud83d b", r"\ude00\ud83d", r"\\ud83d\ude00"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
     got = [r["d"] for r in df.select("i", decode_escapes("t").alias("d")).orderBy("i").collect()]
     assert got == [_decode(t) for t in texts]
