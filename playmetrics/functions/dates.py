@@ -59,8 +59,8 @@ def reading_epoch_micros(t: Column) -> Column:
     """Microseconds since the epoch of a zone-free reading time read as UTC (pure arithmetic,
     no time-zone rules)."""
     day = F.to_date(t)
-    return F.unix_date(day).cast("long") * _MICROS_PER_DAY + F.timestamp_diff(
-        "MICROSECOND", day.cast("timestamp_ntz"), t)
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+    return F.unix_date(day).cast("long") * _MICROS_PER_DAY + (seconds * 1_000_000).cast("long")
 
 
 def day_deadline_micros(t: Column, hours_after_day_end: int) -> Column:

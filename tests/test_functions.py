@@ -16,6 +16,8 @@ from playmetrics.functions import (
     strip_leading_whitespace,
     week_start,
 )
+from playmetrics.functions.dates import reading_epoch_micros
+from playmetrics.sources.catalog import split_fields
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -87,3 +89,20 @@ def test_round_half_even(spark):
     vals = spark.createDataFrame([(0.5,), (1.5,), (2.5,), (3.5,), (2.4,), (-2.5,)], "v double").select(
         round_half_even("v").alias("r")).collect()
     assert [r["r"] for r in vals] == [0.0, 2.0, 2.0, 4.0, 2.0, -2.0]
+
+
+def test_delay_does_not_follow_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:  # 02:30 does not exist on this day in that zone
+        t = F.lit("2019-03-10 02:30:00.25").cast("timestamp_ntz")
+        got = spark.range(1).select(reading_epoch_micros(t)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == 1_552_185_000_250_000
+
+
+def test_a_very_long_quoted_field_is_one_field(spark):
+    text = 'a""b,' * 40_000
+    row = spark.createDataFrame([(f'1,"{text}",x',)], "line string").select(split_fields("line").alias("f")).first()
+    assert row["f"] == ["1", f'"{text}"', "x"]
