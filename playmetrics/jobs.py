@@ -4,6 +4,8 @@ write). These are the entry points a scheduler or a notebook calls."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators import cleaning, quality
@@ -14,6 +16,7 @@ from playmetrics.plans.reports import checks, genres, portfolio, prices, series
 from playmetrics.plans.star import Star
 from playmetrics.schemas import PLAYER_DAILY, PLAYER_HOURLY
 from playmetrics.settings import job_dir, new_run_id
+from playmetrics.sinks.tables import TableStore
 from playmetrics.sources import catalog as catalog_source
 from playmetrics.sources.raw import load_raw
 from playmetrics.streaming.enriched_stream import EnrichedStream
@@ -85,8 +88,29 @@ def activity_before_release(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole batch build into the shared folder; returns each relation's row count."""
-    name = raw_dir.rstrip("/").rsplit("/", 1)[-1]
-    return build.build_star_schema(spark, load_raw(spark, raw_dir), job_dir(spark, "star_schema", name))
+    return build.build_star_schema(spark, load_raw(spark, raw_dir), _store_dir(spark, raw_dir))
+
+
+def _store_dir(spark: SparkSession, raw_dir: str) -> str:
+    """The folder of the tables built from ``raw_dir``, the same in every session."""
+    return job_dir(spark, "star_schema", _folder_key(raw_dir))
+
+
+def _folder_key(raw_dir: str) -> str:
+    """A folder's last name and a digest of its whole path, so that folders of one name stay apart."""
+    path = raw_dir.rstrip("/")
+    return f"{path.rsplit('/', 1)[-1]}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
+def publish_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Define the stored tables and the enriched view in this session, without a rebuild."""
+    return build.publish_views(spark, TableStore(spark, _store_dir(spark, raw_dir)))
+
+
+def refresh_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace the stored price table by the current prices, and define the views anew."""
+    build.refresh_table(spark, load_raw(spark, raw_dir), _store_dir(spark, raw_dir), "t_price_info")
+    return publish_views(spark, raw_dir)
 
 
 def weekly_enriched_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -285,8 +309,8 @@ def apps_without_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Player-activity analytics
 # ---------------------------------------------------------------------------------------------
 def app_series(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw readings of the busiest app of the hourly feed."""
-    return series.app_series(load_raw(spark, raw_dir).player_hourly)
+    """Raw readings of the busiest app of the hourly feed, which is the same at every scale."""
+    return series.app_series(load_raw(spark, raw_dir).player_hourly, app_id=7370)
 
 
 def app_lifetime_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -515,10 +539,11 @@ def stream_player_counts_enriched(spark: SparkSession, raw_dir: str) -> DataFram
 
 def hourly_reading_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge the hourly feed, as a stream, into a keyed table where the latest received
-    reading per app and time wins; returns the table's final state."""
-    state = _stream_state(spark, "hourly_reading_upsert")
+    reading per app and time wins; returns the table's final state. Called again, it goes on from
+    its checkpoint and merges what has arrived since into the same table."""
+    state = job_dir(spark, "hourly_reading_upsert", _folder_key(raw_dir))
     table = KeyedReadings(spark, f"{state}/table")
-    query = table.merge_stream(stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY),
+    query = table.merge_stream(stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY, max_files=64),
                                f"{state}/checkpoints/merge")
     query.awaitTermination()
     return table.read()

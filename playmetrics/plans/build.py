@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.operators.quality import duplicate_row_count
 from playmetrics.plans import dimensions, enriched, facts
+from playmetrics.plans.star import Star
 from playmetrics.schemas import ENRICHED_VIEW, STAR_TABLES
 from playmetrics.sinks.tables import TableStore
 from playmetrics.sources.raw import RawTables
@@ -92,10 +93,19 @@ def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict:
     return publish_views(spark, store)
 
 
+def refresh_table(spark: SparkSession, raw: RawTables, out_dir: str, name: str) -> None:
+    """Replace one stored table by what the raw tables give now; the other eight stay. Readers see
+    the old table until the new one is whole."""
+    run = TableStore(spark, out_dir).begin()
+    run.write_table(name, Star(raw).tables()[name], STAR_TABLES[name], PARTITIONING.get(name, ()))
+    run.commit()
+
+
 def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
     """Register the latest committed tables and the enriched view as temporary views and
     return ``relation, row_count`` for the ten relations."""
-    tables = {name: store.read(name, schema) for name, schema in STAR_TABLES.items()}
+    commit = store.latest()
+    tables = {name: store.read(name, schema, commit) for name, schema in STAR_TABLES.items()}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     view = enriched.player_counts_enriched(

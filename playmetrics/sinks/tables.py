@@ -63,6 +63,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def read_as(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """A Parquet folder under its declared types, the columns of partition folders included."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
 class TableStore:
     """Versioned tables under ``root`` with commit records in ``root/_commits``."""
 
@@ -86,13 +93,13 @@ class TableStore:
         row = log.orderBy(F.desc("run_id")).select("tables").first()
         return None if row is None else json.loads(row["tables"])
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The latest committed version of a table (in ``schema``'s column order if given)."""
-        tables = self.latest() or {}
+    def read(self, name: str, schema: T.StructType | None = None, tables: dict[str, str] | None = None) -> DataFrame:
+        """The latest committed version of a table, under ``schema`` if given. ``tables``, a result
+        of ``latest``, makes several reads see the same commit."""
+        tables = tables or self.latest() or {}
         if name not in tables:
             raise KeyError(f"no committed table {name!r} under {self.root}")
-        df = self.spark.read.parquet(tables[name])
-        return df.select(*[f.name for f in schema.fields]) if schema is not None else df
+        return read_as(self.spark, tables[name], schema)
 
 
 class Run:
@@ -116,8 +123,7 @@ class Run:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.tables[name] = path
-        back = self.store.spark.read.parquet(path)
-        return back.select(*out.columns)
+        return read_as(self.store.spark, path, out.schema)
 
     def write_side(self, kind: str, name: str, df: DataFrame) -> DataFrame:
         """Write a side output (quarantine, report, stage) of this run and read it back."""
@@ -136,9 +142,11 @@ class Run:
         return path
 
     def commit(self) -> None:
-        """Make this run's tables the current ones (one appended commit record)."""
+        """Make this run's tables the current ones (one appended commit record). Tables that the
+        run did not write stay as they are."""
+        tables = {**(self.store.latest() or {}), **self.tables}
         record = self.store.spark.createDataFrame(
-            [(self.run_id, datetime.now(timezone.utc), json.dumps(self.tables, sort_keys=True))],
+            [(self.run_id, datetime.now(timezone.utc), json.dumps(tables, sort_keys=True))],
             _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.store.commits_path)

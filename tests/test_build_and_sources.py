@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pytest
 
+from playmetrics.sources.raw import load_raw
 from playmetrics import jobs
 from playmetrics.plans.build import RejectedLinesError, build_star_schema
 from playmetrics.schemas import ENRICHED_VIEW, STAR_TABLES
@@ -141,3 +142,31 @@ def test_headered_csv_without_schema_reads_text_columns(spark, scratch_dir):
     df = read_csv_headered(spark, path, order_column="line_no")
     assert df.columns == ["line_no", "a", "b"]
     assert [(r["a"], r["b"]) for r in df.orderBy("line_no").collect()] == [("1", "x, y"), ("2", None), ("3", None)]
+
+
+def test_stored_tables_have_their_declared_types_and_are_replaced_one_at_a_time(spark, sf0001, scratch_dir):
+    from playmetrics.plans.build import build_star_schema, publish_views, refresh_table
+    from playmetrics.schemas import ENRICHED_VIEW, STAR_TABLES
+    from playmetrics.sinks.tables import TableStore
+
+    raw, root = load_raw(spark, sf0001), f"{scratch_dir}/store"
+    build_star_schema(spark, raw, root, export_csv=False)
+    store = TableStore(spark, root)
+    before = store.latest()
+    refresh_table(spark, raw, root, "t_price_info")
+    after = store.latest()
+    assert {n for n in before if before[n] != after[n]} == {"t_price_info"}
+    other = spark.newSession()
+    assert publish_views(other, TableStore(other, root)).count() == 10
+    for name, schema in STAR_TABLES.items():
+        assert [(f.name, f.dataType) for f in other.table(name).schema] == [(f.name, f.dataType) for f in schema]
+    assert other.table(ENRICHED_VIEW).schema["year"].dataType == STAR_TABLES["t_player_counts"]["year"].dataType
+
+
+def test_latin1_files_are_read_in_their_encoding(spark, scratch_dir):
+    from playmetrics.sources.csv_files import read_csv_headered
+
+    with open(f"{scratch_dir}/names.csv", "wb") as f:
+        f.write("id,name\n1,Kr\u00e4hen\n2,B\\xfcro\n".encode("latin-1"))
+    rows = read_csv_headered(spark, f"{scratch_dir}/names.csv", encoding="ISO-8859-1").collect()
+    assert sorted(map(tuple, rows)) == [("1", "Kr\u00e4hen"), ("2", "B\u00fcro")]
