@@ -101,9 +101,7 @@ FROM tagged GROUP BY date
 """
 
 APP_SERIES_SQL = """
-SELECT * FROM player_hourly WHERE app_id = (
-  SELECT app_id FROM player_hourly WHERE app_id IS NOT NULL
-  GROUP BY app_id ORDER BY count(*) DESC, app_id LIMIT 1)
+SELECT * FROM player_hourly WHERE app_id = 7370
 """
 
 # ---------------------------------------------------------------------------------------------

@@ -36,7 +36,7 @@ def incomplete_series_hourly(hourly: DataFrame, expected: int = EXPECTED_SERIES_
 
 def duplicate_readings(feed: DataFrame) -> DataFrame:
     """Every raw reading whose (app_id, Time) text occurs more than once, with ``copies``."""
-    return quality.non_unique_rows(feed, ["app_id", "Time"])
+    return quality.rows_sharing_key(feed, ["app_id", "Time"])
 
 
 def all_null_days_hourly(hourly: DataFrame) -> DataFrame:

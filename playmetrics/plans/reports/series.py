@@ -145,20 +145,9 @@ def apps_reporting_per_day(facts_by_feed: DataFrame) -> DataFrame:
     )
 
 
-def busiest_app(hourly: DataFrame) -> DataFrame:
-    """The app with the most raw readings (ties to the smaller id): one row, ``app_id``."""
-    counts = hourly.where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return counts.agg(F.max_by("app_id", F.struct("_n", -F.col("app_id"))).alias("app_id"))
-
-
-def app_series(hourly: DataFrame, app_id: int | None = None) -> DataFrame:
-    """Every raw reading of one app, unchanged; by default the busiest app of the feed."""
-    if app_id is not None:
-        return hourly.filter(F.col("app_id") == app_id)
-    # A single-row selection, broadcast by construction.
-    return hourly.join(F.broadcast(busiest_app(hourly)), "app_id", "left_semi")
+def app_series(hourly: DataFrame, app_id: int) -> DataFrame:
+    """Every raw reading of one app, unchanged."""
+    return hourly.filter(F.col("app_id") == app_id)
 
 
 def app_lifetime_summary(facts: DataFrame) -> DataFrame:
