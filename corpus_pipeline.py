@@ -48,10 +48,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text again."""
-    path = vocabulary("byte_bpe_50k.json")
-    decoded = bpe.decode(bpe.encode(docs, path), path)
-    return decoded.select("row.doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("row.text", F.lit(""))).alias("lossless"))
+    encoded = bpe.encode(docs, vocabulary("byte_bpe_50k.json"))
+    return encoded.select("row.doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "lossless")
 
 
 STAGES = [

@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from playmetrics.llm.batches import map_texts
+from playmetrics.llm.batches import map_texts, utf8_bytes
 from playmetrics.llm.pieces import piece_encoder
 
 
@@ -27,16 +27,21 @@ def joined(table: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> list[memory
 
 
 def encode(df: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """``row`` (a struct of the input's columns) and ``token_ids``. A null or empty text has no ids."""
+    """``row`` (a struct of the input's columns), ``token_ids`` and ``lossless``: whether the ids
+    decode to the text again. A null or empty text has no ids."""
     def make():
         encoder = piece_encoder(vocabulary)
+        table = pa.array(encoder.tokens, pa.binary())
 
         def ids_of(texts):
             ids, offsets = encoder.encode(texts)
-            return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))]
+            data, ends = utf8_bytes(texts)
+            given, ends = memoryview(np.ascontiguousarray(data)), ends.tolist()
+            lossless = [text == given[a:b] for text, a, b in zip(joined(table, ids, offsets), ends, ends[1:])]
+            return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)), pa.array(lossless, pa.bool_())]
         return ids_of
 
-    return map_texts(df, make, StructType([StructField("token_ids", ArrayType(IntegerType()))]), text_col)
+    return map_texts(df, make, StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())]), text_col)
 
 
 def decode(df: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:

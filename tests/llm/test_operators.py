@@ -74,9 +74,10 @@ def test_pieces_encode_like_whole_texts(vocabularies, name, texts):
 def test_byte_bpe_round_trip(odd, vocabularies):
     path = f"{vocabularies}/byte_bpe_50k.json"
     whole = tokenizer(path)
-    rows = bpe.decode(bpe.encode(odd, path), path).select("row.text", "token_ids", "decoded").collect()
+    rows = bpe.decode(bpe.encode(odd, path), path).select("row.text", "token_ids", "decoded", "lossless").collect()
     assert len(rows) == odd.count()
-    for text, ids, decoded in rows:
+    for text, ids, decoded, lossless in rows:
+        assert lossless
         assert ids == whole.encode(text or "", add_special_tokens=False).ids
         assert decoded == whole.decode(ids, skip_special_tokens=False) == (text or "")
 
