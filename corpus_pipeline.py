@@ -43,7 +43,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take benchmark items out of the texts, and drop texts that are mostly such items."""
-    return with_text(decontamination.remove(decontamination.find(docs, table(spark, folder, "benchmark"))), docs)
+    others = [c for c in docs.columns if c != "text"]
+    found = decontamination.find(docs, table(spark, folder, "benchmark"), keep=others)
+    return with_text(decontamination.remove(found), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: A block of texts ends at this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -46,13 +46,17 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.Array], Sequence]],
     columns (or of those in ``keep``), and ``fields``; the struct keeps names from clashing.
     """
     kept = df.columns if keep is None else keep
-    packed = df.select(F.struct(*[df[c] for c in kept]).alias("row"),
-                       df[text_col].cast("string").alias("text"))
+    inside = text_col in kept and df.schema[text_col].dataType == StringType()  # no need to send it twice
+    columns = [F.struct(*[df[c] for c in kept]).alias("row"), df[text_col].cast("string").alias("text")]
+    packed = df.select(columns[:1] if inside else columns)
     names = ["row", *fields.fieldNames()]
 
     def run(batches):
         function = make()
+        if inside:
+            batches = (b.append_column("text", b["row"].field(text_col)) for b in batches)
         for block in blocks(batches):
             yield pa.RecordBatch.from_arrays([block["row"], *function(block["text"])], names=names)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return packed.mapInArrow(run, StructType([StructField("row", packed.schema["row"].dataType), *fields]))

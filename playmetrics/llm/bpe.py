@@ -22,7 +22,7 @@ def joined(table: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> list[memory
     """For each text, the entries of ``table`` at its ids, end to end."""
     parts = table.take(pa.array(ids))
     ends = np.append(0, np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64))
-    data, at = memoryview(parts.buffers()[2] or b""), ends[offsets].tolist()
+    data, at = memoryview(parts.buffers()[2] or b"").cast("B"), ends[offsets].tolist()
     return [data[a:b] for a, b in zip(at, at[1:])]
 
 

@@ -61,7 +61,7 @@ def certain_cuts(tokens: list[bytes]) -> np.ndarray:
 class PieceEncoder:
     """Encodes like ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 100_000):
         """``remembered``: how many distinct pieces a worker keeps the ids of."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer

@@ -26,7 +26,7 @@ FACTORS = 4
 WORDS = re.compile(r"[^\W_]+")
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def word_terms(word: str) -> tuple[int, ...]:
     return tuple(crc32(t.encode()) % BUCKETS for t in (word, word[:4] + "+", word[:5] + "+"))
 
