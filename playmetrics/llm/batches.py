@@ -15,6 +15,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 BLOCK_BYTES = 1 << 20
 
 
+def limit_rows(df: DataFrame, rows: int = 1_000) -> DataFrame:
+    """Let Spark send at most so many rows at a time to Python workers in this session: texts are
+    long, and Spark's default of 10,000 rows is meant for numbers."""
+    key, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession.conf
+    conf.set(key, min(rows, int(conf.get(key))) if int(conf.get(key)) > 0 else rows)
+    return df
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds a bounded amount of text."""
@@ -48,7 +56,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.Array], Sequence]],
     kept = df.columns if keep is None else keep
     inside = text_col in kept and df.schema[text_col].dataType == StringType()  # no need to send it twice
     columns = [F.struct(*[df[c] for c in kept]).alias("row"), df[text_col].cast("string").alias("text")]
-    packed = df.select(columns[:1] if inside else columns)
+    packed = limit_rows(df).select(columns[:1] if inside else columns)
     names = ["row", *fields.fieldNames()]
 
     def run(batches):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.batches import blocks
+from playmetrics.llm.batches import blocks, limit_rows
 
 WINDOW = 10
 #: Words of benchmark text in one automaton. A larger benchmark is searched in several passes.
@@ -126,7 +126,7 @@ def find(df: DataFrame, benchmark: DataFrame, item_col: str = "item_id", item_te
     items = benchmark.select(F.coalesce(benchmark[item_col].cast("string"), F.lit("")).alias("item"), benchmark[item_text_col].alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + size // (4 * block_words)
-    found = df.select(F.struct(*[df[c] for c in (df.columns if keep is None else keep)]).alias("row"), df[text_col].cast("string").alias("text"),
+    found = limit_rows(df).select(F.struct(*[df[c] for c in (df.columns if keep is None else keep)]).alias("row"), df[text_col].cast("string").alias("text"),
                       F.lit(0).cast("long").alias("n_words"), F.array().cast("array<array<long>>").alias("spans"), F.array().cast("array<string>").alias("items"))
     for k in range(n_blocks):
         if k:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.llm.batches import blocks
+from playmetrics.llm.batches import blocks, limit_rows
 from playmetrics.llm.components import connected_components, saved
 from playmetrics.llm.shingles import shingle_sets
 
@@ -120,7 +120,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows with the same set share a group. A text without words has no group, and its own id as
     component. Null ids are grouped like others, but never name a group.
     """
-    rows = df.select(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
+    rows = limit_rows(df).select(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
     rows = rows.select("id", F.xxhash64("text").alias("text_key"), "text")
     described = saved(describe(rows))
     sets = saved(described.filter("set_key IS NOT NULL").groupBy("set_key").agg(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from playmetrics.llm.batches import blocks, utf8_bytes
+from playmetrics.llm.batches import blocks, limit_rows, utf8_bytes
 from playmetrics.llm.components import saved
 from playmetrics.llm.rolling import Stretches
 
@@ -154,7 +154,7 @@ def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: li
     the text as ascending [start, end) pairs that may overlap, or is null if there are none.
     """
     kept = [c for c in (df.columns if keep is None else keep) if c != text_col]
-    rows = df.select(F.struct(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"),
+    rows = limit_rows(df).select(F.struct(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"),
                               F.struct(*[df[c] for c in kept]).alias("columns")).alias("row"))
     rows = rows.withColumn("text_key", F.xxhash64("row.text"))
 

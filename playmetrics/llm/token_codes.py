@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from playmetrics.llm.batches import blocks
+from playmetrics.llm.batches import blocks, limit_rows
 from playmetrics.llm.pieces import piece_encoder
 
 STRETCH = 64  # bytes of bitmap for each entry of the rank directory
@@ -96,7 +96,7 @@ def write_tokens(df: DataFrame, path: str, vocabulary: str, end_id: int,
     text. ``path`` must not exist.
     """
     spark = df.sparkSession
-    ordered = df.select(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
+    ordered = limit_rows(df).select(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
     ordered = ordered.withColumn("tie", F.xxhash64("text"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(n, "id", "tie").sortWithinPartitions("id", "tie", "text")
