@@ -79,13 +79,12 @@ def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     return licence_scan.scan(table(spark, folder, "documents"), keep=["doc_id"]).select("row.doc_id", "paragraph", "family", "probability", "confirmed")
 
 
-def quality_verdicts(spark: SparkSession, folder: str, sample: int = 20_000) -> DataFrame:
-    """Every document against the counting rules and a model of trusted texts: those labelled as
-    good, of which at most ``sample`` are taken by a hash of their id."""
-    good = table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).withColumn("trusted", F.lit(True))
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document against the counting rules and a model of trusted texts: all those labelled
+    as good."""
+    good = table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    ratios = quality_rules.learn_ratios(documents.join(F.broadcast(good), "doc_id", "left"))  # at most ``sample`` rows
+    ratios = quality_rules.learn_ratios(documents.join(good, "doc_id", "left"))
     rows = quality_rules.judge(documents, ratios, keep=["doc_id"])
     return rows.select("row.doc_id", *rows.columns[1:])
 
