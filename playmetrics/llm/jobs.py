@@ -84,6 +84,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     as good."""
     good = table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
     documents = table(spark, folder, "documents").select("doc_id", "text")
+    good = good.hint("shuffle_hash")  # ids grow with the corpus; texts need no sorting
     ratios = quality_rules.learn_ratios(documents.join(good, "doc_id", "left"))
     rows = quality_rules.judge(documents, ratios, keep=["doc_id"])
     return rows.select("row.doc_id", *rows.columns[1:])
