@@ -106,7 +106,10 @@ def learn(df: DataFrame, text_col: str = "text", order_col: str = "doc_id", samp
     good = posteriors(patterns, np.array([r["count"] for r in counted], float))
     by_votes = {tuple(p): g for p, g in zip(patterns.tolist(), good)}
 
-    chosen = df.select(F.xxhash64(order_col).alias("order"), df[text_col].alias("text")).orderBy("order").limit(sample)
+    order = F.xxhash64(df[order_col])
+    last = df.select(order.alias("order")).orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    texts = df.filter(order <= F.lit(last)).select(order.alias("order"), df[text_col].alias("text"))  # few texts move
+    chosen = texts.orderBy("order").limit(sample)
     runs, bins, labels = [], [], []
     for batch in chosen.toArrow().to_batches():
         measures, found, ends = features(batch["text"].cast(pa.string()))

@@ -223,6 +223,19 @@ def test_quality_verdicts(spark, odd):
     assert quality_rules.judge(odd, np.zeros(quality_rules.grams.BUCKETS)).filter("row.text IS NULL").select("base_failed").distinct().first()[0]
 
 
+def test_quality_model_without_labels(spark):
+    """Made-up prose and made-up junk: the scorer must tell them apart, whatever its sample."""
+    prose = [f"The ferry number {i} left the harbour at dawn, and its crew of {i % 7} waved to the people on the quay." for i in range(40)]
+    junk = [f"BUY NOW!!! $$$ ### BUY NOW!!! $$$ ### {i} %%% &&& |||" for i in range(40)]
+    rows = [*enumerate(prose + junk), (None, prose[0]), (3, prose[3]), (90, None), (91, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for sample in (30, 1_000):
+        scored = quality_model.score(df, quality_model.learn(df, sample=sample)).select("row.*", "score").collect()
+        assert len(scored) == len(rows)
+        assert min(r.score for r in scored if r.text in prose) > max(r.score for r in scored if r.text in junk)
+        assert all(0 <= r.score <= 1 for r in scored)
+
+
 def test_empty_tables(spark, vocabularies):
     docs = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id string, text string")
