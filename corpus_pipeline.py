@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take long passages that occur more than once out of the texts."""
-    return with_text(repeated_passages.remove(repeated_passages.find(docs)), docs)
+    """Take passages of over 50 words that occur more than once out of the texts."""
+    return with_text(repeated_passages.remove(repeated_passages.find(docs, length=51, words=True), words=True), docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Remove passages of at least ``LENGTH`` bytes that stand anywhere else in the corpus.
+"""Remove passages of at least so many bytes, or words, that stand anywhere else in the corpus.
 
 Repeated strings are found by backward extension. A string of 400 bytes is read as four symbols
-of 100 bytes. All places with the same last symbol form an interval of the sorted suffixes; the
+of 100 bytes, one of words as symbols of a quarter of its words. All places with the same last symbol form an interval of the sorted suffixes; the
 column of symbols before them, which is the Burrows-Wheeler transform, splits it into the
 intervals of strings one symbol longer. So common prefixes of 100, 200, 300 and 400 bytes are
 found in turn, an interval with a single place is dropped at once, and what is left at the full
 length is repeated.
 
-To spread the work, every string of 400 bytes is assigned to one of its own stretches of
-``ANCHOR`` bytes, that with the least hash. Equal strings choose the same stretch, so they meet
+To spread the work, every string of the full length is assigned to one of its own stretches of a
+quarter of that length, its anchor: that with the least hash. Equal strings choose the same stretch, so they meet
 in one task, while most stretches occur once and are dropped before any text is moved. A run of
 strings with the same stretch is one piece of text; equal pieces are counted and searched once.
 """
@@ -16,6 +16,7 @@ strings with the same stretch is one piece of text; equal pieces are counted and
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,35 @@ from playmetrics.llm.batches import blocks, limit_rows, utf8_bytes
 from playmetrics.llm.components import saved
 from playmetrics.llm.rolling import Stretches
 
-LENGTH = 400
-SYMBOL = 100
-ANCHOR = 100
 #: Pieces are searched together until they hold this many bytes.
 SEARCH_BYTES = 2 << 20
 PIECES = "array<struct<anchor: long, piece: long, start: int, n_starts: int>>"
 PLACE = np.uint64((1 << 31) - 1)
 
 
+def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every word, and the byte after it. ASCII white space separates words; a
+    Chinese or Japanese character is a word of its own."""
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    alone = (data >= 0xE3) & (data <= 0xE9)  # the first of three bytes, from U+3000 to U+9FFF
+    edge = alone.copy()
+    edge[3:] |= alone[:-3]
+    edge[1:] |= ~inside[:-1]
+    edge[ends[:-1][ends[:-1] < len(data)]] = True
+    first = inside & edge
+    last = inside & np.append(~inside[1:] | first[1:], True)[:len(data)]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def units(texts: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, or the hashes of their words, and the n + 1 offsets of the texts."""
+    data, ends = utf8_bytes(texts)
+    if not words:
+        return data, ends
+    starts, stops = word_bounds(data, ends)
+    return Stretches(data).hashes(starts, stops), np.searchsorted(starts, ends)
+
+
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` neighbouring values."""
     n = len(values) - width + 1
@@ -45,17 +66,17 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], before[width - 1:width - 1 + n])
 
 
-def pieces_of(texts: pa.Array) -> pa.Array:
+def pieces_of(texts: pa.Array, length: int, words: bool) -> pa.Array:
     """For each text its runs of starts of strings that have their anchor in common."""
-    data, ends = utf8_bytes(texts)
+    data, ends = units(texts, words)
     kind = pa.list_(pa.struct([("anchor", pa.int64()), ("piece", pa.int64()), ("start", pa.int32()), ("n_starts", pa.int32())]))
-    if len(data) < LENGTH:
+    if len(data) < length:
         return pa.array([[]] * len(texts), kind)
     found = Stretches(data)
-    grams = found.runs(ANCHOR)
-    least = sliding_least(grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), LENGTH - ANCHOR + 1)
+    grams = found.runs(length // 4)
+    least = sliding_least(grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), length - length // 4 + 1)
     whole = np.zeros(len(least) + 1, np.int8)  # strings that do not reach into the next text
-    begin, stop = ends[:-1], np.maximum(ends[:-1], ends[1:] - LENGTH + 1)
+    begin, stop = ends[:-1], np.maximum(ends[:-1], ends[1:] - length + 1)
     long = begin < stop
     whole[begin[long]] = 1
     edges = np.append(True, least[1:] != least[:-1])
@@ -67,20 +88,21 @@ def pieces_of(texts: pa.Array) -> pa.Array:
     owner = np.searchsorted(begin[long], starts, "right") - 1
     inside = (owner >= 0) & (starts < stop[long][owner])
     starts, nexts, owner = starts[inside], nexts[inside], np.flatnonzero(long)[owner[inside]]
-    columns = [grams[(least[starts] & PLACE).astype(np.int64)].view(np.int64), found.hashes(starts, nexts + LENGTH - 1).view(np.int64),
+    columns = [grams[(least[starts] & PLACE).astype(np.int64)].view(np.int64), found.hashes(starts, nexts + length - 1).view(np.int64),
                starts - ends[owner], nexts - starts]
     rows = pa.StructArray.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, kind.value_type)], fields=list(kind.value_type))
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)), rows)
 
 
-def repeated_starts(data: np.ndarray, ends: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Whether the ``LENGTH`` bytes from each byte of the pieces are found at least twice, where
+def repeated_starts(data: np.ndarray, ends: np.ndarray, times: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` units from each unit of the pieces are found at least twice, where
     the pieces lie end to end at ``ends`` and stand ``times`` times in the corpus."""
-    symbols = Stretches(data).runs(SYMBOL)
-    counts = np.diff(ends) - LENGTH + 1
+    symbol = length // 4
+    symbols = Stretches(data).runs(symbol)
+    counts = np.diff(ends) - length + 1
     starts = np.repeat(ends[:-1] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
     weights, interval = np.repeat(times, counts), np.zeros(len(starts), np.int64)
-    for offset in range(LENGTH - SYMBOL, -1, -SYMBOL):
+    for offset in (*range(length - symbol, 0, -symbol), 0):
         before = symbols[starts + offset]
         order = np.argsort(before, kind="stable")  # keeps the order of the intervals that it splits
         starts, weights, interval, before = starts[order], weights[order], interval[order], before[order]
@@ -95,7 +117,7 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, times: np.ndarray) -> np
     return found
 
 
-def search(batches):
+def search(batches, length: int, words: bool):
     """Rows of (anchor, piece, times, data), ordered by anchor, to the repeated runs of starts in
     each piece. Pieces with one anchor are searched together."""
     kept, size, last = [], 0, None
@@ -106,7 +128,9 @@ def search(batches):
         _, rows = np.unique(keys, axis=0, return_index=True)  # the same row given twice
         table = table.take(pa.array(rows))
         data, ends = utf8_bytes(table["data"])
-        found = repeated_starts(data, ends, table["times"].to_numpy())
+        if words:
+            data, ends = data.view(np.uint64), ends // 8
+        found = repeated_starts(data, ends, table["times"].to_numpy(), length)
         edges = np.flatnonzero(np.diff(found, prepend=False, append=False)).reshape(-1, 2)  # no piece ends in a start
         owner = np.searchsorted(ends, edges[:, 0], "right") - 1
         return pa.RecordBatch.from_arrays([table["anchor"].take(pa.array(owner)), table["piece"].take(pa.array(owner)),
@@ -126,20 +150,20 @@ def search(batches):
         yield flush()
 
 
-def cut_pieces(batches):
+def cut_pieces(batches, length: int, words: bool):
     """Rows of (row, least, pieces) to (anchor, piece, times, data). A text that stands in several
     rows is cut in that with the least id."""
     for batch in batches:
         batch = batch.filter(pa.array([i == least for i, least in zip(batch["row"].field("id").to_pylist(), batch["least"].to_pylist())], pa.bool_()))
         for block in with_texts(batch):
             lists = block["pieces"]
-            texts = utf8_bytes(block["text"])
+            texts = units(block["text"], words)
             rows, owner = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             start = texts[1][owner] + rows.field("start").to_numpy()
-            stop = start + rows.field("n_starts").to_numpy() + LENGTH - 1
-            data = memoryview(np.ascontiguousarray(texts[0]))
+            stop = start + rows.field("n_starts").to_numpy() + length - 1
+            data, size = memoryview(np.ascontiguousarray(texts[0]).view(np.uint8)), texts[0].itemsize
             yield pa.RecordBatch.from_arrays([rows.field("anchor"), rows.field("piece"), rows.field("times"),
-                                              pa.array([data[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
+                                              pa.array([data[a:b] for a, b in zip((start * size).tolist(), (stop * size).tolist())], pa.binary())],
                                              names=["anchor", "piece", "times", "data"])
 
 
@@ -148,10 +172,12 @@ def with_texts(batch: pa.RecordBatch):
     return blocks([batch.append_column("text", batch["row"].field("text"))])
 
 
-def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None, length: int = 400,
+         words: bool = False) -> DataFrame:
     """``row`` and ``spans``. ``row`` is a struct of ``id``, ``text`` (null: empty) and ``columns``, a
     struct of the input's other columns or of those in ``keep``. ``spans`` has the repeated bytes of
     the text as ascending [start, end) pairs that may overlap, or is null if there are none.
+    With ``words``, ``length`` and ``spans`` count words, whatever white space is between them.
     """
     kept = [c for c in (df.columns if keep is None else keep) if c != text_col]
     rows = limit_rows(df).select(F.struct(df[id_col].cast("long").alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"),
@@ -160,7 +186,7 @@ def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: li
 
     def describe(batches):
         for block in blocks(batches):
-            yield pa.RecordBatch.from_arrays([block["id"], block["text_key"], pieces_of(block["text"])], names=["id", "text_key", "pieces"])
+            yield pa.RecordBatch.from_arrays([block["id"], block["text_key"], pieces_of(block["text"], length, words)], names=["id", "text_key", "pieces"])
 
     described = rows.select("row.id", "text_key", "row.text").mapInArrow(describe, f"id long, text_key long, pieces {PIECES}")
     texts = saved(described.filter(F.size("pieces") > 0).groupBy("text_key").agg(
@@ -174,11 +200,11 @@ def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: li
         F.collect_list(F.struct("anchor", "piece", "times", F.col("at.start").alias("start"), F.col("at.n_starts").alias("n_starts"))).alias("pieces"))
     # Both joins with the texts take whole rows by the same key, so that Spark shuffles the texts once.
     held = rows.join(wanted, F.col("text_key") == F.col("wanted_key"))
-    cut = held.select("row", "least", "pieces").mapInArrow(cut_pieces, "anchor long, piece long, times long, data binary")
-    found = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "anchor long, piece long, first long, last long")
+    cut = held.select("row", "least", "pieces").mapInArrow(partial(cut_pieces, length=length, words=words), "anchor long, piece long, times long, data binary")
+    found = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(search, length=length, words=words), "anchor long, piece long, first long, last long")
 
     spans = every.select("text_key", "anchor", "piece", "start").join(found, ["anchor", "piece"]).groupBy("text_key").agg(
-        F.sort_array(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end")))).alias("spans"))
+        F.sort_array(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end")))).alias("spans"))
     return rows.join(spans, "text_key", "left").select("row", "spans")
 
 
@@ -199,13 +225,23 @@ def without(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def remove(found: DataFrame) -> DataFrame:
-    """Take the spans out of the texts that ``find`` returned: ``row`` (a struct of the kept columns)
-    and ``text``. Bytes of a character that is cut in two are left out."""
+def in_bytes(raw: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of words as spans of bytes."""
+    starts, stops = word_bounds(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+    return [(int(starts[a]), int(stops[b - 1])) for a, b in spans]
+
+
+def remove(found: DataFrame, words: bool = False) -> DataFrame:
+    """Take the spans out of the texts that ``find`` returned, with the same ``words``: ``row`` (a
+    struct of the kept columns) and ``text``. Bytes of a character that is cut in two are left out."""
+    def left(text, spans):
+        raw, spans = text.encode(), merged(spans)
+        return without(raw, in_bytes(raw, spans) if words else spans).decode(errors="ignore")
+
     def run(batches):
         for batch in batches:
             for block in with_texts(batch):
-                texts = [without(t.encode(), merged(s)).decode(errors="ignore") if s else t for t, s in zip(block["text"].to_pylist(), block["spans"].to_pylist())]
+                texts = [left(t, s) if s else t for t, s in zip(block["text"].to_pylist(), block["spans"].to_pylist())]
                 yield pa.RecordBatch.from_arrays([block["row"].field("columns"), pa.array(texts, pa.string())], names=["row", "text"])
 
     return found.mapInArrow(run, StructType([StructField("row", found.schema["row"].dataType["columns"].dataType), StructField("text", StringType())]))

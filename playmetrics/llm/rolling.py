@@ -23,11 +23,12 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 class Stretches:
-    """Hashes of stretches of ``data``; equal bytes have equal hashes wherever they stand."""
+    """Hashes of stretches of ``data``, bytes or 64-bit hashes; equal ones have equal hashes wherever
+    they stand."""
 
     def __init__(self, data: np.ndarray):
         size = 1 << (len(data) + 1).bit_length()  # few sizes, so that the powers are reused
-        self.sums = np.append(np.uint64(0), np.cumsum(BYTES[data] * powers(int(STEP), size)[:len(data)]))
+        self.sums = np.append(np.uint64(0), np.cumsum((BYTES[data] if data.dtype == np.uint8 else data) * powers(int(STEP), size)[:len(data)]))
         self.undo = powers(int(BACK), size)
 
     def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

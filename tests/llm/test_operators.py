@@ -15,6 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from playmetrics.llm import (bpe, decontamination, language_id, licence_scan, near_duplicates, pieces, quality_model,
                              quality_rules, repeated_passages, token_codes, toxicity)
 
@@ -149,6 +150,33 @@ def test_repeated_passages_against_all_strings(odd):
     assert repeated_passages.remove(found).count() == len(rows)
 
 
+def without_repeated_words(texts: list[str], length: int) -> list[list[str]]:
+    """The words of each text outside all runs of ``length`` words that occur again."""
+    split = [t.split() for t in texts]
+    seen = Counter(tuple(w[i:i + length]) for w in split for i in range(len(w) - length + 1))
+    gone = [{j for i in range(len(w) - length + 1) if seen[tuple(w[i:i + length])] > 1 for j in range(i, i + length)} for w in split]
+    return [[x for j, x in enumerate(w) if j not in g] for w, g in zip(split, gone)]
+
+
+def test_repeated_words_against_all_runs(spark):
+    """Made-up texts share passages of 50, 51 and 70 short words, all under 400 bytes."""
+    short = [" ".join(random.Random(n).choices(["a", "to", "sun", "mora", "vi"], k=n)) for n in (50, 51, 70)]
+    texts = [f"{prose(40, 10 * i + k)} {p} \n{prose(30, 10 * i + k + 5)}" for i, p in enumerate(short) for k in range(2)]
+    texts += [short[2].replace(" ", " \t"), "", " \n", prose(50, 99), prose(50, 99), prose(400, 98), prose(400, 98)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    want = without_repeated_words(texts, 51)
+    assert [len(w) for w in want[:6]] == [120, 120, 70, 70, 70, 70]
+    assert [r["text"].split() for r in left.orderBy("doc_id").collect()] == want
+
+
+def test_words_without_spaces():
+    texts = pa.array(["one two", "三四 x五y", None, "é\n"])
+    data, ends = repeated_passages.utf8_bytes(texts)
+    found = [data[a:b].tobytes().decode() for a, b in zip(*repeated_passages.word_bounds(data, ends))]
+    assert found == ["one", "two", "三", "四", "x", "五", "y", "é"]
+
+
 def test_benchmark_passages_against_all_windows(spark, odd):
     words = prose(300, 1).split()
     items = [("a", " ".join(words[20:45])), ("b", "ONE, two!"), ("c", None), ("d", "?"), ("a", prose(12, 9)), (None, " ".join(words[40:52]))]
