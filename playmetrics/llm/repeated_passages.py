@@ -11,11 +11,18 @@ To spread the work, every string of the full length is assigned to one of its ow
 quarter of that length, its anchor: that with the least hash. Equal strings choose the same stretch, so they meet
 in one task, while most stretches occur once and are dropped before any text is moved. A run of
 strings with the same stretch is one piece of text; equal pieces are counted and searched once.
+
+A short notice in very many texts would bring the surroundings of all its places into one task. The
+pieces of such an anchor are split by where it stands in the string. All strings of a part have more
+than the anchor in common, and are assigned to that longer stretch instead. What is around the notice
+differs, so most parts then occur once and are dropped. Parts that still meet in too large a number
+are split again, at last into single strings.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -30,6 +37,10 @@ from playmetrics.llm.rolling import Stretches
 
 #: Pieces are searched together until they hold this many bytes.
 SEARCH_BYTES = 2 << 20
+#: An anchor with more distinct pieces is split.
+CROWD = 2_000
+#: Into so many parts at a time.
+PARTS = 8
 PIECES = "array<struct<anchor: long, piece: long, start: int, n_starts: int>>"
 PLACE = np.uint64((1 << 31) - 1)
 
@@ -66,8 +77,10 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], before[width - 1:width - 1 + n])
 
 
-def pieces_of(texts: pa.Array, length: int, words: bool) -> pa.Array:
-    """For each text its runs of starts of strings that have their anchor in common."""
+def pieces_of(texts: pa.Array, length: int, words: bool, crowded: Sequence[np.ndarray] = ()) -> pa.Array:
+    """For each text its runs of starts of strings that have their anchor in common. ``crowded`` has
+    the anchors to split, then those of the parts to split again, and so on; with it, only the parts
+    that the last of them fall into are returned."""
     data, ends = units(texts, words)
     kind = pa.list_(pa.struct([("anchor", pa.int64()), ("piece", pa.int64()), ("start", pa.int32()), ("n_starts", pa.int32())]))
     if len(data) < length:
@@ -88,7 +101,20 @@ def pieces_of(texts: pa.Array, length: int, words: bool) -> pa.Array:
     owner = np.searchsorted(begin[long], starts, "right") - 1
     inside = (owner >= 0) & (starts < stop[long][owner])
     starts, nexts, owner = starts[inside], nexts[inside], np.flatnonzero(long)[owner[inside]]
-    columns = [grams[(least[starts] & PLACE).astype(np.int64)].view(np.int64), found.hashes(starts, nexts + length - 1).view(np.int64),
+    places = (least[starts] & PLACE).astype(np.int64)
+    anchors, width = grams[places].view(np.int64), length - length // 4 + 1
+    for keys in crowded:
+        width = -(-width // PARTS)
+        rows = np.flatnonzero(np.isin(anchors, keys))
+        first, last = (places[rows] - nexts[rows] + 1) // width, (places[rows] - starts[rows]) // width
+        n_parts = last - first + 1
+        rows, last = np.repeat(rows, n_parts), np.repeat(last, n_parts)
+        part = last - (np.arange(len(rows)) - np.repeat(np.cumsum(n_parts) - n_parts, n_parts))  # in the order of starts
+        places, owner = places[rows], owner[rows]
+        near, far = part * width, np.minimum(part * width + width - 1, length - length // 4)  # from a start to the anchor
+        starts, nexts = np.maximum(starts[rows], places - far), np.minimum(nexts[rows], places - near + 1)
+        anchors = found.hashes(places - near, places - far + length).view(np.int64)
+    columns = [anchors, found.hashes(starts, nexts + length - 1).view(np.int64),
                starts - ends[owner], nexts - starts]
     rows = pa.StructArray.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, kind.value_type)], fields=list(kind.value_type))
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)), rows)
@@ -172,6 +198,31 @@ def with_texts(batch: pa.RecordBatch):
     return blocks([batch.append_column("text", batch["row"].field("text"))])
 
 
+def shared_pieces(rows: DataFrame, length: int, words: bool) -> DataFrame:
+    """The pieces of all distinct texts whose anchor occurs again: ``anchor``, ``text_key``, ``times``,
+    ``least``, ``piece``, ``start`` and ``n_starts``. No anchor has over ``CROWD`` distinct pieces."""
+    found, crowded = None, []
+    while True:
+        def describe(batches, crowded=tuple(crowded)):
+            for block in blocks(batches):
+                yield pa.RecordBatch.from_arrays([block["id"], block["text_key"], pieces_of(block["text"], length, words, crowded)], names=["id", "text_key", "pieces"])
+
+        described = rows.select("row.id", "text_key", "row.text").mapInArrow(describe, f"id long, text_key long, pieces {PIECES}")
+        texts = saved(described.filter(F.size("pieces") > 0).groupBy("text_key").agg(
+            F.count("*").alias("times"), F.min("id").alias("least"), F.first("pieces").alias("pieces")))
+        every = texts.select("text_key", "times", "least", F.inline("pieces"))
+        shared = saved(every.groupBy("anchor").agg(F.sum("times").alias("met"), F.count("*").alias("n")).filter("met > 1"))
+        many = every.join(F.broadcast(shared.filter(F.col("n") > CROWD).select("anchor")), "anchor")
+        split = many.select("anchor", "piece").distinct().groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor").toPandas()["anchor"].to_numpy(np.int64)
+        if len(split):  # dropped before the shuffle
+            every = every.join(F.broadcast(rows.sparkSession.createDataFrame([(int(a),) for a in split], "anchor long")), "anchor", "left_anti")
+        every = every.join(shared.select("anchor"), "anchor")
+        found = every if found is None else found.unionByName(every)
+        if not len(split):
+            return found
+        crowded.append(split)
+
+
 def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None, length: int = 400,
          words: bool = False) -> DataFrame:
     """``row`` and ``spans``. ``row`` is a struct of ``id``, ``text`` (null: empty) and ``columns``, a
@@ -184,17 +235,7 @@ def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: li
                               F.struct(*[df[c] for c in kept]).alias("columns")).alias("row"))
     rows = rows.withColumn("text_key", F.xxhash64("row.text"))
 
-    def describe(batches):
-        for block in blocks(batches):
-            yield pa.RecordBatch.from_arrays([block["id"], block["text_key"], pieces_of(block["text"], length, words)], names=["id", "text_key", "pieces"])
-
-    described = rows.select("row.id", "text_key", "row.text").mapInArrow(describe, f"id long, text_key long, pieces {PIECES}")
-    texts = saved(described.filter(F.size("pieces") > 0).groupBy("text_key").agg(
-        F.count("*").alias("times"), F.min("id").alias("least"), F.first("pieces").alias("pieces")))
-
-    every = texts.select("text_key", "times", "least", F.inline("pieces"))
-    shared = every.groupBy("anchor").agg(F.sum("times").alias("met")).filter("met > 1").select("anchor")
-    every = every.join(shared, "anchor")
+    every = shared_pieces(rows, length, words)
     distinct = every.groupBy("anchor", "piece").agg(F.sum("times").alias("times"), F.min(F.struct("text_key", "least", "start", "n_starts")).alias("at"))
     wanted = distinct.groupBy(F.col("at.text_key").alias("wanted_key"), F.col("at.least").alias("least")).agg(
         F.collect_list(F.struct("anchor", "piece", "times", F.col("at.start").alias("start"), F.col("at.n_starts").alias("n_starts"))).alias("pieces"))

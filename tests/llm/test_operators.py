@@ -170,6 +170,31 @@ def test_repeated_words_against_all_runs(spark):
     assert [r["text"].split() for r in left.orderBy("doc_id").collect()] == want
 
 
+def test_notice_in_many_texts_does_not_fill_one_task(spark, monkeypatch):
+    """Made-up texts end in one notice of 390 bytes; some also share what stands before it. The pieces
+    that are searched together stay few, and all that repeats is found."""
+    notice = prose(200, 1)[:390]
+    texts = [f"{prose(60, 100 + i // 2 if i < 6 else 100 + i)} {notice} {prose(60, 500 + i)}" for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(repeated_passages, "CROWD", 8)
+    met, search = spark.sparkContext.accumulator(0), repeated_passages.search
+
+    def counted(batches, **options):
+        def seen():
+            for batch in batches:
+                most = Counter(batch["anchor"].to_pylist()).most_common(1)
+                met.add(sum(n > 8 for _, n in most))
+                yield batch
+        return search(seen(), **options)
+
+    monkeypatch.setattr(repeated_passages, "search", counted)
+    rows = {r["doc_id"]: r["n_removed"] for r in repeated_passages.digests(repeated_passages.find(docs)).collect()}
+    seen = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
+    want = {k: len({j for i in range(len(t) - 399) if seen[t[i:i + 400]] > 1 for j in range(i, i + 400)}) for k, t in enumerate(texts)}
+    assert rows == want and sum(n > 0 for n in want.values()) >= 6
+    assert met.value == 0
+
+
 def test_words_without_spaces():
     texts = pa.array(["one two", "三四 x五y", None, "é\n"])
     data, ends = repeated_passages.utf8_bytes(texts)
