@@ -20,22 +20,24 @@ from pyspark.sql import functions as F
 BUCKETS = 4096
 WORD = r"[\p{L}\p{N}]+"
 #: A paragraph without any of these is not looked at; every template has one.
-CUE = r"(?i)licen[sc]|copyright|rights reserved|public domain|permission"
+CUE = (r"(?i)licen[sc]|copyright|rights reserved|public domain|permission|redistribut|free software|creative commons"
+       r"|\b(apache|bsd|gnu|[al]?gpl|mit|cc0|cc[ -]by)(\b|v?[0-9])")
 UNKNOWN = "unknown"
 #: Wordings of short notices, by licence family.
 TEMPLATES = {
     "Apache": ["Licensed under the Apache License, Version 2.0", "Distributed under the Apache 2.0 license",
-               "You may not use this file except in compliance with the Apache License"],
+               "You may not use this file except in compliance with the Apache License", "Apache 2.0"],
     "MIT": ["Released under the MIT License", "This project is licensed under the terms of the MIT license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "BSD": ["Distributed under the BSD 3-Clause License", "Use of this source code is governed by a BSD-style license",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted under this license"],
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+            "BSD 3-Clause", "BSD 2-Clause"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3", "Released under the GPL license",
-            "This program is free software under the terms of the GNU General Public License"],
-    "CC BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC BY-SA": ["Licensed under CC BY-SA 4.0", "Available under the Creative Commons Attribution-ShareAlike License"],
-    "CC BY-NC": ["Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial License"],
-    "public domain": ["Dedicated to the public domain under CC0", "This work is in the public domain"],
+            "This program is free software under the terms of the GNU General Public License", "GNU GPL v3", "GPL v2"],
+    "CC BY": ["Licensed under CC BY 4.0", "CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC BY-SA": ["Licensed under CC BY-SA 4.0", "CC BY-SA 4.0", "Available under the Creative Commons Attribution-ShareAlike License"],
+    "CC BY-NC": ["Licensed under CC BY-NC 4.0", "CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial License"],
+    "public domain": ["Dedicated to the public domain under CC0", "CC0 1.0", "This work is in the public domain"],
     "all rights reserved": ["All rights reserved", "Copyright, all rights reserved, no part may be reproduced without permission"],
     UNKNOWN: ["The driver lost the license last year", "A licensed doctor must sign the form", "She asked for permission to leave",
               "The fishing license costs ten crowns", "The copyright office is closed on Monday", "The shop has a licence to sell wine",
@@ -72,7 +74,7 @@ def add_weight(weights, total, bucket):
 
 def scan(df: DataFrame, text_col: str = "text", keep: list[str] | None = None, least: float = 0.5,
          least_share: float = 0.6) -> DataFrame:
-    """A row for each paragraph (line) that mentions a licence, copyright or permission.
+    """A row for each paragraph (line) that mentions a licence by name or by its usual words.
 
     Columns: ``row`` (a struct of the input's columns), ``paragraph`` (its number, from 0),
     ``family``, ``probability`` and ``confirmed``. The family is ``unknown`` below ``least``, or

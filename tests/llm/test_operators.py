@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -263,6 +264,19 @@ def test_licence_families(spark):
     same(found, [(1, 1, "MIT"), (2, 0, "unknown"), (5, 0, "GPL")])
 
 
+def test_standard_notices(spark):
+    notices = [("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+               ("GPL", "GNU GPL v3"), ("CC BY-SA", "CC BY-SA 4.0"), ("CC BY", "CC BY 4.0"), ("CC BY-NC", "CC BY-NC 4.0"), ("Apache", "Apache 2.0"), ("public domain", "CC0 1.0"),
+               ("Apache", 'Licensed under the Apache License, Version 2.0 (the "License");'), ("BSD", "BSD 3-Clause"),
+               ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                       "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+               ("unknown", "An Apache helicopter landed at noon."), ("unknown", "She studied at MIT for two years.")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(notices)], "doc_id long, text string")
+    found = licence_scan.scan(docs).select("row.doc_id", "family").collect()
+    same(found, [(i, family) for i, (family, _) in enumerate(notices)])
+    assert all(re.search(licence_scan.CUE, t) for texts in licence_scan.TEMPLATES.values() for t in texts)
+
+
 def test_quality_verdicts(spark, odd):
     """Made-up junk is told from prose by both models."""
     rng = random.Random(3)
