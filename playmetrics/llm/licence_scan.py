@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
@@ -23,6 +23,8 @@ WORD = r"[\p{L}\p{N}]+"
 CUE = (r"(?i)licen[sc]|copyright|rights reserved|public domain|permission|redistribut|free software|creative commons"
        r"|\b(apache|bsd|gnu|[al]?gpl|mit|cc0|cc[ -]by)(\b|v?[0-9])")
 UNKNOWN = "unknown"
+#: Words, and lines, on each side of a line's end that a wrapped notice is looked for in; no template is longer.
+REACH = 25
 #: Wordings of short notices, by licence family.
 TEMPLATES = {
     "Apache": ["Licensed under the Apache License, Version 2.0", "Distributed under the Apache 2.0 license",
@@ -72,22 +74,12 @@ def add_weight(weights, total, bucket):
     return total + F.element_at(weights, bucket)
 
 
-def scan(df: DataFrame, text_col: str = "text", keep: list[str] | None = None, least: float = 0.5,
-         least_share: float = 0.6) -> DataFrame:
-    """A row for each paragraph (line) that mentions a licence by name or by its usual words.
-
-    Columns: ``row`` (a struct of the input's columns), ``paragraph`` (its number, from 0),
-    ``family``, ``probability`` and ``confirmed``. The family is ``unknown`` below ``least``, or
-    if under ``least_share`` of the terms of each of its templates occur. Null texts have no
-    paragraphs.
-    """
+def judged(df: DataFrame, least: float, least_share: float) -> DataFrame:
+    """Add ``family``, ``probability`` and ``confirmed`` for the column ``words``."""
     names, weights = list(TEMPLATES), train()
     columns = [F.from_json(F.lit(json.dumps(np.round(w, 4).tolist())), "array<double>") for w in weights[:-1].T]  # constants
-    lines = df.filter(df[text_col].rlike(CUE)).select(
-        F.struct(*[df[c] for c in (df.columns if keep is None else keep)]).alias("row"), F.posexplode(F.split(df[text_col], "\n")).alias("paragraph", "line"))
-    words = F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0)
     pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
-    found = lines.filter(F.col("line").rlike(CUE)).withColumn("words", words).withColumn("terms", F.array_distinct(F.concat("words", pairs)))
+    found = df.withColumn("terms", F.array_distinct(F.concat("words", pairs)))
     found = found.withColumn("buckets", F.transform("terms", lambda t: (F.crc32(t) % BUCKETS + 1).cast("int")))
     logits = [F.aggregate("buckets", F.lit(float(constant)), partial(add_weight, column)) for constant, column in zip(weights[-1], columns)]
     found = found.withColumn("logits", F.array(*logits))
@@ -98,4 +90,42 @@ def scan(df: DataFrame, text_col: str = "text", keep: list[str] | None = None, l
               for n in names if n != UNKNOWN}
     share = F.coalesce(*[F.when(F.col("best") == n, s) for n, s in shares.items()], F.lit(0.0))
     found = found.withColumn("confirmed", (F.col("probability") >= least) & (share >= least_share))
-    return found.select("row", "paragraph", F.when(F.col("confirmed"), F.col("best")).otherwise(UNKNOWN).alias("family"), "probability", "confirmed")
+    family = F.when(F.col("confirmed"), F.col("best")).otherwise(UNKNOWN).alias("family")
+    # Spark would copy the formulas into each later use of their results, but not past explode.
+    return found.select(F.explode(F.array(F.struct(*df.columns, family, "probability", "confirmed"))).alias("judged")).select("judged.*")
+
+
+def words_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
+def following(lines: Column, i: Column) -> Column:
+    """The lines after line ``i``, from 0, up to one without words, and without comment marks."""
+    lines = F.transform(F.slice(lines, i + 2, REACH), lambda x: F.regexp_replace(F.substring(x, 1, 1_000), r"^[^\p{L}\p{N}]+", ""))
+    return F.translate(F.substring_index(F.array_join(lines, "\n"), "\n\n", 1), "\n", " ")
+
+
+def scan(df: DataFrame, text_col: str = "text", keep: list[str] | None = None, least: float = 0.5,
+         least_share: float = 0.6) -> DataFrame:
+    """A row for each line that mentions a licence by name or by its usual words, and for each line
+    where a notice begins that is wrapped over several lines.
+
+    Columns: ``row`` (a struct of the input's columns), ``paragraph`` (the line's number, from 0),
+    ``family``, ``probability`` and ``confirmed``. The family is ``unknown`` below ``least``, or
+    if under ``least_share`` of the terms of each of its templates occur. Null texts have no
+    paragraphs.
+    """
+    kept = F.struct(*[df[c] for c in (df.columns if keep is None else keep)]).alias("row")
+    texts = df.filter(df[text_col].rlike(CUE)).select(kept, F.split(df[text_col], "\n").alias("lines"))
+    lines = texts.select("row", F.posexplode(F.transform("lines", lambda x, i: F.struct(x.alias("line"), following(F.col("lines"), i).alias("next")))).alias("paragraph", "at"))
+    lines = lines.select("row", "paragraph", "at.line", "at.next").filter(F.col("line").rlike(CUE) | F.col("line").rlike(WORD) & F.concat_ws(" ", F.substring("line", -1_000, 1_000), "next").rlike(CUE))
+
+    own = judged(lines.withColumn("words", words_of(F.col("line"))), least, least_share)
+    own = own.select("row", "paragraph", "line", "next", F.struct("family", "probability", "confirmed").alias("own"), F.slice(F.reverse("words"), 1, REACH).alias("tail"))
+    after = judged(own.withColumn("words", F.slice(words_of(F.col("next")), 1, REACH)), least, least_share)
+    after = after.select("row", "paragraph", "line", "own", "tail", F.col("words").alias("rest"), F.when(F.col("next").rlike(CUE), F.col("family")).otherwise(UNKNOWN).alias("later"))
+    both = judged(after.withColumn("words", F.concat(F.reverse("tail"), "rest")), least, least_share)
+    # A notice that the following lines state without this one begins there.
+    wrapped = ~F.col("own.confirmed") & F.col("confirmed") & (F.size("rest") > 0) & (F.col("family") != F.col("later"))
+    both = both.withColumn("found", F.when(wrapped, F.struct("family", "probability", "confirmed")).otherwise(F.col("own")))
+    return both.filter(wrapped | F.col("line").rlike(CUE)).select("row", "paragraph", "found.*")

@@ -277,6 +277,16 @@ def test_standard_notices(spark):
     assert all(re.search(licence_scan.CUE, t) for texts in licence_scan.TEMPLATES.values() for t in texts)
 
 
+def test_wrapped_notices(spark):
+    texts = ["# Use of this source\n# code is governed by a BSD-style\n# license that can be found in the LICENSE file.",
+             "The tool is small. This work is\nlicensed under a Creative\nCommons Attribution 4.0\nInternational License.",
+             " * Permission is hereby granted, free\n * of charge, to any person\n * obtaining a copy of this software\n",
+             "Intro\nReleased under the MIT License.\nThe End", "She asked for\npermission to leave.", "This work is in the\n\npublic\n\ndomain"]
+    found = licence_scan.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    named = found.filter("confirmed").select("row.doc_id", "family").collect()
+    same(named, [(0, "BSD"), (1, "CC BY"), (2, "MIT"), (3, "MIT")])
+
+
 def test_quality_verdicts(spark, odd):
     """Made-up junk is told from prose by both models."""
     rng = random.Random(3)
