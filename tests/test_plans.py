@@ -73,3 +73,8 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, sf0001, name):
         spark.conf.set("spark.sql.session.timeZone", old_tz)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
     assert other == base
+
+
+@pytest.mark.parametrize("name", ["duplicate_readings_hourly", "duplicate_readings_daily"])
+def test_repeated_readings_of_one_key_need_not_meet_in_one_task(spark, sf0001, name):
+    assert "Window" not in _plan(getattr(jobs, name)(spark, sf0001))
