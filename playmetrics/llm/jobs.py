@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.llm import bpe, decontamination, language_id, licence_scan, quality_model, quality_rules, token_codes, toxicity
+from playmetrics.llm import bpe, collocations, decontamination, fill_in_middle, language_id, licence_scan, quality_model, quality_rules, secret_scan, token_codes, toxicity
 from playmetrics.llm import near_duplicates as near_duplicate_sets
 from playmetrics.llm import repeated_passages as passages
 from playmetrics.settings import job_dir, new_run_id
@@ -99,3 +99,26 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that stand elsewhere too."""
     return passages.digests(passages.find(table(spark, folder, "documents"), keep=["doc_id"]))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at line ends and rearranged, and the digest of the text rebuilt from that."""
+    made = fill_in_middle.transform(table(spark, folder, "documents"), keep=["doc_id"])
+    again = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return made.select("row.doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(again, 256).alias("restored_sha256"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(table(spark, folder, "documents")).withColumnRenamed("group", "lang")
+
+
+def secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """The secrets in every document. With the folder of an earlier run's ``ledger`` only new texts and
+    new rules are scanned; without it, everything is."""
+    book = secret_scan.Ledger(spark, ledger or job_dir(spark, "secret_ledger", new_run_id()))
+    found = secret_scan.scan(table(spark, folder, "documents"), book, keep=["doc_id"])
+    base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secret_scan.BASE_RULES]))
+    counts = [F.size(F.filter("spans", lambda s, kind=r.kind: s["kind"] == kind)).cast("long").alias(f"n_{r.kind}") for r in secret_scan.BASE_RULES]
+    return found.select("row.doc_id", *counts, F.sha2(secret_scan.written(base), 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
