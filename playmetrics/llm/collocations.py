@@ -5,10 +5,10 @@ phrase, padded where a clause ends. Only these longest windows are counted. The
 is the sum over all windows that begin with it, which is what Spark's ROLLUP over the window's columns
 gives, down to single words and the number of all words.
 
-Most windows are too rare to matter. A first pass therefore counts the phrases of two words and more in a
-table of fixed size, by hash. A phrase whose cell stays under the threshold is rare for certain, and so
-is all that continues it: the second pass pads its windows from there on, so that they merge with others.
-No frequent phrase loses an occurrence, whatever falls into its cell.
+Most windows are too rare to matter. A first pass therefore counts words and phrases in a table of fixed
+size, by hash. A phrase whose cell stays under the threshold is rare for certain, and so is all that
+contains it: the second pass pads windows from there on, so that they merge with others. No frequent
+phrase loses an occurrence, whatever falls into its cell.
 """
 
 from __future__ import annotations
@@ -26,17 +26,17 @@ from playmetrics.llm.components import saved
 from playmetrics.llm.rolling import STEP, Stretches, mix
 
 #: Cells of the table of the first pass, in pieces that are added up separately.
-CELL_BITS, PIECE_BITS = 25, 17
+CELL_BITS, PIECE_BITS = 26, 17
 #: Texts are cut into windows in blocks of this many bytes, and cells are counted so many at a time.
-WINDOW_BYTES, CELL_ROWS = 4 << 20, 1 << 22
+WINDOW_BYTES, CELL_ROWS = 2 << 20, 1 << 22
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 GAPS = BREAKS | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 
 
 def windows(groups: pa.Array, texts: pa.Array, longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of some texts; for each place of a word the numbers of the words of its window
-    (a column for each, -1 where the clause has ended); the hashes of the window's first 2, 3, ... words
-    and their group; and the text of each place."""
+    (a row for each, -1 where the clause has ended); the hashes of the window's first 1, 2, ... words and their
+    group; and the text of each place."""
     data, ends = utf8_bytes(pc.ascii_lower(pc.fill_null(texts, "")))
     inside = ~GAPS[data]
     first = inside.copy()
@@ -54,14 +54,12 @@ def windows(groups: pa.Array, texts: pa.Array, longest: int) -> tuple[pa.Array,
     spelled, stops = utf8_bytes(distinct)
     hashes = np.append(Stretches(spelled).hashes(stops[:-1], stops[1:]), np.uint64(0))
     named, stops = utf8_bytes(groups)
-    prefix = Stretches(named).hashes(stops[:-1], stops[1:])[owner] + hashes[numbers]
-    columns, prefixes = np.full((longest, len(starts)), -1, np.int32), np.zeros((longest - 1, len(starts)), np.uint64)
-    columns[0] = numbers
-    for k in range(1, min(longest, len(starts))):
-        columns[k, :-k] = np.where(clause[k:] == clause[:-k], numbers[k:], -1)
-    for k in range(1, longest):
-        prefix = mix(prefix * STEP + hashes[columns[k]])
-        prefixes[k - 1] = prefix
+    prefix = Stretches(named).hashes(stops[:-1], stops[1:])[owner]
+    columns, prefixes = np.full((longest, len(starts)), -1, np.int32), np.zeros((longest, len(starts)), np.uint64)
+    for k in range(min(longest, len(starts))):
+        columns[k, :len(starts) - k] = np.where(clause[k:] == clause[:len(starts) - k], numbers[k:], -1)
+    for k in range(longest):
+        prefixes[k] = prefix = mix(prefix * STEP + hashes[columns[k]])
     return distinct, columns, prefixes, owner
 
 
@@ -82,7 +80,7 @@ def frequent_cells(texts: DataFrame, longest: int, least: int) -> np.ndarray:
 
         for block in blocks(batches, max_bytes=WINDOW_BYTES):
             _, columns, prefixes, _ = windows(block["group"], block["text"], longest)
-            waiting.append(cell(prefixes[columns[1:] >= 0]))
+            waiting.append(cell(prefixes[columns >= 0]))
             size += len(waiting[-1])
             if size > CELL_ROWS:
                 add()
@@ -127,8 +125,10 @@ def phrase_counts(df: DataFrame, group_col: str = "lang", text_col: str = "text"
         for block in blocks(batches, max_bytes=WINDOW_BYTES):
             distinct, columns, prefixes, owner = windows(block["group"], block["text"], longest)
             cells = cell(prefixes)
-            rare = ~np.logical_and.accumulate(frequent[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1, axis=0).astype(bool)
-            columns[1:][rare] = -1
+            kept = np.logical_and.accumulate((columns >= 0) & (frequent[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1), axis=0).sum(0)
+            for _ in range(longest - 1):  # no longer than the next word's window allows
+                kept[:-1] = np.minimum(kept[:-1], kept[1:] + 1)
+            columns[kept <= np.arange(longest)[:, None]] = -1
             found = block["group"].dictionary_encode()
             table = pa.table([found.indices.take(pa.array(owner)), *columns], names=["group", *names])
             table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
@@ -139,6 +139,7 @@ def phrase_counts(df: DataFrame, group_col: str = "lang", text_col: str = "text"
                                                   table["count_all"].combine_chunks()], names=["group", *names, "n"])
 
     counted = texts.mapInArrow(count, ", ".join(["`group` string", *[f"{w} string" for w in names], "n long"]))
+    counted = counted.groupBy("group", *names).agg(F.sum("n").alias("n"))  # ROLLUP copies every row that it is given
     sums = counted.rollup("group", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     words = F.array_compact(F.array(*names))
     whole = F.col("left_out") == (1 << longest) - 1

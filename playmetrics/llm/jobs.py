@@ -120,5 +120,5 @@ def secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> Data
     book = secret_scan.Ledger(spark, ledger or job_dir(spark, "secret_ledger", new_run_id()))
     found = secret_scan.scan(table(spark, folder, "documents"), book, keep=["doc_id"])
     base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secret_scan.BASE_RULES]))
-    counts = [F.size(F.filter("spans", lambda s, kind=r.kind: s["kind"] == kind)).cast("long").alias(f"n_{r.kind}") for r in secret_scan.BASE_RULES]
+    counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", r.kind))).cast("long").alias(f"n_{r.kind}") for r in secret_scan.BASE_RULES]
     return found.select("row.doc_id", *counts, F.sha2(secret_scan.written(base), 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
