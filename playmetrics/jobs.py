@@ -14,11 +14,13 @@ from playmetrics.plans import enriched as enriched_plan
 from playmetrics.plans.facts import daily_part, hourly_part, player_count_fact_by_feed
 from playmetrics.plans.reports import checks, genres, portfolio, prices, series
 from playmetrics.plans.star import Star
-from playmetrics.schemas import PLAYER_DAILY, PLAYER_HOURLY
+from playmetrics.schemas import PLAYER_DAILY, PLAYER_HOURLY, RAW_TABLES
 from playmetrics.settings import job_dir, new_run_id
 from playmetrics.sinks.tables import TableStore
 from playmetrics.sources import catalog as catalog_source
+from playmetrics.sources.files import input_version, resumable_checkpoint
 from playmetrics.sources.raw import load_raw
+from playmetrics.streaming.backfill import PublishedDays, repair_late_days
 from playmetrics.streaming.enriched_stream import EnrichedStream
 from playmetrics.streaming.hourly_rollup import HourlyRollup, stream_table
 from playmetrics.streaming.upsert import KeyedReadings
@@ -504,29 +506,41 @@ def app_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------------------------
-def _stream_state(spark: SparkSession, job: str) -> str:
-    return job_dir(spark, job, new_run_id())
+def _stream_state(spark: SparkSession, job: str, raw_dir: str, *tables: str) -> str:
+    """The state folder of a stream that ends with its input: the same for the same files, so that a run
+    after a stop goes on from the checkpoint, and a new one once files are added or replaced."""
+    version = input_version(spark, *[f"{raw_dir.rstrip('/')}/{t}.parquet" for t in tables])
+    return job_dir(spark, job, _folder_key(raw_dir), version)
 
 
 def stream_hourly_to_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream the hourly feed through the roll-up to the end of the input and return the
-    final daily means (late readings go to the side table ``<state>/late``)."""
+    final daily means (late readings go to the side table ``<state>/late``). Called again after a
+    stop, it goes on from its checkpoint."""
     rollup = HourlyRollup(spark, stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY),
-                          _stream_state(spark, "stream_hourly_to_daily"))
+                          _stream_state(spark, "stream_hourly_to_daily", raw_dir, "player_hourly"))
     rollup.run_to_end()
     return rollup.days()
 
 
+def late_reading_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the roll-up's daily means, repair the days that late readings fall on, and return
+    those days with their value before and after."""
+    table = PublishedDays(spark, job_dir(spark, "late_reading_backfill", _folder_key(raw_dir), new_run_id()))
+    table.add(stream_hourly_to_daily(spark, raw_dir))
+    return repair_late_days(load_raw(spark, raw_dir).player_hourly, table)
+
+
 def stream_player_counts_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream both feeds through the enriched view to the end of the input and return the
     appended table. The dimension and price tables are written once and joined statically."""
-    state = _stream_state(spark, "stream_player_counts_enriched")
+    state, run = _stream_state(spark, "stream_player_counts_enriched", raw_dir, *RAW_TABLES), new_run_id()
     st = _star(spark, raw_dir)
     dims = {}
     for name, df in (("apps", st.apps), ("developers", st.developers), ("languages", st.languages),
                      ("publishers", st.publishers), ("prices", st.prices)):
-        df.write.mode("errorifexists").parquet(f"{state}/dims/{name}")
-        dims[name] = spark.read.parquet(f"{state}/dims/{name}")
+        df.write.mode("errorifexists").parquet(f"{state}/dims/{run}/{name}")
+        dims[name] = spark.read.parquet(f"{state}/dims/{run}/{name}")
     stream = EnrichedStream(
         spark,
         stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY),
@@ -540,10 +554,11 @@ def stream_player_counts_enriched(spark: SparkSession, raw_dir: str) -> DataFram
 def hourly_reading_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge the hourly feed, as a stream, into a keyed table where the latest received
     reading per app and time wins; returns the table's final state. Called again, it goes on from
-    its checkpoint and merges what has arrived since into the same table."""
+    its checkpoint and merges what has arrived since into the same table. If a file was replaced, all
+    files are merged again, which changes nothing but what is new."""
     state = job_dir(spark, "hourly_reading_upsert", _folder_key(raw_dir))
     table = KeyedReadings(spark, f"{state}/table")
     query = table.merge_stream(stream_table(spark, raw_dir, "player_hourly", PLAYER_HOURLY, max_files=64),
-                               f"{state}/checkpoints/merge")
+                               resumable_checkpoint(spark, f"{raw_dir.rstrip('/')}/player_hourly.parquet", state))
     query.awaitTermination()
     return table.read()

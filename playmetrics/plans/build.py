@@ -29,6 +29,10 @@ class RejectedLinesError(RuntimeError):
     """A strict build found catalogue lines the app dimension cannot take."""
 
 
+class IncompleteStoreError(LookupError):
+    """The store lacks tables that only a whole build writes."""
+
+
 # The fact table is stored in one folder per ISO year, so queries on a period read only the
 # years they need.
 PARTITIONING = {"t_player_counts": ("year",)}
@@ -95,16 +99,27 @@ def build_star_schema(spark: SparkSession, raw: RawTables, out_dir: str, strict:
 
 def refresh_table(spark: SparkSession, raw: RawTables, out_dir: str, name: str) -> None:
     """Replace one stored table by what the raw tables give now; the other eight stay. Readers see
-    the old table until the new one is whole."""
-    run = TableStore(spark, out_dir).begin()
+    the old table until the new one is whole. A store without a whole build is refused, as one new
+    table could not be read with the others."""
+    store = TableStore(spark, out_dir)
+    committed_tables(store)
+    run = store.begin()
     run.write_table(name, Star(raw).tables()[name], STAR_TABLES[name], PARTITIONING.get(name, ()))
     run.commit()
 
 
-def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Register the latest committed tables and the enriched view as temporary views and
-    return ``relation, row_count`` for the ten relations."""
-    commit = store.latest()
+def committed_tables(store: TableStore) -> dict[str, str]:
+    """The folders of the current tables, all nine of them."""
+    commit = store.latest() or {}
+    missing = [name for name in STAR_TABLES if name not in commit]
+    if missing:
+        raise IncompleteStoreError(f"build the star schema first: {store.root} has no {', '.join(missing)}")
+    return commit
+
+
+def define_views(spark: SparkSession, store: TableStore) -> None:
+    """Register the latest committed tables and the enriched view as temporary views."""
+    commit = committed_tables(store)
     tables = {name: store.read(name, schema, commit) for name, schema in STAR_TABLES.items()}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
@@ -113,9 +128,37 @@ def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
         spark.table("t_app_languages_info"), spark.table("t_publisher_info"), spark.table("t_price_info"),
     )
     view.createOrReplaceTempView(ENRICHED_VIEW)
+
+
+# The list price, by relation: what a refresh of the prices changes.
+LIST_PRICE = {"t_price_info": "Initialprice", ENRICHED_VIEW: "original_price"}
+
+
+def relation_counts(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Define the views and return ``relation, row_count, priced_count`` for the ten relations;
+    ``priced_count`` counts rows with a list price, and is null for relations without one."""
+    define_views(spark, store)
     counts = None
     for name in [*STAR_TABLES, ENRICHED_VIEW]:
-        c = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("relation"), "row_count")
+        priced = F.count(LIST_PRICE[name]) if name in LIST_PRICE else F.lit(None).cast("long")
+        c = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"), priced.alias("priced_count")).select(
+            F.lit(name).alias("relation"), "row_count", "priced_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Define the views and return ``relation, row_count`` for the ten relations."""
+    return relation_counts(spark, store).select("relation", "row_count")
+
+
+def refresh_report(spark: SparkSession, raw: RawTables, out_dir: str, name: str) -> DataFrame:
+    """Replace one stored table and return, for each of the ten relations, its rows before and after and
+    those among them with a list price, as another session reads them:
+    ``relation, rows_before, rows_after, priced_before, priced_after``."""
+    before, after = spark.newSession(), spark.newSession()
+    # Counted lazily, but over the folders of the commit that is current now.
+    old = relation_counts(before, TableStore(before, out_dir)).withColumnsRenamed({"row_count": "rows_before", "priced_count": "priced_before"})
+    refresh_table(spark, raw, out_dir, name)
+    new = relation_counts(after, TableStore(after, out_dir)).withColumnsRenamed({"row_count": "rows_after", "priced_count": "priced_after"})
+    return old.join(new, "relation").select("relation", "rows_before", "rows_after", "priced_before", "priced_after")

@@ -2,12 +2,14 @@
 
 A ``TableStore`` is a folder of runs. Every run writes its tables as complete new Parquet
 folders under ``runs/<run_id>/`` and, only when all of them are written, appends one commit
-record to ``_commits``. Readers resolve each table through the latest committed run, so:
+record to ``_commits``, which names the tables of this run alone. Readers resolve each table through
+the last commit that names it, in the order in which the storage received the records, so:
 
 * a run stopped at any point leaves no visible trace (its folder has no commit record);
 * a table is never a mix of two runs, because a run never writes into another run's folder;
 * replacing a table is the single append of a commit record, which the Parquet committer
-  makes atomic.
+  makes atomic;
+* runs may overlap: a commit never repeats what it read before, so it undoes no other commit.
 
 Nothing is deleted. Old runs stay until an operator's retention policy removes them.
 """
@@ -86,12 +88,17 @@ class TableStore:
         return Run(self, new_run_id())
 
     def latest(self) -> dict[str, str] | None:
-        """Table name -> folder of the latest committed run, or None before the first."""
+        """Table name -> folder of the last commit that has it, or None before the first. The result
+        is one moment's view of all tables; there is one small record for each run."""
         if not parquet_exists(self.spark, self.commits_path):
             return None
         log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
-        row = log.orderBy(F.desc("run_id")).select("tables").first()
-        return None if row is None else json.loads(row["tables"])
+        # The storage's clock is the same for all writers; their own clocks only break ties.
+        records = log.select(F.col("_metadata.file_modification_time").alias("received"), "*").collect()
+        tables: dict[str, str] = {}
+        for record in sorted(records, key=lambda r: (r["received"], r["committed_at"], r["run_id"])):
+            tables |= json.loads(record["tables"])
+        return tables or None
 
     def read(self, name: str, schema: T.StructType | None = None, tables: dict[str, str] | None = None) -> DataFrame:
         """The latest committed version of a table, under ``schema`` if given. ``tables``, a result
@@ -144,9 +151,8 @@ class Run:
     def commit(self) -> None:
         """Make this run's tables the current ones (one appended commit record). Tables that the
         run did not write stay as they are."""
-        tables = {**(self.store.latest() or {}), **self.tables}
         record = self.store.spark.createDataFrame(
-            [(self.run_id, datetime.now(timezone.utc), json.dumps(tables, sort_keys=True))],
+            [(self.run_id, datetime.now(timezone.utc), json.dumps(self.tables, sort_keys=True))],
             _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.store.commits_path)

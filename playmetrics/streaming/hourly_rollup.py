@@ -5,10 +5,10 @@ as UTC) plus the lateness bound. Late readings are not guessed at by the waterma
 identified row by row from ``received_at`` and written to a side table, and the on-time
 readings are aggregated per app and day.
 
-The watermark only decides when a day is final.It follows the time of receipt,
-not the readings' own days: a day is closed and emitted, once, within an hour after a reading
+The watermark only decides when a day is final. It follows the time of receipt of on-time readings,
+not the readings' own days: a day is closed and emitted, once, within an hour after an on-time reading
 has been received beyond the day's lateness bound. A reading that is dated ahead of its receipt
-closes nothing. Results therefore do not depend on how arrivals are batched, as long as files
+closes nothing, and neither does one with a wrong, later time of receipt: it counts as late. Results therefore do not depend on how arrivals are batched, as long as files
 arrive in the order their readings were received (the feed's delivery order).
 
 A bounded backfill ends with an end-of-input marker (``close_input``): one row dated at the
@@ -66,7 +66,7 @@ def daily_means_stream(readings: DataFrame, lateness_hours: int = LATENESS_HOURS
     # the day itself and the lateness bound; its rows count nothing. Their app id is computed, as
     # Spark would drop the whole branch, and its watermark, for a constant that a filter excludes.
     set_back = F.expr(f"INTERVAL {24 + lateness_hours} HOURS 1 SECOND")
-    clock = readings.where(F.col("received_at").isNotNull()).select(
+    clock = _with_timing(readings, lateness_hours).where(F.col("on_time")).select(
         (F.col("app_id") * 0 + MARKER_APP_ID).alias("app_id"), F.date_trunc("HOUR", F.col("received_at") - set_back).alias("day_ts"),
         F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("Playercount"),
     ).withWatermark("day_ts", "0 seconds")

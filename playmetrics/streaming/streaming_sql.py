@@ -38,3 +38,16 @@ SELECT app_id, reading_time, Playercount, received_at FROM (
   WHERE app_id IS NOT NULL AND TRY_CAST(Time AS TIMESTAMP) IS NOT NULL)
 WHERE rn = 1
 """
+
+LATE_READING_BACKFILL_SQL = f"""
+WITH timed AS (
+  SELECT app_id AS appid, CAST(TRY_CAST(Time AS TIMESTAMP) AS DATE) AS date, Playercount,
+         timezone('UTC', received_at) > CAST(CAST(TRY_CAST(Time AS TIMESTAMP) AS DATE) AS TIMESTAMP)
+                                        + INTERVAL {LATENESS_HOURS + 24} HOUR AS late
+  FROM player_hourly)
+SELECT appid, date, CAST(round_even(avg(Playercount) FILTER (NOT late), 0) AS DOUBLE) AS published_players,
+       CAST(round_even(avg(Playercount), 0) AS DOUBLE) AS corrected_players,
+       count(Playercount) FILTER (late) AS late_count
+FROM timed WHERE appid IS NOT NULL AND date IS NOT NULL
+GROUP BY 1, 2 HAVING count(Playercount) FILTER (late) > 0
+"""

@@ -9,7 +9,7 @@ import pytest
 
 from playmetrics.sources.raw import load_raw
 from playmetrics import jobs
-from playmetrics.plans.build import RejectedLinesError, build_star_schema
+from playmetrics.plans.build import IncompleteStoreError, RejectedLinesError, build_star_schema, refresh_table
 from playmetrics.schemas import ENRICHED_VIEW, STAR_TABLES
 from playmetrics.sinks.tables import TableStore
 from playmetrics.sources.raw import CATALOG_CSV_FILES, CSV_FILES, RawTables, load_raw, load_raw_csv
@@ -170,3 +170,30 @@ def test_latin1_files_are_read_in_their_encoding(spark, scratch_dir):
         f.write("id,name\n1,Kr\u00e4hen\n2,B\\xfcro\n".encode("latin-1"))
     rows = read_csv_headered(spark, f"{scratch_dir}/names.csv", encoding="ISO-8859-1").collect()
     assert sorted(map(tuple, rows)) == [("1", "Kr\u00e4hen"), ("2", "B\u00fcro")]
+
+
+def test_overlapping_refreshes_both_survive_and_an_empty_store_is_refused(spark, sf0001, scratch_dir):
+    raw, root = load_raw(spark, sf0001), f"{scratch_dir}/store"
+    with pytest.raises(IncompleteStoreError):
+        refresh_table(spark, raw, root, "t_price_info")
+    store = TableStore(spark, root)
+    assert store.latest() is None
+
+    whole = store.begin()  # begins first, ends between the two refreshes
+    one, two = store.begin(), store.begin()
+    for name in STAR_TABLES:
+        whole.write_table(name, spark.createDataFrame([("whole",)], "writer string"))
+    one.write_table("t_price_info", spark.createDataFrame([("one",)], "writer string"))
+    two.write_table("t_dev_info", spark.createDataFrame([("two",)], "writer string"))
+    for run in (one, whole, two):
+        run.commit()
+    current = {name: store.read(name).first()["writer"] for name in STAR_TABLES}
+    assert current == {name: "two" if name == "t_dev_info" else "whole" for name in STAR_TABLES}
+    one.commit()
+    assert store.read("t_price_info").first()["writer"] == "one"
+    assert store.read("t_dev_info").first()["writer"] == "two"
+
+
+def test_prices_are_refreshed_in_the_stored_view(spark, sf0001, scratch_dir):
+    assert jobs.build_star_schema(spark, sf0001).count() == 10
+    assert bag(jobs.refresh_prices(spark, sf0001).collect()) == bag(jobs.publish_views(spark, sf0001).collect())

@@ -15,7 +15,8 @@ from tests.helpers import bag
 
 # Jobs that write or stream as part of running; their plans are checked through the jobs
 # they are made of.
-_ACTIVE = {"build_star_schema", "stream_hourly_to_daily", "stream_player_counts_enriched", "hourly_reading_upsert"}
+_ACTIVE = {"build_star_schema", "refresh_prices", "stream_hourly_to_daily", "stream_player_counts_enriched",
+           "hourly_reading_upsert", "late_reading_backfill"}
 # The one job that runs a (vectorised) Python step: Unicode NFKC normalisation of names.
 _PYTHON_ALLOWED = {"name_collisions_normalised"}
 
@@ -25,6 +26,12 @@ NAMES = sorted(
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def built(spark, sf0001):
+    """Some jobs read what the build has stored."""
+    jobs.build_star_schema(spark, sf0001)
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with redirect_stdout(buf):

@@ -177,3 +177,73 @@ def test_streams_read_single_file_and_folder_tables_alike(spark, sf0001, scratch
     as_files = bag(jobs.stream_hourly_to_daily(spark, sf0001).collect())
     as_folders = bag(jobs.stream_hourly_to_daily(spark, folder).collect())
     assert as_folders == as_files and len(as_files) > 0
+
+
+def _write_in_parts(spark, rows, folder: str, parts: int) -> None:
+    os.makedirs(folder)
+    for i in range(parts):
+        chunk = rows[i * len(rows) // parts:(i + 1) * len(rows) // parts]
+        pq.write_table(spark.createDataFrame(chunk, PLAYER_HOURLY).toArrow(), f"{folder}/{i}.parquet")
+        os.utime(f"{folder}/{i}.parquet", (1_600_000_000 + i, 1_600_000_000 + i))
+
+
+def test_a_wrong_time_of_receipt_loses_no_other_reading(spark, scratch_dir):
+    """Made-up readings of two apps; the collector stamped one of them years ahead."""
+    rows = [(app, f"2020-03-0{d} {h}:00:00", 10.0 * d + h, datetime.datetime(2020, 3, d, h, 5))
+            for d in range(1, 7) for h in (10, 20) for app in (1, 2)]
+    rows[1] = (*rows[1][:3], datetime.datetime(2030, 1, 1))
+    results = []
+    for parts in (1, 3, len(rows)):
+        _write_in_parts(spark, rows, f"{scratch_dir}/in{parts}", parts)
+        rollup = HourlyRollup(spark, _stream(spark, f"{scratch_dir}/in{parts}"), f"{scratch_dir}/state{parts}")
+        rollup.run_to_end()
+        assert rollup.late().count() == 1
+        results.append(bag(rollup.days().collect()))
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == 12
+
+
+def test_late_readings_repair_their_days_once(spark, scratch_dir):
+    """Made-up readings: a late one on a known day, one on a day of its own, and one without a count."""
+    from playmetrics.streaming.backfill import PublishedDays, repair_late_days
+
+    def at(d):
+        return datetime.datetime(2020, 3, d, 12)
+    readings = spark.createDataFrame([
+        (1, "2020-03-01 10:00:00", 10.0, at(1)), (1, "2020-03-01 11:00:00", 20.0, at(9)), (1, "2020-03-02 10:00:00", 7.0, at(2)),
+        (2, "2020-03-03T10:00:00", 5.0, at(8)), (2, "2020-03-02 10:00:00", None, at(8)), (None, "2020-03-02 10:00:00", 1.0, at(8)),
+    ], PLAYER_HOURLY)
+    table = PublishedDays(spark, f"{scratch_dir}/days")
+    table.add(spark.createDataFrame([(1, datetime.date(2020, 3, 1), 10.0, 1), (1, datetime.date(2020, 3, 2), 7.0, 1)],
+                                    "appid long, date date, Playercount double, readings long"))
+    first = bag(repair_late_days(readings, table).collect())
+    assert first == bag([(1, datetime.date(2020, 3, 1), 10.0, 15.0, 1), (2, datetime.date(2020, 3, 3), None, 5.0, 1)])
+    repaired, stored = bag(table.read().collect()), spark.read.parquet(table.root).count()
+    assert repaired == bag([(1, datetime.date(2020, 3, 1), 15.0, 2), (1, datetime.date(2020, 3, 2), 7.0, 1), (2, datetime.date(2020, 3, 3), 5.0, 1)])
+    assert {r["published_players"] == r["corrected_players"] for r in repair_late_days(readings, table).collect()} == {True}
+    assert bag(table.read().collect()) == repaired
+    assert spark.read.parquet(table.root).count() == stored
+
+
+def test_upsert_merges_a_replaced_and_an_added_file(spark, scratch_dir):
+    """Made-up readings in a file that is replaced by a longer one."""
+    from playmetrics import jobs
+
+    rows = [(1, f"2020-03-0{d} 10:00:00", float(d), datetime.datetime(2020, 3, d, 11)) for d in range(1, 7)]
+    folder, one = f"{scratch_dir}/player_hourly.parquet", f"{scratch_dir}/player_hourly.parquet/0.parquet"
+    _write_in_parts(spark, rows[:2], folder, 1)
+    assert jobs.hourly_reading_upsert(spark, scratch_dir).count() == 2
+    pq.write_table(spark.createDataFrame(rows[:4], PLAYER_HOURLY).toArrow(), one)
+    assert jobs.hourly_reading_upsert(spark, scratch_dir).count() == 4
+    pq.write_table(spark.createDataFrame(rows[4:], PLAYER_HOURLY).toArrow(), f"{folder}/1.parquet")
+    assert jobs.hourly_reading_upsert(spark, scratch_dir).count() == 6
+    assert jobs.hourly_reading_upsert(spark, scratch_dir).count() == 6
+    checkpoints = os.listdir(os.path.join(_state_of(spark, scratch_dir), "checkpoints"))
+    assert len(checkpoints) == 2  # the added file went on from the second
+
+
+def _state_of(spark, raw_dir: str) -> str:
+    from playmetrics.jobs import _folder_key
+    from playmetrics.settings import job_dir
+
+    return job_dir(spark, "hourly_reading_upsert", _folder_key(raw_dir))
