@@ -8,11 +8,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import cleaning, quality
-from playmetrics.plans import build, dimensions
+from playmetrics.operators import cleaning, keys, quality
+from playmetrics.plans import build, dimensions, success
 from playmetrics.plans import enriched as enriched_plan
 from playmetrics.plans.facts import daily_part, hourly_part, player_count_fact_by_feed
-from playmetrics.plans.reports import checks, genres, portfolio, prices, series
+from playmetrics.plans.periods import DailySummaries
+from playmetrics.plans.reports import checks, genres, portfolio, prices, series, similarity, trends
 from playmetrics.plans.star import Star
 from playmetrics.schemas import PLAYER_DAILY, PLAYER_HOURLY, RAW_TABLES
 from playmetrics.settings import job_dir, new_run_id
@@ -307,6 +308,21 @@ def apps_without_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.apps_without_facts(st.apps, st.facts)
 
 
+def similar_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Names of apps, developers and publishers that are one typing error apart."""
+    st = _star(spark, raw_dir)
+    return similarity.similar_names(st.raw.app_info, st.developers, st.publishers)
+
+
+def raw_key_discovery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row, for each raw table."""
+    raw, rows = load_raw(spark, raw_dir), []
+    for name in RAW_TABLES:
+        found, surplus = keys.minimal_keys(raw.table(name))
+        rows += [(name, ",".join(k), surplus) for k in found]
+    return spark.createDataFrame(rows, "table_name string, key_columns string, surplus_rows long")
+
+
 # ---------------------------------------------------------------------------------------------
 # Player-activity analytics
 # ---------------------------------------------------------------------------------------------
@@ -381,6 +397,23 @@ def apps_reporting_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return series.apps_reporting_per_day(player_count_fact_by_feed(raw.player_hourly, raw.player_daily))
 
 
+def player_count_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days on which an app's players double or halve against its recent level."""
+    return trends.player_count_anomalies(_star(spark, raw_dir).facts)
+
+
+def player_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Players of each active app in the last four weeks, forecast from what came before."""
+    return trends.player_forecast(_star(spark, raw_dir).facts)
+
+
+def period_activity_sketches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active apps and typical player counts per calendar month and year, from daily summaries."""
+    summaries = DailySummaries(spark, job_dir(spark, "daily_summaries", _folder_key(raw_dir), new_run_id()))
+    summaries.add(load_raw(spark, raw_dir).player_hourly)
+    return summaries.answer(summaries.months_and_years())
+
+
 # ---------------------------------------------------------------------------------------------
 # Prices and promotions
 # ---------------------------------------------------------------------------------------------
@@ -503,6 +536,19 @@ def app_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     return portfolio.app_feature_table(st.apps, st.languages, st.genre_indicators, st.facts, st.prices)
 
 
+def similar_apps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For every app the ten most similar ones by their tags."""
+    return similarity.similar_apps(tag_bridge(spark, raw_dir))
+
+
+def success_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How an app's attributes relate to its players: one coefficient per feature. The fitted model is
+    stored under the shared folder, from where ``success.score_success`` applies it to further apps."""
+    path = job_dir(spark, "success_model", _folder_key(raw_dir), new_run_id())
+    success.fit_success(spark, app_feature_table(spark, raw_dir)).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path).select("feature", "coefficient")
+
+
 # ---------------------------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------------------------

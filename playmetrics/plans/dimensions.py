@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.functions.dates import parse_short_date
+from playmetrics.functions.dates import is_valid_short_date, parse_short_date
+from playmetrics.functions.numeric import to_integer
 from playmetrics.functions.text import strip_leading_whitespace
 from playmetrics.operators.aggregates import value_counts, with_group_count
 from playmetrics.operators.cleaning import (
@@ -37,12 +38,11 @@ def app_candidates(app_info: DataFrame) -> DataFrame:
 
 
 def _with_rejection(candidates: DataFrame) -> DataFrame:
-    parsed = parse_short_date("releasedate")
     reason = (
-        F.when(parsed.isNull(), F.lit("bad_date"))
+        F.when(~is_valid_short_date("releasedate"), F.lit("bad_date"))
         .when(F.col("freetoplay").isNull(), F.lit("null_flag"))
     )
-    return candidates.withColumn("_date", parsed).withColumn("reason", reason)
+    return candidates.withColumn("_date", parse_short_date("releasedate")).withColumn("reason", reason)
 
 
 def app_dimension(app_info: DataFrame, strict: bool = False) -> DataFrame:
@@ -63,7 +63,7 @@ def app_dimension(app_info: DataFrame, strict: bool = False) -> DataFrame:
         F.col("type"),
         F.col("name"),
         F.col("_date").alias("releasedate"),
-        F.col("freetoplay").cast("long").alias("freetoplay"),
+        to_integer("freetoplay").alias("freetoplay"),
     )
 
 

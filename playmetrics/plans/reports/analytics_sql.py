@@ -373,3 +373,16 @@ FROM enriched
 GROUP BY appid, year, week, week_start_date, app_type, app_name, release_date, is_free_to_play,
          developer_firm, publisher, count_of_language_available
 """
+
+# ---------------------------------------------------------------------------------------------
+# Trends
+# ---------------------------------------------------------------------------------------------
+PLAYER_COUNT_ANOMALIES_SQL = f"""
+WITH {FACT_CTES},
+d AS (SELECT appid, date, avg(Playercount) AS players FROM facts GROUP BY appid, date),
+m AS (SELECT *, median(players) OVER w AS usual_players, count(players) OVER w AS days_compared FROM d
+      WINDOW w AS (PARTITION BY appid ORDER BY date
+                   RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT appid, date, players, usual_players, days_compared FROM m
+WHERE days_compared >= 14 AND (players > 2 * usual_players OR 2 * players < usual_players)
+"""

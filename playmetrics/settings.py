@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,10 @@ def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the shared folder: what is built on them starts there,
+    also after an executor is lost."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
