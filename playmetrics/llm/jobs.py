@@ -75,8 +75,8 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence family of every paragraph that mentions a licence."""
-    return licence_scan.scan(table(spark, folder, "documents"), keep=["doc_id"]).select("row.doc_id", "paragraph", "family", "probability", "confirmed")
+    """The licence family of every sentence that mentions a licence."""
+    return licence_scan.scan(table(spark, folder, "documents"), keep=["doc_id"]).select("row.doc_id", "paragraph", "family", "probability", "confirmed", "sentence", "notice")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

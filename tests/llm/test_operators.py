@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playmetrics.llm import (bpe, decontamination, language_id, licence_scan, near_duplicates, pieces, quality_model,
@@ -261,7 +262,7 @@ def test_licence_families(spark):
     rows = [(1, "Intro\nReleased under the MIT License.\nThe End"), (2, "She lost her driving license last week."), (3, None), (4, ""),
             (5, "This work is licensed under the GNU General Public License, version 3"), (6, "no notice")]
     found = licence_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "paragraph", "family").collect()
-    same(found, [(1, 1, "MIT"), (2, 0, "unknown"), (5, 0, "GPL")])
+    same(found, [(1, 0, "MIT"), (2, 0, "unknown"), (5, 0, "GPL")])
 
 
 def test_standard_notices(spark):
@@ -270,11 +271,37 @@ def test_standard_notices(spark):
                ("Apache", 'Licensed under the Apache License, Version 2.0 (the "License");'), ("BSD", "BSD 3-Clause"),
                ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-               ("unknown", "An Apache helicopter landed at noon."), ("unknown", "She studied at MIT for two years.")]
+               ("unknown", "An Apache helicopter landed at noon."), ("unknown", "MIT students lost the license."), ("CC BY-ND", "licensed under CC BY-ND 4.0"),
+               ("CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"), ("MIT", "SPDX-License-Identifier: MIT"),
+               ("LGPL", "This library is free software under the GNU Lesser General Public License, version 3"), ("AGPL", "Released under AGPLv3"),
+               ("GPL", "GPL-3.0-or-later"), ("MPL", "Mozilla Public License 2.0"), ("ISC", "Released under the ISC License"),
+               ("unknown", "This project is not licensed under the MIT License"), ("unknown", "Licensed under the Acme Studio License")]
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(notices)], "doc_id long, text string")
     found = licence_scan.scan(docs).select("row.doc_id", "family").collect()
     same(found, [(i, family) for i, (family, _) in enumerate(notices)])
-    assert all(re.search(licence_scan.CUE, t) for texts in licence_scan.TEMPLATES.values() for t in texts)
+
+
+def test_licence_cues_and_held_out_notices(spark):
+    """Every notice to learn from has a cue, and sentences that were not learned from are told apart."""
+    for text, family in licence_scan.notices():
+        assert family == "unknown" or re.search(licence_scan.CUE, text) or text.startswith(("You may obtain", "you may not use")), text
+    frames = ["The files in this folder may be shared under the {} from today.", "Copyright 2021 Example Authors, {}", "This is made available by the team under {}"]
+    rows = [(family, f.format(n)) for family, names in licence_scan.NAMES.items() for n in names for f in frames]
+    docs = spark.createDataFrame([(family, "Some prose before it.\n" + t + "\nAnd prose after it.") for family, t in rows], "family string, text string")
+    found = licence_scan.scan(docs).filter("paragraph = 0 AND notice NOT LIKE 'Some%'").select("row.family", F.col("family").alias("got")).collect()
+    assert np.mean([r.family == r.got for r in found if r.got != "unknown"]) > 0.98
+    assert np.mean([r.family == r.got for r in found]) > 0.9
+
+
+def test_german_prose_mentions_no_licence(spark):
+    text = "Er kam mit dem Auto. MIT DER FRAU GING ER HEIM.\nDie Stadt liegt mit dem Fluss im Tal."
+    assert licence_scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).count() == 0
+
+
+def test_a_notice_far_into_a_long_line_is_found(spark):
+    text = prose(30_000, 8) + ". Released under the MIT License. " + prose(30_000, 9)
+    rows = licence_scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("family", "notice").collect()
+    same(rows, [("MIT", "Released under the MIT License.")])
 
 
 def test_wrapped_notices(spark):
