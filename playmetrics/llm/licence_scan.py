@@ -32,11 +32,11 @@ CUE = (r"(?i:licen[sc]|copyright|rights reserved|public domain|permission is her
 CONDITIONS = {"SA": ("ShareAlike", "Share Alike"), "NC": ("NonCommercial", "Non-Commercial"), "ND": ("NoDerivatives", "NoDerivs")}
 #: Names of licences as notices write them, by family.
 NAMES = {
-    "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0 license", "Apache Software License"],
+    "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0 license", "Apache Software License", "Apache License"],
     "MIT": ["MIT License", "terms of the MIT license", "MIT/X11 license", "Expat (MIT) license"],
     "BSD": ["BSD 3-Clause License", "BSD-3-Clause", "BSD 2-Clause License", "BSD-2-Clause", "New BSD License", "BSD-style license", "BSD license"],
     "ISC": ["ISC License", "terms of the ISC license"],
-    "MPL": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "MPL-2.0", "MPL 2.0"],
+    "MPL": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License", "MPL-2.0", "MPL 2.0"],
     "GPL": ["GNU General Public License, version 3", "GNU General Public License", "GNU GPL v3", "GPL-3.0-or-later", "GPL-2.0-only", "GPLv2", "GPLv3", "GPL v2", "GPL license"],
     "LGPL": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL v3", "LGPL-2.1-or-later", "LGPLv3", "LGPL license"],
     "AGPL": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL v3", "AGPL-3.0-or-later", "AGPLv3", "AGPL license"],
