@@ -9,7 +9,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators import cleaning, keys, quality
-from playmetrics.plans import build, dimensions, success
+from playmetrics.plans import build, dimensions, panel, success
 from playmetrics.plans import enriched as enriched_plan
 from playmetrics.plans.facts import daily_part, hourly_part, player_count_fact_by_feed
 from playmetrics.plans.periods import DailySummaries
@@ -121,6 +121,12 @@ def weekly_enriched_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return enriched_plan.weekly_enriched_dashboard(_star(spark, raw_dir).enriched)
 
 
+def unique_daily_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store and return one row per app and day with attributes and price; contradicting source rows
+    go to a quarantine table."""
+    return panel.publish_panel(_star(spark, raw_dir), TableStore(spark, job_dir(spark, "daily_panel", _folder_key(raw_dir))))
+
+
 # ---------------------------------------------------------------------------------------------
 # Catalogue reading and validation
 # ---------------------------------------------------------------------------------------------

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import is_valid_short_date, parse_short_date
@@ -25,6 +27,7 @@ from playmetrics.sources.catalog import (
     catalog_widths,
     parse_catalog,
 )
+from playmetrics.sources.csv_files import read_catalog_files
 
 # ---------------------------------------------------------------------------------------------
 # App dimension
@@ -57,8 +60,12 @@ def app_dimension(app_info: DataFrame, strict: bool = False) -> DataFrame:
                 F.lit("app line "), F.col("line_no").cast("string"), F.lit(" rejected: "),
                 F.col("reason")))).otherwise(F.col("reason")),
         )
-    kept = checked.filter(F.col("reason").isNull())
-    return kept.select(
+    return _typed_apps(checked).drop("line_no")
+
+
+def _typed_apps(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNull()).select(
+        F.col("line_no"),
         F.col("appid"),
         F.col("type"),
         F.col("name"),
@@ -67,6 +74,17 @@ def app_dimension(app_info: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def kept_app_lines(app_info: DataFrame) -> DataFrame:
+    """The rows of the app dimension with the ``line_no`` that each comes from."""
+    return _typed_apps(_with_rejection(app_candidates(app_info)))
+
+
+def first_per_app(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
+    """``appid`` and ``columns`` of each app's row with the least ``order``; rows without an app are left out."""
+    first = rows.where("appid IS NOT NULL").groupBy("appid").agg(F.min_by(F.struct(*columns), order).alias("_first"))
+    return first.select("appid", "_first.*")
+
+
 def rejected_app_lines(app_info: DataFrame) -> DataFrame:
     """Catalogue lines that reach date parsing but cannot become a dimension row, with the
     reason: ``bad_date`` or ``null_flag``."""
@@ -76,6 +94,11 @@ def rejected_app_lines(app_info: DataFrame) -> DataFrame:
     )
 
 
+def import_catalog(spark: SparkSession, files: Mapping[str, str], encoding: str = "UTF-8") -> DataFrame:
+    """Parse catalogue files on disk (catalogue name -> path), written in any encoding: ``file, fields``."""
+    return parse_all(read_catalog_files(spark, files, encoding)).select("file", "fields")
+
+
 # ---------------------------------------------------------------------------------------------
 # Developers and publishers
 # ---------------------------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from playmetrics.plans import dimensions, enriched, facts
-from playmetrics.sources.catalog import parse_file
+from playmetrics.sources.catalog import named_fields, parse_file
 from playmetrics.sources.raw import RawTables
 
 
@@ -31,6 +31,10 @@ class Star:
         """One catalogue file parsed on its own (a single pass when its width is declared)."""
         return parse_file(self.raw.catalog_lines, file)
 
+    def catalog_rows(self, file: str, names: list[str]) -> DataFrame:
+        """One catalogue file's fields under ``names``, with the ``line_id`` of each line."""
+        return named_fields(self.catalog_file(file), names)
+
     @cached_property
     def apps(self) -> DataFrame:
         return dimensions.app_dimension(self.raw.app_info, strict=self.strict)

@@ -281,3 +281,37 @@ UNION ALL SELECT 't_player_counts', count(*) FROM facts
 UNION ALL SELECT 't_price_info', count(*) FROM prices
 UNION ALL SELECT 't_player_counts_enriched', count(*) FROM enriched
 """
+
+UNIQUE_DAILY_PANEL_SQL = f"""
+WITH {ENRICHED_CTES},
+first_app AS (
+  SELECT appid, arg_min({{'type': type, 'name': name, 'date': parsed, 'free': CAST(trunc(freetoplay) AS BIGINT)}}, line_no) AS x
+  FROM app_cand WHERE parsed IS NOT NULL AND freetoplay IS NOT NULL AND appid IS NOT NULL GROUP BY appid
+),
+first_dev AS (
+  SELECT TRY_CAST(fields[1] AS BIGINT) AS appid, arg_min(fields[2], line_id) AS developer_firm
+  FROM cat_parsed WHERE file = 'developers' AND fields[2] IS NOT NULL GROUP BY 1
+),
+first_pub AS (
+  SELECT TRY_CAST(fields[1] AS BIGINT) AS appid, arg_min(coalesce(fields[2], 'unknown'), line_id) AS publisher
+  FROM cat_parsed WHERE file = 'publishers' GROUP BY 1
+),
+days AS (
+  SELECT appid, date, avg(DISTINCT Playercount) AS players, count(DISTINCT Playercount) AS counts FROM facts GROUP BY appid, date
+),
+day_prices AS (
+  SELECT appid, date, count(DISTINCT {{'i': Initialprice, 'd': Discount}}) AS versions, any_value({{'i': Initialprice, 'd': Discount}}) AS price
+  FROM prices GROUP BY appid, date
+)
+SELECT f.appid, f.date, f.players, a.x.type AS app_type, a.x.name AS app_name, a.x.date AS release_date,
+       a.x.free AS is_free_to_play, d.developer_firm, p.publisher, l.language_count,
+       CASE WHEN q.versions = 1 THEN q.price.i END AS original_price,
+       CASE WHEN q.versions = 1 THEN q.price.d / 100.0 END AS discount_percentage,
+       f.counts > 1 OR coalesce(q.versions, 1) > 1 AS conflict
+FROM days f
+JOIN first_app a ON f.appid = a.appid
+LEFT JOIN first_dev d ON f.appid = d.appid
+LEFT JOIN first_pub p ON f.appid = p.appid
+LEFT JOIN (SELECT DISTINCT appid, language_count FROM lang_bridge) l ON f.appid = l.appid
+LEFT JOIN day_prices q ON f.appid = q.appid AND f.date = q.date
+"""

@@ -146,13 +146,18 @@ def catalog_file(
     Fields at ``integer_fields`` positions become 64-bit integers (null when the text is not
     one); the others stay strings.
     """
-    cols = []
+    return named_fields(parsed.filter(F.col("file") == file), names, integer_fields).drop("line_id")
+
+
+def named_fields(parsed: DataFrame, names: Sequence[str], integer_fields: Sequence[int] = (0,)) -> DataFrame:
+    """``line_id`` and the fields of parsed lines as named columns, typed as in ``catalog_file``."""
+    cols = [F.col("line_id")]
     for i, name in enumerate(names):
         value = F.get(F.col("fields"), F.lit(i))
         if i in integer_fields:
             value = value.try_cast("long")
         cols.append(value.alias(name))
-    return parsed.filter(F.col("file") == file).select(*cols)
+    return parsed.select(*cols)
 
 
 def bad_catalog_lines(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from tests.helpers import bag
 # Jobs that write or stream as part of running; their plans are checked through the jobs
 # they are made of.
 _ACTIVE = {"build_star_schema", "refresh_prices", "stream_hourly_to_daily", "stream_player_counts_enriched",
-           "hourly_reading_upsert", "late_reading_backfill", "raw_key_discovery", "success_model"}
+           "hourly_reading_upsert", "late_reading_backfill", "raw_key_discovery", "success_model",
+           "unique_daily_panel"}
 # The one job that runs a (vectorised) Python step: Unicode NFKC normalisation of names.
 _PYTHON_ALLOWED = {"name_collisions_normalised"}
 
