@@ -74,7 +74,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
 
 
-def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+def licence_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence family of every sentence that mentions a licence."""
     return licence_scan.scan(table(spark, folder, "documents"), keep=["doc_id"]).select("row.doc_id", "paragraph", "family", "probability", "confirmed", "sentence", "notice")
 
@@ -87,7 +87,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     good = good.hint("shuffle_hash")  # ids grow with the corpus; texts need no sorting
     ratios = quality_rules.learn_ratios(documents.join(good, "doc_id", "left"))
     rows = quality_rules.judge(documents, ratios, keep=["doc_id"])
-    return rows.select("row.doc_id", *rows.columns[1:])
+    return rows.select("row.doc_id", *[c for c in rows.columns[1:] if c != "score"], "score")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,14 +52,28 @@ class Machine:
         return float(self.bias + self.weights[ids].sum() + ((v.sum(0) ** 2).sum() - (v * v).sum()) / 2)
 
 
-def telling(examples: list[np.ndarray], labels: np.ndarray, least: float = 3.0) -> np.ndarray:
-    """For each bucket, whether its terms stand in toxic texts more often than chance allows: by
-    ``least`` standard deviations. The others would only add noise to long texts."""
+def excess(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each bucket, in how many texts and in how many toxic ones its terms stand, and by how many
+    standard deviations the latter are more than chance."""
     ids = np.concatenate(examples) if len(examples) else np.zeros(0, np.int32)
     toxic = np.repeat(labels, [len(x) for x in examples]).astype(np.float64)
     seen, hits = np.bincount(ids, minlength=BUCKETS), np.bincount(ids, toxic, BUCKETS)
     share = labels.mean() if len(labels) else 0.0
-    return (hits >= 2) & (hits - seen * share > least * np.sqrt(seen * share * (1 - share)))
+    return seen, hits, (hits - seen * share) / np.sqrt(seen * share * (1 - share)).clip(1e-9)
+
+
+def telling(examples: list[np.ndarray], labels: np.ndarray, least: float = 3.0, least_context: float = 5.0) -> np.ndarray:
+    """For each bucket, whether its terms tell toxic texts from others: alone, or beside a term that does.
+
+    The first stand in toxic texts more often than chance allows, by ``least`` standard deviations. The
+    second may be neutral in all texts, but among those that hold one of the first they go with one
+    label, such as a word that makes an insult harmless. The rest would only add noise to long texts.
+    """
+    _, hits, more = excess(examples, labels)
+    alone = (hits >= 2) & (more > least)
+    beside = np.array([alone[x].any() for x in examples], bool)
+    seen, hits, more = excess([x for x, b in zip(examples, beside) if b], labels[beside])
+    return alone | (seen >= 10) & (np.abs(more) > least_context)
 
 
 def fit(examples: list[np.ndarray], labels: np.ndarray, steps: int = 1_500, batch: int = 64,

@@ -348,3 +348,14 @@ def test_empty_tables(spark, vocabularies):
                decontamination.find(docs, benchmark), toxicity.score(docs, toxicity.learn(docs, labels)), licence_scan.scan(docs),
                quality_model.score(docs, quality_model.learn(docs)), bpe.encode(docs, f"{vocabularies}/byte_bpe_50k.json")):
         assert df.count() == 0
+
+
+def test_toxicity_learns_what_makes_an_insult_harmless(spark):
+    """Made-up texts: one word is toxic unless a second one, neutral by itself, stands beside it."""
+    rng = random.Random(1)
+    rows = [(i, " ".join(rng.sample([*rng.choices(WORDS, k=30), *[["slurword"], ["slurword", "friendly"], ["friendly"], []][i % 4]], 30)), int(i % 4 == 0)) for i in range(1_600)]
+    rows = [(i, t, int("slurword" in t and "friendly" not in t)) for i, t, _ in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.learn(docs.select("doc_id", "text"), docs.filter("doc_id < 1200").select("doc_id", "toxic"))
+    held = toxicity.score(docs.filter("doc_id >= 1200"), machine).select("row.toxic", "score").collect()
+    assert np.mean([(r.score >= 0.7) == (r.toxic == 1) for r in held]) > 0.97
