@@ -235,7 +235,8 @@ def find(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: li
                               F.struct(*[df[c] for c in kept]).alias("columns")).alias("row"))
     rows = rows.withColumn("text_key", F.xxhash64("row.text"))
 
-    every = shared_pieces(rows, length, words)
+    # Dealt by piece as well: the rows of one common anchor then go to many tasks, and Spark can split the join before.
+    every = shared_pieces(rows, length, words).repartition("anchor", "piece")
     distinct = every.groupBy("anchor", "piece").agg(F.sum("times").alias("times"), F.min(F.struct("text_key", "least", "start", "n_starts")).alias("at"))
     wanted = distinct.groupBy(F.col("at.text_key").alias("wanted_key"), F.col("at.least").alias("least")).agg(
         F.collect_list(F.struct("anchor", "piece", "times", F.col("at.start").alias("start"), F.col("at.n_starts").alias("n_starts"))).alias("pieces"))
