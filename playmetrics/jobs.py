@@ -5,11 +5,12 @@ write). These are the entry points a scheduler or a notebook calls."""
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators import cleaning, keys, quality
-from playmetrics.plans import build, dimensions, panel, success
+from playmetrics.plans import build, colocated, dimensions, panel, promotion_effect, search, success
 from playmetrics.plans import enriched as enriched_plan
 from playmetrics.plans.facts import daily_part, hourly_part, player_count_fact_by_feed
 from playmetrics.plans.periods import DailySummaries
@@ -127,6 +128,13 @@ def unique_daily_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
     return panel.publish_panel(_star(spark, raw_dir), TableStore(spark, job_dir(spark, "daily_panel", _folder_key(raw_dir))))
 
 
+def colocated_enriched_view(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store facts and prices bucketed alike, and return the enriched view over them."""
+    run = new_run_id()
+    return colocated.colocated_enriched_view(spark, _star(spark, raw_dir), job_dir(spark, "colocated", _folder_key(raw_dir), run),
+                                             "playmetrics_" + run.replace("-", "_").lower())
+
+
 # ---------------------------------------------------------------------------------------------
 # Catalogue reading and validation
 # ---------------------------------------------------------------------------------------------
@@ -445,6 +453,12 @@ def discount_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
     return prices.discount_effect(st.facts, st.prices)
 
 
+def promotion_effect_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per genre group, the effect of discounts on players beside the levels of apps and dates."""
+    st = _star(spark, raw_dir)
+    return promotion_effect.promotion_effect_model(spark, st.facts, st.prices, st.genre_indicators)
+
+
 def price_asof_player_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Player counts with the last known price carried forward."""
     st = _star(spark, raw_dir)
@@ -547,6 +561,19 @@ def similar_apps(spark: SparkSession, raw_dir: str) -> DataFrame:
     return similarity.similar_apps(tag_bridge(spark, raw_dir))
 
 
+#: Searches that show what the index can answer: names, several words, other cases, hyphens and umlauts.
+EXAMPLE_SEARCHES = ("iron harbor", "open world survival", "Pixel HORROR", "turn-based strategy", "krähen games")
+
+
+def app_search(spark: SparkSession, raw_dir: str, searches: Iterable[str] = EXAMPLE_SEARCHES) -> DataFrame:
+    """Store a search index of the catalogue and return the ten best apps for each search. ``search.SearchIndex`` over
+    the same folder answers further ones."""
+    st = _star(spark, raw_dir)
+    index = search.SearchIndex(spark, job_dir(spark, "search_index", _folder_key(raw_dir)))
+    index.build(search.app_texts(st.apps, st.developers, st.genres, tag_bridge(spark, raw_dir)))
+    return index.search(searches)
+
+
 def success_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How an app's attributes relate to its players: one coefficient per feature. The fitted model is
     stored under the shared folder, from where ``success.score_success`` applies it to further apps."""

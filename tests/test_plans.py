@@ -17,7 +17,7 @@ from tests.helpers import bag
 # they are made of.
 _ACTIVE = {"build_star_schema", "refresh_prices", "stream_hourly_to_daily", "stream_player_counts_enriched",
            "hourly_reading_upsert", "late_reading_backfill", "raw_key_discovery", "success_model",
-           "unique_daily_panel"}
+           "unique_daily_panel", "app_search", "promotion_effect_model", "colocated_enriched_view"}
 # The one job that runs a (vectorised) Python step: Unicode NFKC normalisation of names.
 _PYTHON_ALLOWED = {"name_collisions_normalised"}
 
