@@ -8,8 +8,11 @@ passage that many texts have in common brings no candidates unless it makes up m
 Two sets that agree in ``MATCHES`` coordinates also meet in the list of one of their rarest
 values, so only those lists are merged. Sets that meet, directly or through others, form a
 family. Within a family the collisions of each pair are counted, and pairs above the threshold
-are confirmed on the full sets. A family that is too large for one task is cut into blocks, and
-each task compares two of them; tasks return no more links than hold their sets together.
+are confirmed on the full sets. Tasks return no more links than hold their sets together.
+
+A family that is too large for one task is cut into blocks, twice and each time differently, and every
+block is compared within itself. That mostly joins the family into one group, and no more is needed. Sets that are
+not in its largest group yet are then compared with all others, two blocks at a time.
 """
 
 from __future__ import annotations
@@ -98,8 +101,8 @@ def links_within(table: pa.Table) -> pa.Table:
             start = max(i + 1, int(np.searchsorted(parts, parts[-1]))) if across else i + 1
             if i >= start or across and parts[i] == parts[-1]:
                 break
-            matches = (signatures[start:] == signatures[i]).sum(1)
-            others = start + np.flatnonzero((matches >= MATCHES) & (group[start:] != group[i]))
+            others = start + np.flatnonzero(group[start:] != group[i])
+            others = others[(signatures[others] == signatures[i]).sum(1) >= MATCHES]
             if len(others):
                 mine[ids[ends[i]:ends[i + 1]]] = True
                 for j in others:
@@ -113,6 +116,30 @@ def links_within(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def compare(rows: DataFrame, placed: DataFrame) -> DataFrame:
+    """The links between sets of a family whose blocks meet. ``placed`` has each set's ``set_key``, ``row``, ``family``
+    and block (``part``), and the blocks that it is compared with (``others``)."""
+    texts = rows.join(placed, (F.coalesce(rows["id"], F.lit(0)) == F.col("row.id")) & (rows["text_key"] == F.col("row.text_key")))
+    paired = texts.select("family", "part", "set_key", "text", F.explode("others").alias("other"))
+    tasks = paired.select("family", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "set_key", "text")
+    return saved(tasks.groupBy("family", "one", "two").applyInArrow(links_within, "a long, b long"))
+
+
+def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The families that ``links`` do not join into one group, placed so that all sets outside a family's largest
+    group meet each other and those in it."""
+    grouped = members.join(connected_components(links), F.col("set_key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_key"))
+    sizes = grouped.groupBy("family", "group").agg(F.sum("n_shingles").alias("size"))
+    largest = sizes.groupBy("family").agg(F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("size")).filter("size > main.size")
+    blocks_of = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    placed = grouped.join(largest.select("family", F.col("main.group").alias("main"), blocks_of(F.col("size") - F.col("main.size")).alias("n_rest"),
+                                         blocks_of(F.col("main.size")).alias("n_main")), "family")
+    rest = F.col("group") != F.col("main")
+    part = F.when(rest, F.pmod("set_key", "n_rest")).otherwise(F.col("n_rest") + F.pmod("set_key", "n_main")).cast("int")
+    others = F.sequence(F.lit(0), F.col("n_rest") - 1 + F.when(rest, F.col("n_main")).otherwise(0))
+    return placed.select("set_key", "row", "family", part.alias("part"), others.alias("others"))
+
+
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row: ``id``, ``text_key`` (xxhash64 of its text), ``n_shingles``, ``group`` and
     ``component_id``, the smallest id in the group.
@@ -128,12 +155,13 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     members = families(sets).join(sets.select("set_key", "row", "n_shingles"), "set_key")
     totals = members.groupBy("family").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("n")).filter("n > 1")
-    members = members.join(totals, "family").withColumn("n_parts", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int"))
-    members = members.withColumn("part", F.pmod("set_key", "n_parts").cast("int"))
-    texts = rows.join(members, (F.coalesce(rows["id"], F.lit(0)) == F.col("row.id")) & (rows["text_key"] == F.col("row.text_key")))
-    paired = texts.select("family", "part", "set_key", "text", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("other"))
-    tasks = paired.select("family", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "set_key", "text")
-    links = tasks.groupBy("family", "one", "two").applyInArrow(links_within, "a long, b long")
+    members = saved(members.join(totals, "family").withColumn("n_parts", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")))
+    dealt = [members.withColumn("part", F.pmod(key, "n_parts").cast("int")).withColumn("others", F.array("part")) for key in ("set_key", F.xxhash64("set_key"))]
+    links = compare(rows, dealt[0])
+    large = members.filter("n_parts > 1")
+    if not large.isEmpty():
+        links = links.union(compare(rows, dealt[1].filter("n_parts > 1")))
+        links = links.union(compare(rows, still_apart(large, links)))
 
     found = connected_components(links)
     grouped = sets.select("set_key", "least").join(found, F.col("set_key") == F.col("node"), "left").select(

@@ -117,14 +117,47 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_against_all_pairs(odd):
-    rows = odd.collect()
-    sets = [shingles(r["text"]) for r in rows]
-    group = list(range(len(rows)))
+def groups_of_alike(sets: list[set]) -> list[int]:
+    """The number of each set's group, from a comparison of all pairs."""
+    group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= 75 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
+    return group
+
+
+def test_large_families_of_near_duplicates_against_all_pairs(spark, monkeypatch):
+    """Blocks of a few texts. One family drifts from a text word by word, another comes apart into groups that
+    share two thirds of their shingles, and a third is made of near copies alone."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 900)
+    rng, texts = random.Random(8), []
+    drift = prose(200, 11).split()
+    for i in range(40):
+        drift[rng.randrange(200)] = f"new{i}"
+        texts.append(" ".join(drift))
+    shared = prose(160, 12)
+    texts += [f"{shared} {prose(45, 13 + i % 4)} {i}" for i in range(40)]
+    copies = prose(200, 20)
+    texts += [f"{copies} copy {i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    group = groups_of_alike([shingles(t) for t in texts])
+    assert 3 < len(set(group)) < 20
+    want = [(i, group.index(g)) for i, g in enumerate(group)]
+    same(near_duplicates.similar_groups(docs).select("id", "component_id").collect(), want)
+
+
+def test_a_family_of_one_group_needs_no_pairs_of_blocks(spark):
+    members = spark.createDataFrame([(i, 1 if i < 6 else 2, 10) for i in range(9)], "set_key long, family int, n_shingles long").withColumn("row", F.struct("set_key"))
+    links = spark.createDataFrame([(i, i + 1) for i in range(5)] + [(6, 7)], "a long, b long")
+    placed = {r["set_key"]: (r["part"], r["others"]) for r in near_duplicates.still_apart(members, links).collect()}
+    assert placed == {6: (1, [0]), 7: (1, [0]), 8: (0, [0, 1])}
+
+
+def test_near_duplicates_against_all_pairs(odd):
+    rows = odd.collect()
+    sets = [shingles(r["text"]) for r in rows]
+    group = groups_of_alike(sets)
     want = []
     for i, r in enumerate(rows):
         ids = [x["doc_id"] for g, x in zip(group, rows) if g == group[i] and x["doc_id"] is not None]
