@@ -86,3 +86,14 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, sf0001, name):
 @pytest.mark.parametrize("name", ["duplicate_readings_hourly", "duplicate_readings_daily"])
 def test_repeated_readings_of_one_key_need_not_meet_in_one_task(spark, sf0001, name):
     assert "Window" not in _plan(getattr(jobs, name)(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["duplicate_readings_hourly", "duplicate_readings_daily"])
+def test_readings_are_not_sent_whole_to_every_task(spark, sf0001, name):
+    assert "Broadcast" not in _plan(getattr(jobs, name)(spark, sf0001))
+
+
+def test_the_price_history_is_not_sent_whole_to_every_task(spark, sf0001):
+    plan = _plan(jobs.player_counts_enriched(spark, sf0001))
+    joins = [part.split("\n\n")[0] for part in plan.split("SortMergeJoin")[1:]]
+    assert any("date" in join and "LeftOuter" in join for join in joins), plan
