@@ -11,6 +11,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from playmetrics import jobs
+from playmetrics.plans.enriched import player_counts_enriched
 from tests.helpers import bag
 
 # Jobs that write or stream as part of running; their plans are checked through the jobs
@@ -97,3 +98,15 @@ def test_the_price_history_is_not_sent_whole_to_every_task(spark, sf0001):
     plan = _plan(jobs.player_counts_enriched(spark, sf0001))
     joins = [part.split("\n\n")[0] for part in plan.split("SortMergeJoin")[1:]]
     assert any("date" in join and "LeftOuter" in join for join in joins), plan
+
+
+def test_the_facts_are_not_sent_whole_to_every_task(spark):
+    def table(columns, rows=1):
+        return spark.range(rows).selectExpr("id AS appid", *columns)
+
+    facts = table(["DATE'2020-01-01' AS date", "1D AS Playercount", "2020L AS year", "1L AS week", "DATE'2019-12-30' AS week_start_date"])
+    apps = table(["'game' AS type", "'name' AS name", "DATE'2019-01-01' AS releasedate", "0L AS freetoplay"], 1000)
+    view = player_counts_enriched(facts, apps, table(["'firm' AS developerfirm"]), table(["1L AS language_count"]),
+                                  table(["'firm' AS publisher"]), table(["DATE'2020-01-01' AS date", "1D AS Initialprice", "10L AS Discount"]))
+    assert "BuildLeft" not in _plan(view)
+    assert view.count() == 1
