@@ -5,10 +5,12 @@ phrase, padded where a clause ends. Only these longest windows are counted. The
 is the sum over all windows that begin with it, which is what Spark's ROLLUP over the window's columns
 gives, down to single words and the number of all words.
 
-Most windows are too rare to matter. A first pass therefore counts words and phrases in a table of fixed
-size, by hash. A phrase whose cell stays under the threshold is rare for certain, and so is all that
-contains it: the second pass pads windows from there on, so that they merge with others. No frequent
-phrase loses an occurrence, whatever falls into its cell.
+Most windows are too rare to matter. A first pass therefore counts words and phrases by hash, in four billion
+fine cells of which only those in use are stored and shuffled. What it hands on is a small table of
+the frequent ones, which rare phrases do not fill however large the corpus is. A phrase whose cell stays
+under the threshold is rare for certain, and so is all that contains it: the second pass pads windows
+from there on, so that they merge with others. No frequent phrase loses an occurrence, whatever falls into
+its cell.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from playmetrics.llm.batches import blocks, limit_rows, utf8_bytes
 from playmetrics.llm.components import saved
 from playmetrics.llm.rolling import STEP, Stretches, mix
 
-#: Cells of the table of the first pass, in pieces that are added up separately.
-CELL_BITS, PIECE_BITS = 26, 17
+#: Cells of the table that tells which phrases may be frequent. Each has 16 fine cells, and 2^16 fine cells are a page.
+CELL_BITS = 28
 #: Texts are cut into windows in blocks of this many bytes, and cells are counted so many at a time.
-WINDOW_BYTES, CELL_ROWS = 2 << 20, 1 << 22
+WINDOW_BYTES, CELL_ROWS = 2 << 20, 1 << 23
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 GAPS = BREAKS | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 
@@ -67,49 +69,73 @@ def cell(prefixes: np.ndarray) -> np.ndarray:
     return (prefixes >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
 
 
+def packed(places: np.ndarray, full: int) -> pa.RecordBatch:
+    """How often each fine cell occurs in ``places``, up to ``full``: a row for each page, with the cells as 16-bit
+    numbers within it and a byte for each of their counts."""
+    places.sort()
+    first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+    times, places = np.minimum(np.diff(np.append(first, len(places))), full).astype(np.uint8), places[first]
+    pages = places >> np.uint32(16)
+    starts = np.flatnonzero(np.append(True, pages[1:] != pages[:-1]))
+    bounds = np.append(starts, len(places)).astype(np.int32)
+    columns = [pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)])
+               for values in (places.astype(np.uint16), times)]
+    return pa.RecordBatch.from_arrays([pa.array(pages[starts].astype(np.int32)), *columns], names=["page", "cells", "times"])
+
+
 def frequent_cells(texts: DataFrame, longest: int, least: int) -> np.ndarray:
-    """For each cell of the table, as bits, whether ``least`` phrases or more fall into it."""
+    """For each cell of the table, as bits, whether one of its fine cells has ``least`` phrases or more."""
     full = min(least, 255)  # counts go no further: a cell is then frequent, or taken for it
 
     def count(batches):
-        table, waiting, size = np.zeros(1 << CELL_BITS, np.uint8), [], 0
-
-        def add():
-            cells, times = np.unique(np.concatenate(waiting), return_counts=True)
-            table[cells] = np.minimum(table[cells] + times, full)
-
+        waiting, size = [], 0
         for block in blocks(batches, max_bytes=WINDOW_BYTES):
             _, columns, prefixes, _ = windows(block["group"], block["text"], longest)
-            waiting.append(cell(prefixes[columns >= 0]))
+            waiting.append((prefixes[columns >= 0] >> np.uint64(32)).astype(np.uint32))
             size += len(waiting[-1])
             if size > CELL_ROWS:
-                add()
+                yield from slices(packed(np.concatenate(waiting), full))
                 waiting, size = [], 0
         if size:
-            add()
-        for i, piece in enumerate(table.reshape(-1, 1 << PIECE_BITS)):
-            if piece.any():
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([piece.tobytes()], pa.binary())], names=["piece", "counts"])
+            yield from slices(packed(np.concatenate(waiting), full))
+
+    def slices(batch):
+        return (batch.slice(i, 4096) for i in range(0, len(batch), 4096))
 
     def total(batches):
-        last, counts = None, None
-        for batch in batches:  # a piece at a time, in order: only its sum is held
-            for piece, more in zip(batch["piece"].to_pylist(), batch["counts"]):
-                more = np.frombuffer(more.as_buffer(), np.uint8)
-                if piece != last and last is not None:
-                    yield bits(last, counts)
-                counts = more if piece != last else np.minimum(counts.astype(np.uint16) + more, full).astype(np.uint8)
-                last = piece
+        last, sums = None, np.zeros(1 << 16, np.uint32)
+        for batch in batches:  # a page at a time, in order: only its sums are held
+            done = []
+            (cells, ends), (times, _) = (binary(batch[name]) for name in ("cells", "times"))
+            cells, ends = cells.view(np.uint16), (ends // 2).tolist()
+            for page, start, stop in zip(batch["page"].to_pylist(), ends, ends[1:]):
+                if page != last:
+                    if last is not None:
+                        done.append((last, bits(sums)))
+                    last = page
+                    sums[:] = 0
+                sums[cells[start:stop]] += times[start:stop]
+            yield rows(done)
         if last is not None:
-            yield bits(last, counts)
+            yield rows([(last, bits(sums))])
+
+    def binary(column):
+        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+        return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+    def bits(sums):
+        flags = np.zeros(1 << CELL_BITS - 16, bool)
+        flags[np.flatnonzero(sums >= full) >> 32 - CELL_BITS] = True
+        return np.packbits(flags).tobytes()
 
-    def bits(piece, counts):
-        return pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([np.packbits(counts >= full).tobytes()], pa.binary())], names=["piece", "bits"])
+    def rows(done):
+        return pa.RecordBatch.from_arrays([pa.array([p for p, _ in done], pa.int32()), pa.array([b for _, b in done], pa.binary())], names=["page", "bits"])
 
-    pieces = texts.mapInArrow(count, "piece int, counts binary").repartition("piece").sortWithinPartitions("piece")
-    table = np.zeros((1 << CELL_BITS - PIECE_BITS, 1 << PIECE_BITS - 3), np.uint8)
-    for row in pieces.mapInArrow(total, "piece int, bits binary").toLocalIterator():  # 4 MB in all, at every size of the corpus
-        table[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
+    pages = texts.mapInArrow(count, "page int, cells binary, times binary").repartition("page").sortWithinPartitions("page")
+    table = np.zeros((1 << 16, 1 << CELL_BITS - 19), np.uint8)
+    for batch in pages.mapInArrow(total, "page int, bits binary").toArrow().to_batches():  # 32 MB in all, at every size of the corpus
+        for page, flags in zip(batch["page"].to_pylist(), batch["bits"]):
+            table[page] = np.frombuffer(flags.as_buffer(), np.uint8)
     return table.ravel()
 
 

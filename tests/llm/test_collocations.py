@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from playmetrics.llm import collocations
@@ -59,3 +60,9 @@ def test_full_cells_lose_no_phrase(spark, monkeypatch):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_phrases_do_not_fill_the_table_of_frequent_ones(spark):
+    texts = spark.range(400).selectExpr("'en' AS group", "concat('often seen. ', array_join(transform(sequence(1, 5000), i -> concat('w', id * 5000 + i)), ' ')) AS text")
+    table = collocations.frequent_cells(texts, 4, 30)
+    assert np.unpackbits(table).sum() == 3  # "often", "seen" and "often seen", among 8 million rare words and phrases
