@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +11,10 @@ from playmetrics.plans.reports.checks import normalise_name
 from playmetrics.settings import saved
 
 
+#: So many sets are compared with as many others in one task, by so many tags at a time.
+BLOCK_SETS, TAG_COLUMNS = 8_192, 1_024
+
+
 def _best(rows: DataFrame, key: str, order: list[Column], top: int) -> DataFrame:
     """The first ``top`` rows of each key, with their ``rank``. Spark drops the others in each task before
     it brings a key's rows together."""
@@ -18,30 +22,54 @@ def _best(rows: DataFrame, key: str, order: list[Column], top: int) -> DataFrame
     return ranked.where(F.col("rank") <= top)
 
 
+def _tag_matrix(owner: np.ndarray, tag: np.ndarray, rows: int, first: int) -> np.ndarray:
+    """For each set whether it has each of ``TAG_COLUMNS`` tags, from the tag numbered ``first`` on."""
+    inside = (tag >= first) & (tag < first + TAG_COLUMNS)
+    matrix = np.zeros((rows, min(TAG_COLUMNS, int(tag.max(initial=0)) + 1 - first)), np.float32)
+    matrix[owner[inside], tag[inside] - first] = 1
+    return matrix
+
+
+def _nearest(table: pa.Table, top: int) -> pa.Table:
+    """For each set of one block the ``top`` sets of another with the largest share of common tags."""
+    table = table.combine_chunks()
+    ids, query = table["set_id"].combine_chunks(), table["query"].to_numpy()
+    lists = table["tags"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    owner, tag = np.repeat(np.arange(len(ids)), sizes), lists.flatten().dictionary_encode().indices.to_numpy()
+    asking, others = np.flatnonzero(query), np.flatnonzero(~query)
+    number = ids.dictionary_encode().indices.to_numpy()
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for start in range(0, len(asking) if len(others) else 0, 512):
+        part = asking[start:start + 512]
+        common = np.zeros((len(part), len(others)), np.float32)
+        for first in range(0, int(tag.max(initial=0)) + 1, TAG_COLUMNS):
+            matrix = _tag_matrix(owner, tag, len(ids), first)
+            common += matrix[part] @ matrix[others].T
+        share = common.astype(np.float64) / (sizes[part][:, None] + sizes[others] - common)
+        share[number[part][:, None] == number[others]] = 0  # the set itself
+        best = np.argpartition(-share, min(top, len(others)) - 1, axis=1)[:, :top]
+        rows, places = np.repeat(np.arange(len(part)), best.shape[1]), best.ravel()
+        kept = share[rows, places] > 0
+        found.append((part[rows[kept]], others[places[kept]], share[rows[kept], places[kept]]))
+    asked, other, share = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"set_id": ids.take(pa.array(asked)), "other": ids.take(pa.array(other)), "similarity": share})
+
+
 def similar_sets(sets: DataFrame, top: int) -> DataFrame:
     """For each row of ``set_id, tags, searched`` with ``searched``, the ``top`` other sets with the largest share
-    of common tags: ``set_id, other, similarity``. Exact. ``tags`` are distinct, the rarest first.
+    of common tags: ``set_id, other, similarity``. Exact. ``tags`` are distinct.
 
-    Sets are looked up by their rarest tags, which few others have. Whoever has none of a set's first p
-    tags shares at most the others with it, so a set whose results are all at least that similar is
-    done; only the rest go on to twice as many tags. Common tags are thus looked up for few sets.
+    Few tags are rare, so most sets share one with most others. Sets are therefore compared block by block, and
+    only the best of each block are kept: no pair of sets is ever stored.
     """
-    postings = sets.select(F.col("set_id").alias("other"), F.col("tags").alias("other_tags"), F.explode("tags").alias("tag"))
-    open_sets, done, p = sets.where("searched").select("set_id", "tags"), [], 2
-    while True:
-        first = F.slice("tags", 1, p)
-        met = open_sets.withColumn("tag", F.explode(first)).join(postings, "tag").where("set_id != other")
-        met = met.where(F.get(F.array_intersect(first, "other_tags"), F.lit(0)) == F.col("tag"))  # each pair once
-        common = F.size(F.array_intersect("tags", "other_tags"))
-        scored = met.select("set_id", "other", (common / (F.size("tags") + F.size("other_tags") - common)).alias("similarity"))
-        found = saved(_best(scored, "set_id", [F.desc("similarity"), F.col("other")], top).drop("rank"))
-        worst = found.groupBy("set_id").agg(F.when(F.count(F.lit(1)) == top, F.min("similarity")).alias("_worst"))
-        unseen = (F.size("tags") - p) / F.size("tags")
-        state = saved(open_sets.join(worst, "set_id", "left").withColumn("_open", (unseen > 0) & (F.coalesce("_worst", F.lit(0.0)) < unseen)))
-        done.append(found.join(state.where("NOT _open").select("set_id"), "set_id"))
-        open_sets, p = state.where("_open").select("set_id", "tags"), 2 * p
-        if open_sets.isEmpty():
-            return reduce(DataFrame.unionByName, done)
+    n = -(-sets.count() // BLOCK_SETS) or 1
+    block, every = F.pmod(F.xxhash64("set_id"), F.lit(n)), F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    asking = sets.where("searched").select("set_id", "tags", F.lit(True).alias("query"), block.alias("block"), every.alias("with"))
+    others = sets.select("set_id", "tags", F.lit(False).alias("query"), every.alias("block"), block.alias("with"))
+    met = asking.unionByName(others).groupBy("block", "with").applyInArrow(
+        lambda table: _nearest(table, top), "set_id string, other string, similarity double")
+    return _best(met, "set_id", [F.desc("similarity"), F.col("other")], top).drop("rank")
 
 
 def similar_apps(tags: DataFrame, top: int = 10) -> DataFrame:

@@ -8,12 +8,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.operators.keys import minimal_keys
 from playmetrics.plans import success
 from playmetrics.plans.periods import DailySummaries
+from playmetrics.plans.reports import similarity
 from playmetrics.plans.reports.similarity import names_one_edit_apart, similar_apps, similar_names
 from playmetrics.plans.reports.trends import player_forecast
 from playmetrics.schemas import APP_INFO, PLAYER_HOURLY
@@ -150,3 +152,17 @@ def test_minimal_keys_equal_trying_all_sets(spark, seed):
     keys, surplus = minimal_keys(df)
     assert (set(keys), surplus) == (minimal, len(rows) - len(distinct))
     assert minimal_keys(df.where(F.lit(False))) == ([], 0)
+
+
+def test_similar_sets_meet_in_blocks(spark, monkeypatch):
+    """Several blocks of sets, and several ranges of tags, give what one gives."""
+    rng = random.Random(6)
+    sets = [(f"s{i}", sorted({f"t{rng.randrange(30)}" for _ in range(8)}), i % 5 > 0) for i in range(120)]
+    df = spark.createDataFrame(sets, "set_id string, tags array<string>, searched boolean")
+    whole = sorted(map(tuple, similarity.similar_sets(df, 3).collect()))
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 25)
+    assert sorted(map(tuple, similarity.similar_sets(df, 3).select("set_id", "similarity").collect())) == sorted((a, s) for a, _, s in whole)
+    table = pa.table({"set_id": [s for s, _, _ in sets] * 2, "tags": [t for _, t, _ in sets] * 2, "query": [True] * 120 + [False] * 120})
+    shares = similarity._nearest(table, 3)["similarity"].to_pylist()
+    monkeypatch.setattr(similarity, "TAG_COLUMNS", 7)
+    assert similarity._nearest(table, 3)["similarity"].to_pylist() == shares
