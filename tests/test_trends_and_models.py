@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from playmetrics.operators import keys
 from playmetrics.operators.keys import minimal_keys
 from playmetrics.plans import success
 from playmetrics.plans.periods import DailySummaries
@@ -154,6 +155,22 @@ def test_minimal_keys_equal_trying_all_sets(spark, seed):
     assert minimal_keys(df.where(F.lit(False))) == ([], 0)
 
 
+def test_minimal_keys_need_no_copy_of_the_table(spark, monkeypatch):
+    """Rows of which some are repeated, a column that is nearly a key, and so few first rows that most sets
+    are tried on the whole table."""
+    def stored(*_):
+        raise AssertionError("the table is stored")
+
+    rng = random.Random(5)
+    rows = [(7 if i and i % 50 == 0 else i, rng.choice([None, "a", "b"]), rng.choice([float("nan"), None, 0.0]), i // 20) for i in range(400)]
+    rows += rows[40:60]
+    df = spark.createDataFrame(rows, "a int, b string, c double, d int")
+    monkeypatch.setattr(type(df), "checkpoint", stored)
+    monkeypatch.setattr(keys, "FIRST_ROWS", 2, raising=False)
+    found, surplus = minimal_keys(df)
+    assert (found, surplus) == ([("a", "d")], len(rows) - len({tuple(map(repr, r)) for r in rows}))
+
+
 def test_similar_sets_meet_in_blocks(spark, monkeypatch):
     """Several blocks of sets, and several ranges of tags, give what one gives."""
     rng = random.Random(6)
