@@ -143,7 +143,7 @@ class HourlyRollup:
         return self.spark.read.parquet(f"{self.state}/late")
 
 
-def stream_table(spark: SparkSession, raw_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, raw_dir: str, name: str, schema) -> DataFrame:
     """The raw table ``<raw_dir>/<name>.parquet`` read as a stream of arriving files.
 
     The table may be a single Parquet file (streamed from its folder with a file-name
@@ -153,8 +153,6 @@ def stream_table(spark: SparkSession, raw_dir: str, name: str, schema, max_files
     files = spark.read.schema(schema).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(raw_dir)
     return reader.parquet(path)

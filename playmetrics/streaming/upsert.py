@@ -6,11 +6,17 @@ current rows of those dates and the batch's rows are reduced per key, written as
 version folder, and a manifest record per touched date then points readers at it. Nothing is
 overwritten or deleted, so a batch stopped half-way leaves the table as it was, and a batch
 run again merges to the same rows, because the reduction is idempotent and order-free.
+
+A batch may be of any size. One large batch costs much less than many small ones that touch the same
+dates, because each of those writes the dates again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +31,8 @@ KEYED_SCHEMA = T.StructType([
     T.StructField("Playercount", T.DoubleType()),
     T.StructField("received_at", T.TimestampType()),
 ])
+#: A date with more rows is merged by several tasks, each of which writes a file.
+TASK_ROWS = 1_000_000
 _MANIFEST = T.StructType([
     T.StructField("reading_date", T.DateType()),
     T.StructField("version", T.StringType()),
@@ -32,18 +40,27 @@ _MANIFEST = T.StructType([
 ])
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, *parts: str) -> DataFrame:
     """One row per (app_id, reading_time): the latest ``received_at``; ties go to the larger
-    count, a null count losing to any number. A partial aggregate, so repeated keys combine
-    before the shuffle."""
+    count, a null count losing to any number. ``parts`` are columns that follow from the key; rows that are
+    already dealt by them are not shuffled again."""
     rank = F.struct(
         F.col("received_at"),
         F.col("Playercount").isNotNull(),
         F.coalesce(F.col("Playercount"), F.lit(0.0)),
     )
     winner = F.max_by(F.struct("Playercount", "received_at"), rank)
-    return rows.groupBy("app_id", "reading_time").agg(winner.alias("_w")).select(
-        "app_id", "reading_time", "_w.Playercount", "_w.received_at")
+    return rows.groupBy(*parts, "app_id", "reading_time").agg(winner.alias("_w")).select(
+        *parts, "app_id", "reading_time", "_w.Playercount", "_w.received_at")
+
+
+def _shares(rows_of: Counter) -> dict[str, Column]:
+    """Which of its date's shares a key belongs to, as a column; none if no date needs several."""
+    shares = {d: -(-n // TASK_ROWS) for d, n in rows_of.items() if n > TASK_ROWS}
+    if not shares:
+        return {}
+    number = F.element_at(F.create_map(*map(F.lit, chain(*shares.items()))), F.col("reading_date"))
+    return {"_share": F.pmod(F.hash("app_id", "reading_time"), F.coalesce(number, F.lit(1)))}
 
 
 class KeyedReadings:
@@ -85,16 +102,20 @@ class KeyedReadings:
         incoming = readings.where(F.col("app_id").isNotNull()).select(
             "app_id", reading_time("Time").alias("reading_time"), "Playercount", "received_at"
         ).where(F.col("reading_time").isNotNull())
-        touched = [r["d"] for r in incoming.select(F.to_date("reading_time").alias("d")).distinct().collect()]
+        date = F.to_date("reading_time").alias("reading_date")
+        touched = Counter(dict(incoming.groupBy(date).count().collect()))
         if not touched:
             return
-        current = self.read(touched)
-        merged = latest_per_key(current.unionByName(incoming))
+        current = self.read(list(touched))
+        rows_of = touched + Counter(dict(current.groupBy(date).count().collect()))
+        shares = _shares(rows_of)
+        every = current.unionByName(incoming).select("*", date).withColumns(shares)
+        # Whole dates, or shares of them, are dealt to the tasks, so that the rows are shuffled once for
+        # both the reduction and the files.
+        n_tasks = max(rows_of.total() // TASK_ROWS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        dealt = every.repartition(n_tasks, "reading_date", *shares)
         out = f"{self.root}/versions/{version}"
-        # Rebalance by date so each date folder gets few files; adaptive execution splits a
-        # date that is too large for one task and merges small ones.
-        (merged.withColumn("reading_date", F.to_date("reading_time"))
-         .hint("rebalance", "reading_date")
+        (latest_per_key(dealt, "reading_date", *shares).drop("_share")
          .write.mode("errorifexists").partitionBy("reading_date").parquet(out))
         records = [(d, version, f"{out}/reading_date={d.isoformat()}") for d in touched]
         self.spark.createDataFrame(records, _MANIFEST).coalesce(1).write.mode("append").parquet(
@@ -103,12 +124,7 @@ class KeyedReadings:
     def merge_stream(self, readings: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Merge a stream of readings, one merge per micro-batch."""
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            # The batch is read twice (its dates, then its rows); keep it for the merge.
-            batch.persist()
-            try:
-                self.merge(batch, f"{new_run_id()}-b{batch_id}")
-            finally:
-                batch.unpersist()
+            self.merge(batch, f"{new_run_id()}-b{batch_id}")
 
         writer = readings.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
         if available_now:

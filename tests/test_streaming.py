@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmetrics.plans.reports.checks import late_readings
 from playmetrics.schemas import PLAYER_HOURLY
 from playmetrics.sources.raw import load_raw
+from playmetrics.streaming import upsert
 from playmetrics.streaming.hourly_rollup import HourlyRollup
 from playmetrics.streaming.streaming_sql import HOURLY_READING_UPSERT_SQL, STREAM_HOURLY_TO_DAILY_SQL
 from playmetrics.streaming.upsert import KeyedReadings
@@ -242,6 +243,30 @@ def test_upsert_merges_a_replaced_and_an_added_file(spark, scratch_dir):
     assert len(checkpoints) == 2  # the added file went on from the second
 
 
+def test_upsert_writes_a_date_once_however_many_files_arrive(spark, scratch_dir):
+    """Made-up readings of one day in many files."""
+    from playmetrics import jobs
+
+    rows = [(i, "2020-03-01 10:00:00", float(i), datetime.datetime(2020, 3, 1, 11)) for i in range(70)]
+    _write_in_parts(spark, rows, f"{scratch_dir}/player_hourly.parquet", len(rows))
+    assert jobs.hourly_reading_upsert(spark, scratch_dir).count() == len(rows)
+    assert len(os.listdir(os.path.join(_state_of(spark, scratch_dir), "table", "versions"))) == 1
+
+
+def test_a_large_date_is_merged_in_shares(spark, sf0001, hourly_small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(upsert, "TASK_ROWS", 20)
+    table = KeyedReadings(spark, f"{scratch_dir}/table")
+    for part in hourly_small.randomSplit([1.0, 1.0], seed=3):
+        table.merge(part)
+    assert bag(table.read().collect()) == bag(duck(sf0001).sql(HOURLY_READING_UPSERT_SQL).fetchall())
+
+
+def test_readings_are_shuffled_once_for_a_merge(spark, hourly_small):
+    dealt = hourly_small.selectExpr("app_id", "CAST(Time AS timestamp_ntz) AS reading_time", "Playercount", "received_at", "CAST(Time AS date) AS day").repartition(5, "day")
+    plan = upsert.latest_per_key(dealt, "day")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
+
+
 def _state_of(spark, raw_dir: str) -> str:
     from playmetrics.jobs import _folder_key
     from playmetrics.settings import job_dir
